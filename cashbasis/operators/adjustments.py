@@ -58,7 +58,7 @@ SIDES = (AR, AP)
 
 OPEN_COUNTED = "decimal(19,2)"
 TOTAL = "decimal(28,2)"
-ZERO = F.lit(0).cast("decimal(18,2)")
+ZERO_MONEY = "decimal(18,2)"
 
 
 def signed_balance(side: Side) -> Column:
@@ -89,13 +89,14 @@ def open_items(items: DataFrame, years: DataFrame, side: Side) -> DataFrame:
     )
 
 
-def _application_counted(side: Side) -> Column:
+def application_counted(side: Side) -> Column:
+    """What a qualifying application adds; needs ``source_item_id`` from the source lookup."""
     paid = F.col("target_paid")
     credit_matched = (F.col("source_doctype") == F.lit("C")) & (F.col("source_item_id") > 0)
     return (
         F.when(F.col("source_doctype").isin(*side.counted_sources), paid)
         .when(credit_matched, paid)
-        .otherwise(ZERO)
+        .otherwise(F.lit(0).cast(ZERO_MONEY))
         .cast("decimal(18,2)")
     )
 
@@ -170,7 +171,7 @@ def prior_applications(
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.withColumn("counted", _application_counted(side))
+    return out.withColumn("counted", application_counted(side))
 
 
 def _per_year(years: DataFrame, rows: DataFrame, name: str, value: Column) -> DataFrame:

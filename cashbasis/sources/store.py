@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashbasis.sources.books import SCHEMAS, Books, check_schema, load_books
+from cashbasis.sources.books import SCHEMAS, Books, load_books
 
 YEAR_STATUS = T.StructType(
     [
@@ -42,8 +42,12 @@ PERIOD_STATUS = T.StructType(
     ]
 )
 STAGED = T.StructType(
-    [T.StructField("run_id", T.StringType()), T.StructField("year_id", T.LongType())]
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("year_id", T.LongType()),
+    ]
     + list(SCHEMAS["ledger"].fields)
+    + [T.StructField("kind", T.StringType()), T.StructField("step", T.LongType())]
 )
 RUNS = T.StructType(
     [
@@ -89,15 +93,18 @@ class BookStore:
     def path(self, name: str) -> str:
         return os.path.join(self.postings, name)
 
-    def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    def _read_or_none(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame | None:
         path = self.path(name)
         try:
             df = spark.read.schema(schema).parquet(path)
-            df.schema  # resolves the path now, so an empty store reads as no rows
-        except Exception:
-            return spark.createDataFrame([], schema)
+        except Exception:  # the folder does not exist until the first append
+            return None
         return df
 
+    def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+        df = self._read_or_none(spark, name, schema)
+        return df if df is not None else spark.createDataFrame([], schema)
+
     def posted_ledger(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "ledger", SCHEMAS["ledger"])
 
@@ -116,11 +123,16 @@ class BookStore:
     def load(self, spark: SparkSession) -> Books:
         """The books as they stand after every posting in this store."""
         base = load_books(spark, self.source)
-        posted = self.posted_ledger(spark)
-        check_schema("ledger", posted.schema)
-        ledger = base.ledger.unionByName(posted)
-        years = _apply_status(base.fiscal_years, self.year_status(spark), "year_id")
-        periods = _apply_status(base.periods, self.period_status(spark), "period_id")
+        ledger, years, periods = base.ledger, base.fiscal_years, base.periods
+        posted = self._read_or_none(spark, "ledger", SCHEMAS["ledger"])
+        if posted is not None:
+            ledger = ledger.unionByName(posted)
+        year_status = self._read_or_none(spark, "year_status", YEAR_STATUS)
+        if year_status is not None:
+            years = _apply_status(years, year_status, "year_id")
+        period_status = self._read_or_none(spark, "period_status", PERIOD_STATUS)
+        if period_status is not None:
+            periods = _apply_status(periods, period_status, "period_id")
         return base.with_tables(ledger=ledger, fiscal_years=years, periods=periods)
 
     def next_step(self, spark: SparkSession) -> int:
@@ -129,6 +141,7 @@ class BookStore:
             self.year_status(spark).select("step")
             .unionByName(self.period_status(spark).select("step"))
             .unionByName(self.runs(spark).select("step"))
+            .unionByName(self.staged(spark).select("step"))
         )
         top = steps.agg(F.max("step")).first()[0]
         return int(top or 0) + 1
