@@ -16,8 +16,10 @@ Plan shape for the settlements, at scale:
    hash join on the date (``calendar.assign_fiscal_year``);
 2. join the target item on ``target_id`` (a shuffle join of two large tables;
    Spark turns it into a broadcast join when the items are small);
-3. drop copies of an application id.  The key includes ``target_id``, so the
-   partitioning of the join above is reused and no further shuffle is needed;
+3. drop copies of an application id.  Copies agree in every column, so this
+   is a ``distinct`` (a hash aggregation that already drops copies map side);
+   its keys include ``target_id``, so when the join above shuffled on it that
+   partitioning is reused and no further shuffle is needed;
 4. only applications whose amount depends on a source item (credit memos with
    a positive ``source_id``; for the audit text also cash and deposits that
    name a source) are joined to the source item.  All others bypass that join,
@@ -33,7 +35,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashbasis.operators.calendar import assign_fiscal_year, eligible_years
+from cashbasis.operators.calendar import FiscalCalendar, assign_fiscal_year, prepare_calendar, year_table
 from cashbasis.settings import Settings
 from cashbasis.sources.books import Books
 
@@ -72,7 +74,7 @@ def signed_balance(side: Side) -> Column:
     )
 
 
-def open_items(items: DataFrame, years: DataFrame, side: Side) -> DataFrame:
+def open_items(items: DataFrame, years: DataFrame | FiscalCalendar, side: Side) -> DataFrame:
     """Open items placed in a year, with their signed contribution ``counted``.
 
     Columns: year_id, start_date, end_date, id, party, doctype, docnumber,
@@ -104,7 +106,7 @@ def application_counted(side: Side) -> Column:
 def prior_applications(
     applications: DataFrame,
     items: DataFrame,
-    years: DataFrame,
+    years: DataFrame | FiscalCalendar,
     side: Side,
     with_source_dates: bool = False,
 ) -> DataFrame:
@@ -131,7 +133,7 @@ def prior_applications(
         placed.join(targets, placed["target_id"] == targets["_target_item"], "inner")
         .filter(F.col("target_distdate") < F.col("start_date"))
         .drop("_target_item")
-        .dropDuplicates(["target_id", "year_id", "id"])
+        .distinct()
     )
 
     credit = (F.col("source_doctype") == F.lit("C")) & (F.col("source_id") > 0)
@@ -174,25 +176,25 @@ def prior_applications(
     return out.withColumn("counted", application_counted(side))
 
 
-def _per_year(years: DataFrame, rows: DataFrame, name: str, value: Column) -> DataFrame:
+def _per_year(years: DataFrame | FiscalCalendar, rows: DataFrame, name: str, value: Column) -> DataFrame:
     """One row per year of ``years``; ``name`` is NULL where no row qualifies."""
     totals = rows.groupBy("year_id").agg(value.cast(TOTAL).alias(name))
-    return years.select("year_id").join(totals, "year_id", "left").select("year_id", name)
+    return year_table(years).select("year_id").join(totals, "year_id", "left").select("year_id", name)
 
 
-def open_balance(books: Books, settings: Settings, side: Side, years: DataFrame | None = None) -> DataFrame:
+def open_balance(books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
     """Per eligible year, the signed unpaid total of open items (A1/A3)."""
-    years = eligible_years(books.fiscal_years, settings) if years is None else years
+    years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     rows = open_items(books.table(side.items), years, side)
     name = "ar_open" if side is AR else "ap_open"
     return _per_year(years, rows, name, F.sum("counted"))
 
 
 def prior_settlements(
-    books: Books, settings: Settings, side: Side, years: DataFrame | None = None
+    books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None
 ) -> DataFrame:
     """Per eligible year, the total applied to earlier years' items (A2/A4)."""
-    years = eligible_years(books.fiscal_years, settings) if years is None else years
+    years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     rows = prior_applications(books.table(side.applications), books.table(side.items), years, side)
     name = "ar_prior" if side is AR else "ap_prior"
     return _per_year(years, rows, name, F.sum("counted"))
@@ -214,10 +216,10 @@ def ap_prior_settlements(books: Books, settings: Settings) -> DataFrame:
     return prior_settlements(books, settings, AP)
 
 
-def adjustment_totals(books: Books, settings: Settings, years: DataFrame | None = None) -> DataFrame:
+def adjustment_totals(books: Books, settings: Settings, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
     """The four totals side by side, one row per year (NULL where nothing qualifies)."""
-    years = eligible_years(books.fiscal_years, settings) if years is None else years
-    out = years.select("year_id", "start_date", "end_date")
+    years = prepare_calendar(books.fiscal_years, settings) if years is None else years
+    out = year_table(years).select("year_id", "start_date", "end_date")
     for part in (
         open_balance(books, settings, AR, years),
         prior_settlements(books, settings, AR, years),
@@ -248,7 +250,7 @@ def party_open_balance(books: Books, settings: Settings, side: Side) -> DataFram
     A customer may hold a large share of the rows; the grouping combines map
     side first, so a hot party costs one partial row per task before the shuffle.
     """
-    years = eligible_years(books.fiscal_years, settings)
+    years = prepare_calendar(books.fiscal_years, settings)
     rows = open_items(books.table(side.items), years, side)
     name = "ar_open" if side is AR else "ap_open"
     return rows.groupBy("year_id", F.col("party").alias(side.party)).agg(
@@ -265,7 +267,7 @@ def vendor_open_balance(books: Books, settings: Settings) -> DataFrame:
 
 
 def _tagged_prior(books: Books, settings: Settings) -> DataFrame:
-    years = eligible_years(books.fiscal_years, settings)
+    years = prepare_calendar(books.fiscal_years, settings)
     parts = [
         prior_applications(books.table(s.applications), books.table(s.items), years, s).select(
             F.lit(s.name).alias("side"), "year_id", "id", "source_doctype", "source_id",
@@ -329,7 +331,7 @@ def year_end_open_balance(books: Books, settings: Settings) -> DataFrame:
     date) so a document with many applications is one row per day before the
     join.
     """
-    years = eligible_years(books.fiscal_years, settings)
+    years = prepare_calendar(books.fiscal_years, settings)
     items = assign_fiscal_year(
         books.ar_items.filter(F.col("doctype").isin("I", "D", "C")).select(
             "id", "doctype", "distdate", "amount"
@@ -337,7 +339,7 @@ def year_end_open_balance(books: Books, settings: Settings) -> DataFrame:
         "distdate",
         years,
     )
-    apps = books.ar_applications.filter(F.col("reversed") == F.lit(False)).dropDuplicates(["id"])
+    apps = books.ar_applications.filter(F.col("reversed") == F.lit(False)).distinct()
     keyed = apps.select(
         F.col("target_id").alias("key"), F.lit("T").alias("kind"), "distdate", "target_paid"
     ).unionByName(
@@ -364,6 +366,6 @@ def year_end_open_balance(books: Books, settings: Settings) -> DataFrame:
         F.count(F.when(balance != F.lit(0), F.lit(1))).alias("items"),
         F.sum(contribution).cast(TOTAL).alias("ar_open_at_end"),
     )
-    return years.select("year_id").join(per_year, "year_id", "left").select(
+    return year_table(years).select("year_id").join(per_year, "year_id", "left").select(
         "year_id", F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"), "ar_open_at_end"
     )

@@ -11,14 +11,68 @@ probe inside generated code.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashbasis.settings import CashBasisError, Settings
+from cashbasis.settings import Settings
+from cashbasis.sources.checkpoint import materialize
 
 YEAR_COLUMNS = ("year_id", "start_date", "end_date", "closed")
 
+# Largest day calendar (rows) that is broadcast to every task: about 5,000
+# fiscal years.  Beyond it the planner chooses the join from real sizes.
+MAX_BROADCAST_DAYS = 2_000_000
+
+
+@dataclass(frozen=True)
+class FiscalCalendar:
+    """The fiscal years a job works on, prepared once for all its joins.
+
+    ``years`` is materialised, so every plan of the job reads it as a small
+    leaf instead of re-deriving it from the calendar table.  ``first_day`` and
+    ``last_day`` bound every placing date; as literals they are pushed into
+    the Parquet scans.  ``days`` is broadcast when its checked size allows.
+    """
+
+    years: DataFrame
+    days: DataFrame
+    first_day: dt.date | None
+    last_day: dt.date | None
+    day_count: int
+
+
+def prepare_calendar(
+    fiscal_years: DataFrame, settings: Settings | None = None, year_ids=None
+) -> FiscalCalendar:
+    """Materialise the eligible (or requested) years and their day calendar.
+
+    Without ``settings`` every fiscal year is included.  Costs one small job
+    and one single-row action.
+    """
+    if settings is None:
+        years = fiscal_years.select(*YEAR_COLUMNS)
+    else:
+        years = requested_years(fiscal_years, settings, year_ids)
+    years = materialize(years)
+    span = F.when(
+        F.col("start_date") <= F.col("end_date"), F.datediff("end_date", "start_date") + 1
+    ).otherwise(F.lit(0))
+    row = years.agg(
+        F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
+        F.coalesce(F.sum(span), F.lit(0)).alias("n"),
+    ).first()
+    days = calendar_days(years)
+    if row.n <= MAX_BROADCAST_DAYS:
+        days = F.broadcast(days)
+    return FiscalCalendar(years, days, row.lo, row.hi, int(row.n))
+
+
+def year_table(years: "DataFrame | FiscalCalendar") -> DataFrame:
+    """The year rows of a calendar, or the DataFrame itself."""
+    return years.years if isinstance(years, FiscalCalendar) else years
+
 
 def eligible_years(fiscal_years: DataFrame, settings: Settings) -> DataFrame:
     """Years starting on or after the start of the first cash-basis year.
@@ -61,17 +115,27 @@ def calendar_days(years: DataFrame) -> DataFrame:
     )
 
 
-def assign_fiscal_year(df: DataFrame, date_col: str, years: DataFrame) -> DataFrame:
+def assign_fiscal_year(df: DataFrame, date_col: str, years: "DataFrame | FiscalCalendar") -> DataFrame:
     """Tag each row with every year containing ``date_col`` (rows in no year drop).
 
     Adds ``year_id``, ``start_date`` and ``end_date``.  The scan is first bounded
-    by the earliest start and latest end of ``years`` (two scalar subqueries that
-    Parquet uses to skip row groups), then joined to the day calendar.
+    by the earliest start and latest end of the years (literals for a prepared
+    calendar, scalar subqueries otherwise), which Parquet uses to skip row
+    groups; then each row is placed by a hash join with the day calendar.
     """
-    bounds_lo = years.agg(F.min("start_date")).scalar()
-    bounds_hi = years.agg(F.max("end_date")).scalar()
-    days = calendar_days(years).withColumnRenamed("day", "_day")
-    bounded = df.filter(F.col(date_col).between(bounds_lo, bounds_hi))
+    if isinstance(years, FiscalCalendar):
+        if years.first_day is None:
+            return df.filter(F.lit(False)).join(
+                years.days.withColumnRenamed("day", "_day"), F.col(date_col) == F.col("_day")
+            ).drop("_day")
+        lo, hi = F.lit(years.first_day), F.lit(years.last_day)
+        days = years.days
+    else:
+        lo = years.agg(F.min("start_date")).scalar()
+        hi = years.agg(F.max("end_date")).scalar()
+        days = calendar_days(years)
+    days = days.withColumnRenamed("day", "_day")
+    bounded = df.filter(F.col(date_col).between(lo, hi))
     return bounded.join(days, bounded[date_col] == days["_day"], "inner").drop("_day")
 
 
@@ -82,9 +146,10 @@ def fiscal_year_of_items(items: DataFrame, fiscal_years: DataFrame) -> DataFrame
     )
 
 
-def in_no_year(df: DataFrame, date_col: str, fiscal_years: DataFrame) -> DataFrame:
+def in_no_year(df: DataFrame, date_col: str, fiscal_years: "DataFrame | FiscalCalendar") -> DataFrame:
     """Rows whose ``date_col`` lies in no fiscal year (NULL dates included)."""
-    days = calendar_days(fiscal_years).select(F.col("day").alias("_day")).distinct()
+    source = fiscal_years.days if isinstance(fiscal_years, FiscalCalendar) else calendar_days(fiscal_years)
+    days = source.select(F.col("day").alias("_day")).distinct()
     return df.join(days, df[date_col] == days["_day"], "left_anti")
 
 
@@ -113,13 +178,3 @@ def default_first_year(fiscal_years: DataFrame, as_of: dt.date | Column | None =
     ).select("year_id")
     one = fiscal_years.sparkSession.range(1)
     return one.select(matches.scalar().cast("bigint").alias("year_id"))
-
-
-def require_single_open_year(fiscal_years: DataFrame, as_of: dt.date) -> DataFrame:
-    """``default_first_year`` with an explicit error message when it is ambiguous."""
-    n = fiscal_years.filter(
-        (F.col("closed") == F.lit(False)) & F.lit(as_of).between(F.col("start_date"), F.col("end_date"))
-    ).limit(2).count()
-    if n > 1:
-        raise CashBasisError(f"several open fiscal years contain {as_of}")
-    return default_first_year(fiscal_years, as_of)

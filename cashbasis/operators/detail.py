@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cashbasis.functions.text import DETAIL_HEADER, iso_date, money
 from cashbasis.operators.adjustments import AP, AR, SIDES, TOTAL, Side, adjustment_totals, open_items, prior_applications
-from cashbasis.operators.calendar import eligible_years
+from cashbasis.operators.calendar import FiscalCalendar, prepare_calendar
 from cashbasis.settings import Settings
 from cashbasis.sources.books import Books
 
@@ -42,9 +42,9 @@ def _item_line(side: Side) -> Column:
     return F.when(shown, text).otherwise(F.lit(""))
 
 
-def open_detail(books: Books, settings: Settings, side: Side, years: DataFrame | None = None) -> DataFrame:
+def open_detail(books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
     """One row per (year, item) behind the open balance: counted and line (D1/D3)."""
-    years = eligible_years(books.fiscal_years, settings) if years is None else years
+    years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     rows = open_items(books.table(side.items), years, side)
     return rows.select("year_id", "id", "counted", _item_line(side).alias("line"))
 
@@ -65,9 +65,9 @@ def _application_line(side: Side) -> Column:
     return F.when(shown, text).otherwise(F.lit(""))
 
 
-def prior_detail(books: Books, settings: Settings, side: Side, years: DataFrame | None = None) -> DataFrame:
+def prior_detail(books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
     """One row per (year, application) behind the prior settlements (D2/D4)."""
-    years = eligible_years(books.fiscal_years, settings) if years is None else years
+    years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     rows = prior_applications(
         books.table(side.applications), books.table(side.items), years, side, with_source_dates=True
     )
@@ -90,9 +90,9 @@ def ap_prior_detail(books: Books, settings: Settings) -> DataFrame:
     return prior_detail(books, settings, AP)
 
 
-def all_detail(books: Books, settings: Settings, years: DataFrame | None = None) -> DataFrame:
+def all_detail(books: Books, settings: Settings, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
     """The four detail sets tagged by adjustment: year_id, adjustment, id, counted, line."""
-    years = eligible_years(books.fiscal_years, settings) if years is None else years
+    years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     parts = {
         "ar_open": open_detail(books, settings, AR, years),
         "ar_prior": prior_detail(books, settings, AR, years),
@@ -130,7 +130,7 @@ def adjustment_notes(detail: DataFrame, max_lines: int | None = None) -> DataFra
 
 def detail_total_reconciliation(books: Books, settings: Settings) -> DataFrame:
     """Per year and adjustment: total, detail sum, row counts and whether they agree."""
-    years = eligible_years(books.fiscal_years, settings)
+    years = prepare_calendar(books.fiscal_years, settings)
     totals = adjustment_totals(books, settings, years)
     long_totals = totals.select(
         "year_id",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbasis.functions.text import DETAIL_HEADER, counter_text, iso_date
-from cashbasis.operators.calendar import last_periods
+from cashbasis.operators.calendar import FiscalCalendar, last_periods, year_table
 from cashbasis.operators.detail import ADJUSTMENTS, NOTES_BLOCK, all_detail
 from cashbasis.operators.numbering import prefix_counters
 from cashbasis.settings import MissingPeriodError, Settings, UnsetAccountError
@@ -73,7 +73,7 @@ def _account(settings: Settings, field: str) -> Column:
     return F.lit(value if settings.account_is_set(value) else None).cast("bigint")
 
 
-def journal_lines(books: Books, settings: Settings, years: DataFrame) -> DataFrame:
+def journal_lines(books: Books, settings: Settings, years: DataFrame | FiscalCalendar) -> DataFrame:
     """Offsetting account lines for each year of ``years`` with non-zero totals.
 
     Columns: year_id, start_date, end_date, line_no, account_id, amount, notes.
@@ -100,7 +100,7 @@ def journal_lines(books: Books, settings: Settings, years: DataFrame) -> DataFra
     present = (
         summaries.withColumn("_order", order[F.col("adjustment")])
         .withColumn("_pair", rank)
-        .join(years.select("year_id", "start_date", "end_date"), "year_id")
+        .join(year_table(years).select("year_id", "start_date", "end_date"), "year_id")
     )
     exploded = present.select("*", F.explode(pairs).alias("_line")).filter(
         F.col("_line.adjustment") == F.col("adjustment")

@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashbasis.operators.calendar import year_table
 from cashbasis.functions.text import DOC_PREFIX, PREFIX_LENGTH, REVERSAL_NOTE, counter_text, doc_prefix, trailing_counter
 
 TOTAL = "decimal(28,2)"
 
 
-def _years_with_prefix(years: DataFrame) -> DataFrame:
-    return years.select("year_id", "start_date", "end_date", doc_prefix(F.col("end_date")).alias("prefix"))
+def _years_with_prefix(years) -> DataFrame:
+    return year_table(years).select("year_id", "start_date", "end_date", doc_prefix(F.col("end_date")).alias("prefix"))
 
 
 def prefix_counters(ledger: DataFrame, years: DataFrame) -> DataFrame:
@@ -101,6 +102,7 @@ def taken_doc_numbers(ledger: DataFrame, years: DataFrame) -> DataFrame:
         .groupBy("year_id")
         .agg(F.count_distinct("sequence").alias("uses"))
     )
+    years = year_table(years)
     sharing = (
         years.groupBy(F.year("end_date").alias("_cal"))
         .agg(F.count(F.lit(1)).alias("_n"))

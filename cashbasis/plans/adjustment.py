@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashbasis.functions.text import DOC_PREFIX, REVERSAL_NOTE
-from cashbasis.operators.calendar import requested_years
+from cashbasis.operators.calendar import prepare_calendar, year_table
 from cashbasis.operators.guard import check_unapplied_cash
 from cashbasis.operators.journal import (
     assign_doc_numbers,
@@ -31,7 +31,7 @@ from cashbasis.operators.journal import (
 from cashbasis.operators.numbering import active_adjustments
 from cashbasis.settings import Settings
 from cashbasis.sources.books import Books
-from cashbasis.sources.store import shared_work_dir
+from cashbasis.sources.checkpoint import materialize
 
 JOURNAL_COLUMNS = (
     "year_id", "sequence", "docnumber", "line_no", "source", "doctype", "account_id", "amount",
@@ -39,18 +39,17 @@ JOURNAL_COLUMNS = (
 )
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def number_journal(ledger: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give the year lines their sequence and document number; add the fixed columns."""
+    """Give the year lines their sequence and document number; add the fixed columns.
+
+    The numbers are drawn from the ledger for the few years with lines and
+    materialised, so the journal keeps them after the ledger is appended to.
+    """
     years = years_with_lines(lines)
-    numbered = lines.join(assign_sequences(ledger, years), "year_id").join(
-        assign_doc_numbers(ledger, years), "year_id"
+    numbers = materialize(
+        assign_sequences(ledger, years).join(assign_doc_numbers(ledger, years), "year_id"), "journal-numbers"
     )
+    numbered = lines.join(F.broadcast(numbers), "year_id")
     return numbered.select(
         "year_id", "sequence", "docnumber", "line_no", F.lit("G/L").alias("source"),
         F.lit("JE").alias("doctype"), "account_id", "amount", F.col("end_date").alias("distdate"),
@@ -67,15 +66,14 @@ def cash_basis_adjustment(
     open credit memo is really unapplied cash, when a year with lines has no
     accounting period, or when a line needs an account that is not set.
     """
-    years = requested_years(books.fiscal_years, settings, year_ids)
-    if years.isEmpty():
+    years = prepare_calendar(books.fiscal_years, settings, year_ids)
+    if years.first_day is None:
         return _empty_journal(books)
     check_unapplied_cash(books.ar_items, books.cash_receipts)
-    lines = journal_lines(books, settings, years)
-    journal = materialize(number_journal(books.ledger, lines))
-    check_periods(period_actions(books.periods, journal.select("year_id").distinct()))
-    check_accounts(journal)
-    return journal
+    lines = materialize(journal_lines(books, settings, years), "journal-lines")
+    check_accounts(lines)
+    check_periods(period_actions(books.periods, years_with_lines(lines)))
+    return number_journal(books.ledger, lines)
 
 
 def _empty_journal(books: Books) -> DataFrame:
@@ -94,10 +92,10 @@ def reverse_adjustment(
     The active journals are at most one per year, so that side of the join with
     the ledger is broadcast; the ledger is first cut to adjustment-numbered lines.
     """
-    years = requested_years(books.fiscal_years, settings, year_ids)
+    years = prepare_calendar(books.fiscal_years, settings, year_ids)
     active = active_adjustments(books.ledger, years).select(
         "year_id", F.col("sequence").alias("_old")
-    ).join(years.select("year_id", "start_date", "end_date"), "year_id")
+    ).join(year_table(years).select("year_id", "start_date", "end_date"), "year_id")
     seqs = assign_sequences(books.ledger, active.select("year_id", "start_date"))
     targets = F.broadcast(
         active.join(seqs, "year_id").select("year_id", "end_date", "_old", F.col("sequence").alias("_new"))

@@ -20,7 +20,7 @@ from cashbasis.operators import audit, calendar, detail, guard, journal, numberi
 from cashbasis.plans import closing, runbook
 from cashbasis.streaming import settlements as streaming
 from cashbasis.plans.adjustment import cash_basis_adjustment as _adjustment
-from cashbasis.plans.adjustment import materialize
+from cashbasis.sources.checkpoint import materialize
 from cashbasis.plans.adjustment import reverse_adjustment as _reversal
 from cashbasis.sources.books import load_books, load_report, table_path
 from cashbasis.sources.store import BookStore, new_run_dir
@@ -237,7 +237,7 @@ def duplicate_application_rows(spark: SparkSession, books_dir: str) -> DataFrame
 # Journal
 
 def _close_years(b):
-    return calendar.requested_years(b.fiscal_years, S, runbook.CLOSE_YEARS)
+    return calendar.prepare_calendar(b.fiscal_years, S, runbook.CLOSE_YEARS)
 
 
 def journal_lines(spark: SparkSession, books_dir: str) -> DataFrame:

@@ -126,11 +126,11 @@ def load_books(spark: SparkSession, source: str) -> Books:
 def unique_applications(applications: DataFrame) -> DataFrame:
     """One row per application id.
 
-    Rows repeated under one id are delivered copies, so any one of them stands
-    for all.  Callers that filter first should do so before this step: copies
-    agree in every column, so filtering commutes with it and shrinks the shuffle.
+    Rows repeated under one id are delivered copies, equal in every column, so
+    a ``distinct`` keeps one of each (dropping copies map side first).  Filters
+    commute with it, so callers should filter first to shrink the shuffle.
     """
-    return applications.dropDuplicates(["id"])
+    return applications.distinct()
 
 
 def load_report(books: Books) -> DataFrame:
