@@ -22,24 +22,34 @@ LEDGER_COLUMNS = tuple(f.name for f in SCHEMAS["ledger"].fields)
 
 
 def posting_problems(ledger: DataFrame, journal: DataFrame, check_numbers: bool = True) -> list[str]:
-    """Reasons the journal cannot be posted; empty when it can."""
-    problems = []
+    """Reasons the journal cannot be posted; empty when it can.
+
+    All checks run as one job: unbalanced new journals, new sequences already
+    in the ledger and (for adjustments) document numbers already used.
+    """
     unbalanced = (
         journal.groupBy("sequence").agg(F.sum("amount").alias("_net"))
-        .filter(F.col("_net") != F.lit(0)).select("sequence").limit(5).collect()
+        .filter(F.col("_net") != F.lit(0))
+        .select(F.lit("unbalanced journals").alias("problem"), F.col("sequence").cast("string").alias("key"))
     )
-    if unbalanced:
-        problems.append("unbalanced journals: " + ", ".join(str(r.sequence) for r in unbalanced))
     new_seqs = F.broadcast(journal.select("sequence").distinct())
-    clash = ledger.select("sequence").join(new_seqs, "sequence", "left_semi").distinct().limit(5).collect()
-    if clash:
-        problems.append("sequences already in the ledger: " + ", ".join(str(r.sequence) for r in clash))
+    clashes = (
+        ledger.select("sequence").join(new_seqs, "sequence", "left_semi").distinct()
+        .select(F.lit("sequences already in the ledger").alias("problem"), F.col("sequence").cast("string").alias("key"))
+    )
+    found = unbalanced.unionByName(clashes)
     if check_numbers:
         new_docs = F.broadcast(journal.select("docnumber").distinct())
-        taken = ledger.select("docnumber").join(new_docs, "docnumber", "left_semi").distinct().limit(5).collect()
-        if taken:
-            problems.append("document numbers already used: " + ", ".join(r.docnumber for r in taken))
-    return problems
+        taken = (
+            ledger.select("docnumber").join(new_docs, "docnumber", "left_semi").distinct()
+            .select(F.lit("document numbers already used").alias("problem"), F.col("docnumber").alias("key"))
+        )
+        found = found.unionByName(taken)
+    rows = found.limit(20).collect()
+    grouped: dict[str, list[str]] = {}
+    for r in rows:
+        grouped.setdefault(r.problem, []).append(r.key)
+    return [f"{problem}: {', '.join(sorted(keys))}" for problem, keys in grouped.items()]
 
 
 def check_posting(ledger: DataFrame, journal: DataFrame, check_numbers: bool = True) -> None:

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,6 +89,17 @@ class BookStore:
 
     source: str
     postings: str
+    _base: dict = field(default_factory=dict, init=False, repr=False, compare=False, hash=False)
+
+    def base_books(self, spark: SparkSession) -> Books:
+        """The base books, read (and their schemas checked) once per store.
+
+        The base folder is never written by the store, so its tables can be
+        reused by every step of a run.
+        """
+        if "books" not in self._base:
+            self._base["books"] = load_books(spark, self.source)
+        return self._base["books"]
 
     def path(self, name: str) -> str:
         return os.path.join(self.postings, name)
@@ -122,7 +133,7 @@ class BookStore:
 
     def load(self, spark: SparkSession) -> Books:
         """The books as they stand after every posting in this store."""
-        base = load_books(spark, self.source)
+        base = self.base_books(spark)
         ledger, years, periods = base.ledger, base.fiscal_years, base.periods
         posted = self._read_or_none(spark, "ledger", SCHEMAS["ledger"])
         if posted is not None:
