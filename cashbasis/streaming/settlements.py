@@ -43,7 +43,8 @@ def read_application_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if not _is_local_file(path):
-        return reader.parquet(path)
+        # Arriving files may be grouped in sub-folders (one per delivery).
+        return reader.option("recursiveFileLookup", "true").parquet(path)
     # A single file: the file source lists folders, so name the file by a glob
     # under its own folder.
     return reader.option("basePath", os.path.dirname(path)).parquet(path + "*")
