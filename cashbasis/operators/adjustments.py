@@ -177,9 +177,13 @@ def prior_applications(
 
 
 def _per_year(years: DataFrame | FiscalCalendar, rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """One row per year of ``years``; ``name`` is NULL where no row qualifies."""
+    """One row per year of ``years``; ``name`` is NULL where no row qualifies.
+
+    The totals hold at most one row per fiscal year, a size bounded by the
+    calendar, so they are broadcast to the year table.
+    """
     totals = rows.groupBy("year_id").agg(value.cast(TOTAL).alias(name))
-    return year_table(years).select("year_id").join(totals, "year_id", "left").select("year_id", name)
+    return year_table(years).select("year_id").join(F.broadcast(totals), "year_id", "left").select("year_id", name)
 
 
 def open_balance(books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
@@ -220,13 +224,14 @@ def adjustment_totals(books: Books, settings: Settings, years: DataFrame | Fisca
     """The four totals side by side, one row per year (NULL where nothing qualifies)."""
     years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     out = year_table(years).select("year_id", "start_date", "end_date")
+    # Each part has one row per year (bounded by the calendar): broadcast joins.
     for part in (
         open_balance(books, settings, AR, years),
         prior_settlements(books, settings, AR, years),
         open_balance(books, settings, AP, years),
         prior_settlements(books, settings, AP, years),
     ):
-        out = out.join(part, "year_id", "left")
+        out = out.join(F.broadcast(part), "year_id", "left")
     return out.select("year_id", "start_date", "end_date", "ar_open", "ar_prior", "ap_open", "ap_prior")
 
 
