@@ -24,8 +24,9 @@ Plan shape for the settlements, at scale:
    a positive ``source_id``; for the audit text also cash and deposits that
    name a source) are joined to the source item.  All others bypass that join,
    so the ``-1`` and NULL placeholders never form a hot join key.  Placeholders
-   that need a lookup at all (text only) are joined against the few items with
-   an id below 1, which the Parquet scan isolates by its statistics.
+   that need a lookup at all (text only) are matched against the items with an
+   id below 1 after counting them: skipped when there are none, broadcast when
+   few.
 """
 
 from __future__ import annotations
@@ -58,6 +59,9 @@ AR = Side("AR", "ar_items", "ar_applications", "cust_id", ("I", "D"), "distdate"
 AP = Side("AP", "ap_items", "ap_applications", "vend_id", ("V", "D"), "postdate", ("K",), ("K", "R"))
 SIDES = (AR, AP)
 
+# Items with an id below 1 that may be broadcast to the placeholder lookup.
+MAX_BROADCAST_PLACEHOLDERS = 100_000
+
 OPEN_COUNTED = "decimal(19,2)"
 TOTAL = "decimal(28,2)"
 ZERO_MONEY = "decimal(18,2)"
@@ -156,20 +160,32 @@ def prior_applications(
         ].between(rows["start_date"], rows["end_date"])
         return rows.join(candidates, cond, "left").drop("_source_distdate")
 
+    def no_source(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            "*",
+            F.lit(None).cast("bigint").alias("source_item_id"),
+            F.lit(None).cast("date").alias("source_docdate"),
+        )
+
     looked_up = qualified.filter(needs)
     positive = lookup(looked_up.filter(F.col("source_id") > 0), sources.filter(F.col("source_item_id") > 0))
     parts = [positive]
     if with_source_dates:
-        placeholders = lookup(
-            looked_up.filter(F.col("source_id") <= 0), sources.filter(F.col("source_item_id") <= 0)
-        )
-        parts.append(placeholders)
-    bypass = qualified.filter(~needs).select(
-        "*",
-        F.lit(None).cast("bigint").alias("source_item_id"),
-        F.lit(None).cast("date").alias("source_docdate"),
-    )
-    parts.append(bypass)
+        # Cash and deposits may name a placeholder source id such as -1, which
+        # can carry a large share of all rows.  Items with such ids are counted
+        # first (the id filter lets Parquet skip row groups by their statistics):
+        # none means no lookup at all, a few are broadcast, more go through an
+        # ordinary join with adaptive skew handling.
+        placeholder_rows = looked_up.filter(F.col("source_id") <= 0)
+        placeholder_items = sources.filter(F.col("source_item_id") <= 0)
+        n = placeholder_items.limit(MAX_BROADCAST_PLACEHOLDERS + 1).count()
+        if n == 0:
+            parts.append(no_source(placeholder_rows))
+        elif n <= MAX_BROADCAST_PLACEHOLDERS:
+            parts.append(lookup(placeholder_rows, F.broadcast(placeholder_items)))
+        else:
+            parts.append(lookup(placeholder_rows, placeholder_items))
+    parts.append(no_source(qualified.filter(~needs)))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

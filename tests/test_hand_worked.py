@@ -118,18 +118,11 @@ def test_period_reopened_and_closed_again(spark):
 
 
 def _guard_books(spark, receipt):
-    items = [
-        (3, 11, "C", "1003", d("2018-06-01"), d("2018-06-01"), m("300.00"), m("120.00"), True, "Unapplied from K-77")
-        if row[0] == 3 else row
-        for row in make_books_rows()
-    ]
-    return make_books(spark, ar_items=items, cash_receipts=[receipt])
-
-
-def make_books_rows():
+    """Credit memo 3 noted as unapplied cash, with one made-up receipt."""
     from books_fixture import ar_items
 
-    return ar_items()
+    items = [row if row[0] != 3 else row[:9] + ("Unapplied from K-77",) for row in ar_items()]
+    return make_books(spark, ar_items=items, cash_receipts=[receipt])
 
 
 def test_guard_blocks_close(spark):
@@ -191,3 +184,15 @@ def test_customer_totals_add_up(spark):
         F.sum("ar_open").alias("t")
     )
     assert {r.year_id: r.t for r in per_customer.collect()} == {2: m("345.00"), 3: m("1270.00"), 4: m("90.00")}
+
+
+def test_placeholder_source_item_dates_the_line(spark):
+    from books_fixture import ar_items
+
+    # An item stored under the placeholder id -1, dated in 2018.
+    placeholder = (-1, 10, "R", "0000", d("2018-03-03"), d("2018-03-03"), m("1.00"), m("1.00"), False, None)
+    books = make_books(spark, ar_items=ar_items() + [placeholder])
+    rows = {r.id: r for r in detail.ar_prior_detail(books, SETTINGS).filter("year_id = 3").collect()}
+    assert rows[1].line == "K-501 / 2018-03-03 / 400.00 applied to I-0901 / 2017-12-15 on 2018-02-02\n"
+    assert rows[7].line == "K-504 / 2018-03-03 / 60.00 applied to I-0801 / 2016-05-01 on 2019-01-02\n"
+    assert totals(books)[3] == EXPECTED_TOTALS[3]
