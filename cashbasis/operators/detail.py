@@ -29,8 +29,10 @@ ADJUSTMENTS = ("ar_open", "ar_prior", "ap_open", "ap_prior")
 # Ids per block of the first aggregation level of the notes text.
 NOTES_BLOCK = 1 << 16
 
-# Tasks writing each (year, adjustment) partition of the detail table.
-WRITERS_PER_PARTITION = 16
+# Tasks writing each (year, adjustment) partition of the detail table, and the
+# most rows one file of it holds.
+WRITERS_PER_PARTITION = 64
+ROWS_PER_FILE = 5_000_000
 
 
 def _item_line(side: Side) -> Column:
@@ -157,7 +159,9 @@ def detail_total_reconciliation(books: Books, settings: Settings) -> DataFrame:
     )
 
 
-def write_adjustment_detail(books: Books, settings: Settings, path: str) -> None:
+def write_adjustment_detail(
+    books: Books, settings: Settings, path: str, writers_per_partition: int = WRITERS_PER_PARTITION
+) -> None:
     """Write the four detail sets as one table partitioned by year and adjustment.
 
     Only the partitions of the years written are replaced (dynamic partition
@@ -165,11 +169,12 @@ def write_adjustment_detail(books: Books, settings: Settings, path: str) -> None
     """
     detail = all_detail(books, settings)
     # A year's detail can be large: spread each partition over several writers.
-    spread = F.pmod(F.col("id"), F.lit(WRITERS_PER_PARTITION))
+    spread = F.pmod(F.xxhash64("id"), F.lit(writers_per_partition))
     (
         detail.repartition("year_id", "adjustment", spread)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy("year_id", "adjustment")
         .parquet(path)
     )

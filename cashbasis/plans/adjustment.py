@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashbasis.functions.text import DOC_PREFIX, REVERSAL_NOTE
+from cashbasis.functions.text import REVERSAL_NOTE
 from cashbasis.operators.calendar import prepare_calendar, year_table
 from cashbasis.operators.guard import check_unapplied_cash
 from cashbasis.operators.journal import (
@@ -89,19 +89,27 @@ def reverse_adjustment(
 
     A year with no active adjustment gives nothing.  Reversals keep the
     document number; years are given new sequences ``s + rank`` by start date.
-    The active journals are at most one per year, so that side of the join with
-    the ledger is broadcast; the ledger is first cut to adjustment-numbered lines.
+    The active journals are at most one per year: their sequences are read
+    from the ledger through a literal filter, and the small year table is
+    broadcast to them.
     """
     years = prepare_calendar(books.fiscal_years, settings, year_ids)
     active = active_adjustments(books.ledger, years).select(
         "year_id", F.col("sequence").alias("_old")
     ).join(year_table(years).select("year_id", "start_date", "end_date"), "year_id")
     seqs = assign_sequences(books.ledger, active.select("year_id", "start_date"))
-    targets = F.broadcast(
-        active.join(seqs, "year_id").select("year_id", "end_date", "_old", F.col("sequence").alias("_new"))
+    # At most one journal per fiscal year is reversed: collect the pairs and
+    # read only those sequences from the ledger (a literal IN filter that
+    # Parquet statistics use to skip row groups).
+    pairs = active.join(seqs, "year_id").select(
+        "year_id", "end_date", "_old", F.col("sequence").alias("_new")
+    ).collect()
+    targets = books.ledger.sparkSession.createDataFrame(
+        [(r.year_id, r.end_date, r._old, r._new) for r in pairs],
+        "year_id bigint, end_date date, _old bigint, _new bigint",
     )
-    lines = books.ledger.filter(F.col("docnumber").startswith(DOC_PREFIX))
-    reversed_lines = lines.join(targets, lines["sequence"] == targets["_old"], "inner")
+    lines = books.ledger.filter(F.col("sequence").isin([r._old for r in pairs]))
+    reversed_lines = lines.join(F.broadcast(targets), lines["sequence"] == targets["_old"], "inner")
     return materialize(
         reversed_lines.select(
             "year_id", F.col("_new").alias("sequence"), "docnumber", "line_no", "source", "doctype",

@@ -24,32 +24,27 @@ LEDGER_COLUMNS = tuple(f.name for f in SCHEMAS["ledger"].fields)
 def posting_problems(ledger: DataFrame, journal: DataFrame, check_numbers: bool = True) -> list[str]:
     """Reasons the journal cannot be posted; empty when it can.
 
-    All checks run as one job: unbalanced new journals, new sequences already
-    in the ledger and (for adjustments) document numbers already used.
+    A journal holds at most a few sequences and document numbers per fiscal
+    year, so they are collected and given to the ledger scan as literal
+    ``IN`` filters.  Parquet statistics then skip every row group that cannot
+    hold them, and the large ledger is neither shuffled nor read in full.
     """
-    unbalanced = (
-        journal.groupBy("sequence").agg(F.sum("amount").alias("_net"))
-        .filter(F.col("_net") != F.lit(0))
-        .select(F.lit("unbalanced journals").alias("problem"), F.col("sequence").cast("string").alias("key"))
-    )
-    new_seqs = F.broadcast(journal.select("sequence").distinct())
-    clashes = (
-        ledger.select("sequence").join(new_seqs, "sequence", "left_semi").distinct()
-        .select(F.lit("sequences already in the ledger").alias("problem"), F.col("sequence").cast("string").alias("key"))
-    )
-    found = unbalanced.unionByName(clashes)
-    if check_numbers:
-        new_docs = F.broadcast(journal.select("docnumber").distinct())
-        taken = (
-            ledger.select("docnumber").join(new_docs, "docnumber", "left_semi").distinct()
-            .select(F.lit("document numbers already used").alias("problem"), F.col("docnumber").alias("key"))
-        )
-        found = found.unionByName(taken)
-    rows = found.limit(20).collect()
-    grouped: dict[str, list[str]] = {}
-    for r in rows:
-        grouped.setdefault(r.problem, []).append(r.key)
-    return [f"{problem}: {', '.join(sorted(keys))}" for problem, keys in grouped.items()]
+    keys = journal.groupBy("sequence", "docnumber").agg(F.sum("amount").alias("_net")).collect()
+    problems = []
+    unbalanced = sorted({r.sequence for r in keys if r._net != 0})
+    if unbalanced:
+        problems.append("unbalanced journals: " + ", ".join(map(str, unbalanced)))
+    sequences = sorted({r.sequence for r in keys})
+    if sequences:
+        clash = ledger.filter(F.col("sequence").isin(sequences)).select("sequence").distinct().limit(20).collect()
+        if clash:
+            problems.append("sequences already in the ledger: " + ", ".join(sorted(str(r.sequence) for r in clash)))
+    numbers = sorted({r.docnumber for r in keys if r.docnumber is not None})
+    if check_numbers and numbers:
+        taken = ledger.filter(F.col("docnumber").isin(numbers)).select("docnumber").distinct().limit(20).collect()
+        if taken:
+            problems.append("document numbers already used: " + ", ".join(sorted(r.docnumber for r in taken)))
+    return problems
 
 
 def check_posting(ledger: DataFrame, journal: DataFrame, check_numbers: bool = True) -> None:
