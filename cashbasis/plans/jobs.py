@@ -22,7 +22,8 @@ from cashbasis.streaming import settlements as streaming
 from cashbasis.plans.adjustment import cash_basis_adjustment as _adjustment
 from cashbasis.sources.checkpoint import materialize
 from cashbasis.plans.adjustment import reverse_adjustment as _reversal
-from cashbasis.sources.books import load_books, load_report, table_path
+from cashbasis.sources.books import load_books as read_books
+from cashbasis.sources.books import load_report, table_path
 from cashbasis.sources.store import BookStore, new_run_dir
 
 S = runbook.COMPANY
@@ -38,7 +39,7 @@ def _typed(df: DataFrame, columns: str) -> DataFrame:
 
 
 def _books(spark: SparkSession, books_dir: str):
-    return load_books(spark, books_dir)
+    return read_books(spark, books_dir)
 
 
 def _store(spark: SparkSession, books_dir: str, label: str) -> BookStore:
@@ -47,7 +48,7 @@ def _store(spark: SparkSession, books_dir: str, label: str) -> BookStore:
 
 # Source and calendar
 
-def load_books_report(spark: SparkSession, books_dir: str) -> DataFrame:
+def load_books(spark: SparkSession, books_dir: str) -> DataFrame:
     """Rows, distinct keys and money total of each of the eight tables."""
     return _typed(load_report(_books(spark, books_dir)),
                   "table_name string, rows bigint, keys bigint, amount_total decimal(38,2)")
