@@ -25,12 +25,15 @@ YEAR_COLUMNS = ("year_id", "start_date", "end_date", "closed")
 # fiscal years.  Beyond it the planner chooses the join from real sizes.
 MAX_BROADCAST_DAYS = 2_000_000
 
+# Most fiscal years a job keeps as a local table on the driver.
+MAX_LOCAL_YEARS = 10_000
+
 
 @dataclass(frozen=True)
 class FiscalCalendar:
     """The fiscal years a job works on, prepared once for all its joins.
 
-    ``years`` is materialised, so every plan of the job reads it as a small
+    ``years`` is prepared once, so every plan of the job reads it as a small
     leaf instead of re-deriving it from the calendar table.  ``first_day`` and
     ``last_day`` bound every placing date; as literals they are pushed into
     the Parquet scans.  ``days`` is broadcast when its checked size allows.
@@ -46,27 +49,50 @@ class FiscalCalendar:
 def prepare_calendar(
     fiscal_years: DataFrame, settings: Settings | None = None, year_ids=None
 ) -> FiscalCalendar:
-    """Materialise the eligible (or requested) years and their day calendar.
+    """Prepare the eligible (or requested) years and their day calendar once.
 
-    Without ``settings`` every fiscal year is included.  Costs one small job
-    and one single-row action.
+    Without ``settings`` every fiscal year is included.  The fiscal calendar
+    is a dimension whose size does not grow with the books, so up to
+    ``MAX_LOCAL_YEARS`` rows are brought to the driver (with their bounds) and
+    every plan of the job reads them as a small local table; a larger table is
+    materialised in the shared folder instead.
     """
     if settings is None:
         years = fiscal_years.select(*YEAR_COLUMNS)
     else:
         years = requested_years(fiscal_years, settings, year_ids)
-    years = materialize(years)
-    span = F.when(
-        F.col("start_date") <= F.col("end_date"), F.datediff("end_date", "start_date") + 1
-    ).otherwise(F.lit(0))
-    row = years.agg(
-        F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
-        F.coalesce(F.sum(span), F.lit(0)).alias("n"),
-    ).first()
+    rows = years.limit(MAX_LOCAL_YEARS + 1).collect()
+    if len(rows) <= MAX_LOCAL_YEARS:
+        years = _literal_years(years, rows)
+        starts = [r.start_date for r in rows if r.start_date is not None]
+        ends = [r.end_date for r in rows if r.end_date is not None]
+        lo, hi = (min(starts) if starts else None), (max(ends) if ends else None)
+        n = sum((r.end_date - r.start_date).days + 1 for r in rows
+                if r.start_date is not None and r.end_date is not None and r.start_date <= r.end_date)
+    else:
+        years = materialize(years)
+        row = years.agg(
+            F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
+            F.sum(F.when(F.col("start_date") <= F.col("end_date"),
+                         F.datediff("end_date", "start_date") + 1)).alias("n"),
+        ).first()
+        lo, hi, n = row.lo, row.hi, int(row.n or 0)
     days = calendar_days(years)
-    if row.n <= MAX_BROADCAST_DAYS:
+    if n <= MAX_BROADCAST_DAYS:
         days = F.broadcast(days)
-    return FiscalCalendar(years, days, row.lo, row.hi, int(row.n))
+    return FiscalCalendar(years, days, lo, hi, n)
+
+
+def _literal_years(years: DataFrame, rows) -> DataFrame:
+    """The collected year rows as a JVM-side literal table (no Python at run time)."""
+    if not rows:
+        return years.filter(F.lit(False))
+    schema = years.schema
+    structs = [
+        F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for r in rows
+    ]
+    spark = years.sparkSession
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def year_table(years: "DataFrame | FiscalCalendar") -> DataFrame:
