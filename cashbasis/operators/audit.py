@@ -16,7 +16,7 @@ from cashbasis.operators.adjustments import SIDES
 from cashbasis.operators.calendar import assign_fiscal_year, calendar_days, eligible_years, in_no_year
 from cashbasis.operators.numbering import active_adjustments, latest_adjustments, next_doc_numbers
 from cashbasis.settings import Settings
-from cashbasis.sources.books import SCHEMAS, Books, unique_applications
+from cashbasis.sources.books import Books, unique_applications
 
 TOTAL = "decimal(28,2)"
 
@@ -57,27 +57,23 @@ def orphan_applications(books: Books) -> DataFrame:
 def duplicate_application_rows(books: Books) -> DataFrame:
     """Application ids delivered more than once, and whether all copies agree.
 
-    Copies agree in a column when it is NULL in all of them, or in none and
-    with one value (least equals greatest): one aggregation, no second pass.
+    Rows are first counted per distinct row (NULLs equal), which combines
+    identical copies map side before any shuffle, so even an id delivered a
+    huge number of times costs one partial row per task.  Counting those
+    variants per id then gives the copies and whether they are all identical.
     """
     parts = []
     for side in SIDES:
         apps = books.table(side.applications)
-        others = [c for c in SCHEMAS[side.applications].names if c != "id"]
-        aggs = [F.count(F.lit(1)).alias("copies")]
-        for c in others:
-            aggs += [
-                F.count(F.col(c)).alias(f"_n_{c}"),
-                F.min(F.col(c)).alias(f"_lo_{c}"),
-                F.max(F.col(c)).alias(f"_hi_{c}"),
-            ]
-        grouped = apps.groupBy("id").agg(*aggs).filter(F.col("copies") > 1)
-        same = F.lit(True)
-        for c in others:
-            all_null = F.col(f"_n_{c}") == F.lit(0)
-            one_value = (F.col(f"_n_{c}") == F.col("copies")) & (F.col(f"_lo_{c}") == F.col(f"_hi_{c}"))
-            same = same & (all_null | one_value)
-        parts.append(grouped.select(F.lit(side.name).alias("side"), "id", "copies", same.alias("identical")))
+        variants = apps.groupBy(*apps.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_id = variants.groupBy("id").agg(
+            F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("_variants")
+        )
+        parts.append(
+            per_id.filter(F.col("copies") > 1).select(
+                F.lit(side.name).alias("side"), "id", "copies", (F.col("_variants") == 1).alias("identical")
+            )
+        )
     return parts[0].unionByName(parts[1])
 
 
