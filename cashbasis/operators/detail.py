@@ -15,14 +15,17 @@ pre-built chunks; the detail tables themselves are the scalable output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbasis.functions.text import DETAIL_HEADER, iso_date, money
 from cashbasis.operators.adjustments import AP, AR, SIDES, TOTAL, Side, adjustment_totals, open_items, prior_applications
-from cashbasis.operators.calendar import FiscalCalendar, prepare_calendar
+from cashbasis.operators.calendar import FiscalCalendar, prepare_calendar, year_table
 from cashbasis.settings import Settings
 from cashbasis.sources.books import Books
+from cashbasis.sources.checkpoint import materialize
 
 ADJUSTMENTS = ("ar_open", "ar_prior", "ap_open", "ap_prior")
 
@@ -164,20 +167,42 @@ def write_adjustment_detail(
 ) -> None:
     """Write the four detail sets as one table partitioned by year and adjustment.
 
-    Only the partitions of the years written are replaced (dynamic partition
-    overwrite), so a rerun gives the same table and other years stay as they are.
+    Every partition of the years written is replaced, including adjustments
+    that have no rows any more, and other years stay as they are; a rerun
+    gives the same table.  The detail is computed once into the shared work
+    folder.  The target folder is then registered as an external table for
+    the duration of the write, and each year is replaced by one
+    ``INSERT OVERWRITE ... PARTITION (year_id = <year>, adjustment)``.  Years
+    are a handful of calendar rows, not data.
     """
-    detail = all_detail(books, settings)
-    # A year's detail can be large: spread each partition over several writers.
-    spread = F.pmod(F.xxhash64("id"), F.lit(writers_per_partition))
-    (
-        detail.repartition("year_id", "adjustment", spread)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
-        .partitionBy("year_id", "adjustment")
-        .parquet(path)
+    spark = books.fiscal_years.sparkSession
+    years = prepare_calendar(books.fiscal_years, settings)
+    year_ids = [r.year_id for r in year_table(years).select("year_id").collect()]
+    if not year_ids:
+        return
+    staged = materialize(all_detail(books, settings, years), "adjustment-detail")
+    suffix = uuid.uuid4().hex
+    table, view = f"adjustment_detail_{suffix}", f"adjustment_detail_rows_{suffix}"
+    staged.createOrReplaceTempView(view)
+    location = path.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {table} (id BIGINT, counted DECIMAL(19,2), line STRING, year_id BIGINT, adjustment STRING) "
+        f"USING parquet PARTITIONED BY (year_id, adjustment) LOCATION '{location}' "
+        f"OPTIONS (maxRecordsPerFile '{ROWS_PER_FILE}')"
     )
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        for year_id in year_ids:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (year_id = {int(year_id)}, adjustment) "
+                f"SELECT id, counted, line, adjustment FROM {view} WHERE year_id = {int(year_id)} "
+                f"DISTRIBUTE BY adjustment, pmod(xxhash64(id), {int(writers_per_partition)})"
+            )
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(view)
 
 
 __all__ = [
