@@ -108,10 +108,12 @@ def make_books(spark: SparkSession, **changes) -> Books:
     return Books(**{name: spark.createDataFrame(rows[name], SCHEMAS[name]) for name in TABLES})
 
 
-def write_books(spark: SparkSession, folder: str, **changes) -> str:
-    """Write the tables as ``<folder>/<name>.parquet`` and return the folder."""
+def write_books(spark: SparkSession, folder: str, skip: tuple[str, ...] = (), **changes) -> str:
+    """Write the tables (all but ``skip``) as ``<folder>/<name>.parquet``; return the folder."""
     rows = tables(**changes)
     for name in TABLES:
+        if name in skip:
+            continue
         spark.createDataFrame(rows[name], SCHEMAS[name]).coalesce(1).write.parquet(
             os.path.join(folder, f"{name}.parquet")
         )
