@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cashbasis.settings import Settings
 from cashbasis.sources.checkpoint import materialize
+from cashbasis.sources.literal import literal_table
 
 YEAR_COLUMNS = ("year_id", "start_date", "end_date", "closed")
 
@@ -63,7 +64,7 @@ def prepare_calendar(
         years = requested_years(fiscal_years, settings, year_ids)
     rows = years.limit(MAX_LOCAL_YEARS + 1).collect()
     if len(rows) <= MAX_LOCAL_YEARS:
-        years = _literal_years(years, rows)
+        years = literal_table(fiscal_years.sparkSession, rows, years.schema)
         starts = [r.start_date for r in rows if r.start_date is not None]
         ends = [r.end_date for r in rows if r.end_date is not None]
         lo, hi = (min(starts) if starts else None), (max(ends) if ends else None)
@@ -83,18 +84,6 @@ def prepare_calendar(
     return FiscalCalendar(years, days, lo, hi, n)
 
 
-def _literal_years(years: DataFrame, rows) -> DataFrame:
-    """The collected year rows as a JVM-side literal table (no Python at run time)."""
-    if not rows:
-        return years.filter(F.lit(False))
-    schema = years.schema
-    structs = [
-        F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for r in rows
-    ]
-    spark = years.sparkSession
-    return spark.range(1).select(F.inline(F.array(*structs)))
-
-
 def year_table(years: "DataFrame | FiscalCalendar") -> DataFrame:
     """The year rows of a calendar, or the DataFrame itself."""
     return years.years if isinstance(years, FiscalCalendar) else years

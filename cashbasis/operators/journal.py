@@ -169,6 +169,18 @@ def check_periods(actions: DataFrame) -> None:
         raise MissingPeriodError(f"fiscal years with journal lines but no period: {ids}")
 
 
+def years_with_nonzero_totals(totals: DataFrame) -> DataFrame:
+    """Years whose adjustment totals give journal lines: any total non-zero.
+
+    Equal to ``years_with_lines`` of the journal, without building its notes.
+    """
+    nonzero = None
+    for name in ADJUSTMENTS:
+        test = F.coalesce(F.col(name) != F.lit(0), F.lit(False))
+        nonzero = test if nonzero is None else nonzero | test
+    return totals.filter(nonzero).select("year_id", "start_date", "end_date")
+
+
 def years_with_lines(lines: DataFrame) -> DataFrame:
     return lines.select("year_id", "start_date", "end_date").distinct()
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cashbasis.functions.text import REVERSAL_NOTE
 from cashbasis.operators.calendar import prepare_calendar, year_table
@@ -32,6 +33,7 @@ from cashbasis.operators.numbering import active_adjustments
 from cashbasis.settings import Settings
 from cashbasis.sources.books import Books
 from cashbasis.sources.checkpoint import materialize
+from cashbasis.sources.literal import literal_table
 
 JOURNAL_COLUMNS = (
     "year_id", "sequence", "docnumber", "line_no", "source", "doctype", "account_id", "amount",
@@ -104,9 +106,13 @@ def reverse_adjustment(
     pairs = active.join(seqs, "year_id").select(
         "year_id", "end_date", "_old", F.col("sequence").alias("_new")
     ).collect()
-    targets = books.ledger.sparkSession.createDataFrame(
+    targets = literal_table(
+        books.ledger.sparkSession,
         [(r.year_id, r.end_date, r._old, r._new) for r in pairs],
-        "year_id bigint, end_date date, _old bigint, _new bigint",
+        T.StructType([
+            T.StructField("year_id", T.LongType()), T.StructField("end_date", T.DateType()),
+            T.StructField("_old", T.LongType()), T.StructField("_new", T.LongType()),
+        ]),
     )
     lines = books.ledger.filter(F.col("sequence").isin([r._old for r in pairs]))
     reversed_lines = lines.join(F.broadcast(targets), lines["sequence"] == targets["_old"], "inner")

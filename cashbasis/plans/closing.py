@@ -26,13 +26,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cashbasis.operators.calendar import last_periods
 from cashbasis.operators.journal import check_periods, period_actions
 from cashbasis.plans.adjustment import JOURNAL_COLUMNS, cash_basis_adjustment, reverse_adjustment
 from cashbasis.plans.posting import LEDGER_COLUMNS, append_journal, check_posting, ledger_rows
 from cashbasis.settings import Settings
-from cashbasis.sources.store import PERIOD_STATUS, RUNS, STAGED, YEAR_STATUS, BookStore
+from cashbasis.sources.books import SCHEMAS
+from cashbasis.sources.literal import literal_table
+from cashbasis.sources.store import RUNS, STAGED, YEAR_STATUS, BookStore
 
 CLOSE = "close"
 REOPEN = "reopen"
@@ -52,8 +55,9 @@ def _year_ids(df: DataFrame) -> tuple[int, ...]:
 
 
 def _stage(spark: SparkSession, store: BookStore, run: Run, journal: DataFrame) -> None:
-    markers = spark.createDataFrame(
-        [(run.run_id, y) for y in run.year_ids], "run_id string, year_id bigint"
+    markers = literal_table(
+        spark, [(run.run_id, y) for y in run.year_ids],
+        T.StructType([T.StructField("run_id", T.StringType()), T.StructField("year_id", T.LongType())]),
     )
     marker_rows = markers.select(
         "run_id", "year_id", *[F.lit(None).cast(STAGED[c].dataType).alias(c) for c in LEDGER_COLUMNS]
@@ -115,8 +119,11 @@ def staged_lines(spark: SparkSession, store: BookStore, run_id: str) -> DataFram
 def post_staged_lines(spark: SparkSession, store: BookStore, run: Run) -> None:
     """Step 3: append the run's staged lines that the ledger does not hold yet."""
     lines = staged_lines(spark, store, run.run_id)
-    posted = store.posted_ledger(spark).select("sequence", "line_no")
-    missing = lines.join(posted, ["sequence", "line_no"], "left_anti")
+    posted = store.read_or_none(spark, "ledger", SCHEMAS["ledger"])
+    if posted is None:
+        append_journal(lines, store.path("ledger"))
+        return
+    missing = lines.join(posted.select("sequence", "line_no"), ["sequence", "line_no"], "left_anti")
     if not missing.isEmpty():
         append_journal(missing, store.path("ledger"))
 
@@ -125,21 +132,21 @@ def record_status(spark: SparkSession, store: BookStore, run: Run) -> None:
     """Step 4: the run's years (and, for a reopen, reversed years' last periods)."""
     closed = run.kind == CLOSE
     rows = [(y, closed, run.step) for y in run.year_ids]
-    spark.createDataFrame(rows, YEAR_STATUS).coalesce(1).write.mode("append").parquet(store.path("year_status"))
+    literal_table(spark, rows, YEAR_STATUS).write.mode("append").parquet(store.path("year_status"))
     if run.kind == REOPEN:
         reversed_years = staged_lines(spark, store, run.run_id).select("year_id").distinct()
         base = store.load(spark).periods
         periods = last_periods(base).join(reversed_years, "year_id", "left_semi").select(
             "period_id", F.lit(False).alias("closed"), F.lit(run.step).cast("bigint").alias("step")
         )
-        if not periods.isEmpty():
-            periods.coalesce(1).write.mode("append").parquet(store.path("period_status"))
+        periods.coalesce(1).write.mode("append").parquet(store.path("period_status"))
 
 
 def mark_done(spark: SparkSession, store: BookStore, run: Run) -> None:
     """Step 5."""
-    row = spark.createDataFrame([(run.run_id, run.kind, run.step, "done")], RUNS)
-    row.coalesce(1).write.mode("append").parquet(store.path("runs"))
+    literal_table(spark, [(run.run_id, run.kind, run.step, "done")], RUNS).write.mode("append").parquet(
+        store.path("runs")
+    )
 
 
 def finish_run(spark: SparkSession, store: BookStore, run: Run) -> None:
@@ -151,7 +158,10 @@ def finish_run(spark: SparkSession, store: BookStore, run: Run) -> None:
 
 def unfinished_runs(spark: SparkSession, store: BookStore) -> list[Run]:
     """Runs that were staged but never recorded as done, oldest first."""
-    staged = store.staged(spark).select("run_id", "kind", "step", "year_id").distinct()
+    staged_table = store.read_or_none(spark, "staged", STAGED)
+    if staged_table is None:
+        return []
+    staged = staged_table.select("run_id", "kind", "step", "year_id").distinct()
     done = store.runs(spark).filter(F.col("state") == F.lit("done")).select("run_id")
     pending = staged.join(done, "run_id", "left_anti").collect()
     runs: dict[str, Run] = {}

@@ -250,18 +250,20 @@ def journal_lines(spark: SparkSession, books_dir: str) -> DataFrame:
     return _typed(lines, "year_id bigint, line_no int, account_id bigint, amount decimal(18,2), notes string")
 
 
+def _years_with_lines(b):
+    return journal.years_with_nonzero_totals(adj.adjustment_totals(b, S, _close_years(b)))
+
+
 def assign_sequences(spark: SparkSession, books_dir: str) -> DataFrame:
+    """New ledger sequences for the close years that get journal lines."""
     b = _books(spark, books_dir)
-    lines = journal.journal_lines(b, S, _close_years(b))
-    return journal.assign_sequences(b.ledger, journal.years_with_lines(lines))
+    return journal.assign_sequences(b.ledger, _years_with_lines(b))
 
 
 def period_actions(spark: SparkSession, books_dir: str) -> DataFrame:
     """Last periods to reopen and re-close for the close years; fails on a missing period."""
     b = _books(spark, books_dir)
-    lines = journal.journal_lines(b, S, _close_years(b))
-    actions = journal.period_actions(b.periods, journal.years_with_lines(lines))
-    actions = materialize(actions)
+    actions = materialize(journal.period_actions(b.periods, _years_with_lines(b)))
     journal.check_periods(actions)
     return actions
 

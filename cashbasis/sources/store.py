@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashbasis.sources.books import SCHEMAS, Books, load_books
+from cashbasis.sources.literal import literal_table
 
 YEAR_STATUS = T.StructType(
     [
@@ -104,7 +105,7 @@ class BookStore:
     def path(self, name: str) -> str:
         return os.path.join(self.postings, name)
 
-    def _read_or_none(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame | None:
+    def read_or_none(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame | None:
         path = self.path(name)
         try:
             df = spark.read.schema(schema).parquet(path)
@@ -113,8 +114,8 @@ class BookStore:
         return df
 
     def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
-        df = self._read_or_none(spark, name, schema)
-        return df if df is not None else spark.createDataFrame([], schema)
+        df = self.read_or_none(spark, name, schema)
+        return df if df is not None else literal_table(spark, [], schema)
 
     def posted_ledger(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "ledger", SCHEMAS["ledger"])
@@ -135,26 +136,24 @@ class BookStore:
         """The books as they stand after every posting in this store."""
         base = self.base_books(spark)
         ledger, years, periods = base.ledger, base.fiscal_years, base.periods
-        posted = self._read_or_none(spark, "ledger", SCHEMAS["ledger"])
+        posted = self.read_or_none(spark, "ledger", SCHEMAS["ledger"])
         if posted is not None:
             ledger = ledger.unionByName(posted)
-        year_status = self._read_or_none(spark, "year_status", YEAR_STATUS)
+        year_status = self.read_or_none(spark, "year_status", YEAR_STATUS)
         if year_status is not None:
             years = _apply_status(years, year_status, "year_id")
-        period_status = self._read_or_none(spark, "period_status", PERIOD_STATUS)
+        period_status = self.read_or_none(spark, "period_status", PERIOD_STATUS)
         if period_status is not None:
             periods = _apply_status(periods, period_status, "period_id")
         return base.with_tables(ledger=ledger, fiscal_years=years, periods=periods)
 
     def next_step(self, spark: SparkSession) -> int:
-        """One more than the greatest step recorded in any status or run log."""
-        steps = (
-            self.year_status(spark).select("step")
-            .unionByName(self.period_status(spark).select("step"))
-            .unionByName(self.runs(spark).select("step"))
-            .unionByName(self.staged(spark).select("step"))
-        )
-        top = steps.agg(F.max("step")).first()[0]
+        """One more than the greatest step of any staged run."""
+        staged = self.read_or_none(spark, "staged", STAGED)
+        if staged is None:
+            return 1
+        # Every status change and run record carries the step of a staged run.
+        top = staged.agg(F.max("step")).first()[0]
         return int(top or 0) + 1
 
 

@@ -27,12 +27,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cashbasis.operators.adjustments import AP, AR, TOTAL, Side, application_counted
 from cashbasis.operators.calendar import calendar_days, eligible_years
 from cashbasis.settings import Settings
 from cashbasis.sources.books import SCHEMAS
+from cashbasis.sources.literal import literal_table
 
 
 def read_application_stream(
@@ -139,7 +141,9 @@ def run_to_end(
     try:
         return spark.read.schema(schema).parquet(result_path)
     except Exception:  # no batch ran: nothing qualified yet
-        return spark.createDataFrame([], schema)
+        return literal_table(spark, [], T.StructType([
+            T.StructField("year_id", T.LongType()), T.StructField(name, T.DecimalType(28, 2)),
+        ]))
 
 
 __all__ = ["AP", "AR", "read_application_stream", "run_to_end", "settlements_stream", "start_settlements_stream"]
