@@ -9,6 +9,7 @@ Money stays ``DECIMAL(18,2)`` throughout.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,8 +120,14 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def load_books(spark: SparkSession, source: str) -> Books:
-    """Read the eight tables of a books folder with fixed names and types."""
-    return Books(**{name: read_table(spark, table_path(source, name), name) for name in TABLES})
+    """Read the eight tables of a books folder with fixed names and types.
+
+    Reading a stored schema is a small Spark job per table; the eight run
+    concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+        futures = {name: pool.submit(read_table, spark, table_path(source, name), name) for name in TABLES}
+        return Books(**{name: future.result() for name, future in futures.items()})
 
 
 def unique_applications(applications: DataFrame) -> DataFrame:
