@@ -162,6 +162,14 @@ def detail_total_reconciliation(books: Books, settings: Settings) -> DataFrame:
     )
 
 
+def _table_exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except Exception:  # the analyzer reports a missing folder as an AnalysisException
+        return False
+    return True
+
+
 def write_adjustment_detail(
     books: Books, settings: Settings, path: str, writers_per_partition: int = WRITERS_PER_PARTITION
 ) -> None:
@@ -169,9 +177,10 @@ def write_adjustment_detail(
 
     Every partition of the years written is replaced, including adjustments
     that have no rows any more, and other years stay as they are; a rerun
-    gives the same table.  The detail is computed once into the shared work
-    folder.  The target folder is then registered as an external table for
-    the duration of the write, and each year is replaced by one
+    gives the same table.  A new table is written in one partitioned write.
+    Into an existing one, the detail is computed once into the shared work
+    folder; the target folder is registered as an external table for the
+    duration of the write, and each year is replaced by one
     ``INSERT OVERWRITE ... PARTITION (year_id = <year>, adjustment)``.  Years
     are a handful of calendar rows, not data.
     """
@@ -180,7 +189,18 @@ def write_adjustment_detail(
     year_ids = [r.year_id for r in year_table(years).select("year_id").collect()]
     if not year_ids:
         return
-    staged = materialize(all_detail(books, settings, years), "adjustment-detail")
+    detail = all_detail(books, settings, years)
+    if not _table_exists(spark, path):
+        # A new table has no earlier partitions to clear: one partitioned write.
+        spread = F.pmod(F.xxhash64("id"), F.lit(int(writers_per_partition)))
+        (
+            detail.repartition("year_id", "adjustment", spread)
+            .write.partitionBy("year_id", "adjustment")
+            .option("maxRecordsPerFile", ROWS_PER_FILE)
+            .parquet(path)
+        )
+        return
+    staged = materialize(detail, "adjustment-detail")
     suffix = uuid.uuid4().hex
     table, view = f"adjustment_detail_{suffix}", f"adjustment_detail_rows_{suffix}"
     staged.createOrReplaceTempView(view)
