@@ -60,19 +60,24 @@ def number_journal(ledger: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def cash_basis_adjustment(
-    books: Books, settings: Settings, year_ids: Iterable[int] | None = None
+    books: Books,
+    settings: Settings,
+    year_ids: Iterable[int] | None = None,
+    notes_max_lines: int | None = None,
 ) -> DataFrame:
     """The numbered, sequenced and balanced year-end journal for the requested years.
 
     Years that are not eligible give nothing.  Fails, returning nothing, when an
     open credit memo is really unapplied cash, when a year with lines has no
     accounting period, or when a line needs an account that is not set.
+    ``notes_max_lines`` caps the document lines in each line's notes (the
+    amounts always cover every document); ``None`` keeps them all.
     """
     years = prepare_calendar(books.fiscal_years, settings, year_ids)
     if years.first_day is None:
         return _empty_journal(books)
     check_unapplied_cash(books.ar_items, books.cash_receipts)
-    lines = materialize(journal_lines(books, settings, years), "journal-lines")
+    lines = materialize(journal_lines(books, settings, years, notes_max_lines), "journal-lines")
     check_accounts(lines)
     check_periods(period_actions(books.periods, years_with_lines(lines)))
     return number_journal(books.ledger, lines)

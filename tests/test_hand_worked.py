@@ -196,3 +196,15 @@ def test_placeholder_source_item_dates_the_line(spark):
     assert rows[1].line == "K-501 / 2018-03-03 / 400.00 applied to I-0901 / 2017-12-15 on 2018-02-02\n"
     assert rows[7].line == "K-504 / 2018-03-03 / 60.00 applied to I-0801 / 2016-05-01 on 2019-01-02\n"
     assert totals(books)[3] == EXPECTED_TOTALS[3]
+
+
+def test_notes_cap_keeps_amounts(spark):
+    books = make_books(spark)
+    capped = cash_basis_adjustment(books, SETTINGS, [3], notes_max_lines=1).orderBy("line_no").collect()
+    full = cash_basis_adjustment(books, SETTINGS, [3]).orderBy("line_no").collect()
+    assert [r.amount for r in capped] == [r.amount for r in full]
+    header = "\n\nDocument Details:\n" + "-" * 45 + "\n"
+    assert capped[0].notes.endswith(header + "I-1001 / 2018-01-01 / 1,250.00\n")
+    assert capped[6].notes.endswith(
+        header + "K-701 / 2018-01-20 / 300.00 applied to V-1901 / 2017-11-01 on 2018-01-20\n"
+    )
