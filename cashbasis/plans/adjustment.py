@@ -45,12 +45,12 @@ def number_journal(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """Give the year lines their sequence and document number; add the fixed columns.
 
     The numbers are drawn from the ledger for the few years with lines and
-    materialised, so the journal keeps them after the ledger is appended to.
+    held as literals, so the journal keeps them after the ledger is appended to.
     """
     years = years_with_lines(lines)
-    numbers = materialize(
-        assign_sequences(ledger, years).join(assign_doc_numbers(ledger, years), "year_id"), "journal-numbers"
-    )
+    drawn = assign_sequences(ledger, years).join(assign_doc_numbers(ledger, years), "year_id")
+    # One row per fiscal year with lines: drawn once, then held as literals.
+    numbers = literal_table(ledger.sparkSession, drawn.collect(), drawn.schema)
     numbered = lines.join(F.broadcast(numbers), "year_id")
     return numbered.select(
         "year_id", "sequence", "docnumber", "line_no", F.lit("G/L").alias("source"),

@@ -20,7 +20,7 @@ from cashbasis.operators import audit, calendar, detail, guard, journal, numberi
 from cashbasis.plans import closing, runbook
 from cashbasis.streaming import settlements as streaming
 from cashbasis.plans.adjustment import cash_basis_adjustment as _adjustment
-from cashbasis.sources.checkpoint import materialize
+from cashbasis.sources.literal import literal_table
 from cashbasis.plans.adjustment import reverse_adjustment as _reversal
 from cashbasis.sources.books import load_books as read_books
 from cashbasis.sources.books import load_report, table_path
@@ -263,7 +263,9 @@ def assign_sequences(spark: SparkSession, books_dir: str) -> DataFrame:
 def period_actions(spark: SparkSession, books_dir: str) -> DataFrame:
     """Last periods to reopen and re-close for the close years; fails on a missing period."""
     b = _books(spark, books_dir)
-    actions = materialize(journal.period_actions(b.periods, _years_with_lines(b)))
+    actions = journal.period_actions(b.periods, _years_with_lines(b))
+    # One row per close year: computed once, checked, returned as literals.
+    actions = literal_table(spark, actions.collect(), actions.schema)
     journal.check_periods(actions)
     return actions
 
