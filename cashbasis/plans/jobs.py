@@ -55,6 +55,7 @@ def load_books(spark: SparkSession, books_dir: str) -> DataFrame:
 
 
 def eligible_years(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Fiscal years starting on or after the first cash-basis year."""
     return calendar.eligible_years(_books(spark, books_dir).fiscal_years, S)
 
 
@@ -65,95 +66,117 @@ def assign_fiscal_year(spark: SparkSession, books_dir: str) -> DataFrame:
 
 
 def last_periods(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Each fiscal year's last accounting period, ties to the highest id."""
     return calendar.last_periods(_books(spark, books_dir).periods)
 
 
 def default_first_year(spark: SparkSession, books_dir: str) -> DataFrame:
+    """The open fiscal year containing a date."""
     return calendar.default_first_year(_books(spark, books_dir).fiscal_years, runbook.FIRST_YEAR_AS_OF)
 
 
 def calendar_validation(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Overlaps, gaps, shared number prefixes and period problems of the calendar."""
     b = _books(spark, books_dir)
     return audit.calendar_validation(b.fiscal_years, b.periods)
 
 
 def rows_outside_fiscal_years(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Subledger rows whose placing date is in no fiscal year."""
     return audit.rows_outside_fiscal_years(_books(spark, books_dir))
 
 
 # Totals
 
 def ar_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Signed unpaid total of open receivables per eligible year."""
     return adj.ar_open_balance(_books(spark, books_dir), S)
 
 
 def ar_prior_settlements(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Total applied during each year to earlier receivables."""
     return adj.ar_prior_settlements(_books(spark, books_dir), S)
 
 
 def ap_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Signed unpaid total of open payables per eligible year."""
     return adj.ap_open_balance(_books(spark, books_dir), S)
 
 
 def ap_prior_settlements(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Total applied during each year to earlier payables, placed by post date."""
     return adj.ap_prior_settlements(_books(spark, books_dir), S)
 
 
 def cash_adjustment_totals(spark: SparkSession, books_dir: str) -> DataFrame:
+    """The four totals side by side per eligible year."""
     return adj.adjustment_totals(_books(spark, books_dir), S)
 
 
 def net_cash_basis_effect(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Net credit on revenue and on expense per eligible year."""
     return adj.net_cash_basis_effect(_books(spark, books_dir), S)
 
 
 def customer_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Open receivable total per year and customer."""
     return adj.customer_open_balance(_books(spark, books_dir), S)
 
 
 def vendor_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Open payable total per year and vendor."""
     return adj.vendor_open_balance(_books(spark, books_dir), S)
 
 
 def prior_settlements_by_source(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Prior settlements per side, year and source type, applied and counted."""
     return adj.prior_settlements_by_source(_books(spark, books_dir), S)
 
 
 def uncounted_applications(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Prior settlements that move money but add nothing, with the reason."""
     return adj.uncounted_applications(_books(spark, books_dir), S)
 
 
 def settlements_of_pre_cash_items(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Prior settlements of documents dated before the first cash-basis year."""
     return adj.settlements_of_pre_cash_items(_books(spark, books_dir), S)
 
 
 def year_end_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Receivables unpaid at each year end, rebuilt from applications."""
     return adj.year_end_open_balance(_books(spark, books_dir), S)
 
 
 # Audit detail
 
 def ar_open_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Audit row and text line per receivable behind the open balance."""
     return detail.ar_open_detail(_books(spark, books_dir), S)
 
 
 def ar_prior_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Audit row and text line per application behind the receivable prior settlements."""
     return detail.ar_prior_detail(_books(spark, books_dir), S)
 
 
 def ap_open_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Audit row and text line per payable behind the open balance."""
     return detail.ap_open_detail(_books(spark, books_dir), S)
 
 
 def ap_prior_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Audit row and text line per application behind the payable prior settlements."""
     return detail.ap_prior_detail(_books(spark, books_dir), S)
 
 
 def adjustment_notes(spark: SparkSession, books_dir: str) -> DataFrame:
+    """The document-details text per year and adjustment."""
     return detail.adjustment_notes(detail.all_detail(_books(spark, books_dir), S))
 
 
 def detail_total_reconciliation(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Per year and adjustment, detail sum against total, shown and dropped lines."""
     return detail.detail_total_reconciliation(_books(spark, books_dir), S)
 
 
@@ -170,11 +193,13 @@ def write_adjustment_detail(spark: SparkSession, books_dir: str) -> DataFrame:
 # Guard
 
 def unapplied_credit_memos(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Open credit memos that are really unapplied cash (the close guard)."""
     b = _books(spark, books_dir)
     return guard.unapplied_credit_memos(b.ar_items, b.cash_receipts)
 
 
 def unapplied_cash_note_review(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Credit memos noted as unapplied cash that the guard does not match, with why."""
     b = _books(spark, books_dir)
     return guard.unapplied_cash_note_review(b.ar_items, b.cash_receipts)
 
@@ -186,52 +211,63 @@ def _eligible(b):
 
 
 def next_doc_numbers(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Next adjustment number per eligible year from the ledger history."""
     b = _books(spark, books_dir)
     return numbering.next_doc_numbers(b.ledger, _eligible(b))
 
 
 def latest_adjustments(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Newest adjustment number per year as a reversal sees it."""
     b = _books(spark, books_dir)
     return numbering.latest_adjustments(b.ledger, _eligible(b))
 
 
 def active_adjustments(spark: SparkSession, books_dir: str) -> DataFrame:
+    """The one journal a reversal would undo, per year."""
     b = _books(spark, books_dir)
     return numbering.active_adjustments(b.ledger, _eligible(b))
 
 
 def taken_doc_numbers(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Years whose next number is already used, and shared prefixes."""
     b = _books(spark, books_dir)
     return numbering.taken_doc_numbers(b.ledger, _eligible(b))
 
 
 def adjustment_history(spark: SparkSession, books_dir: str) -> DataFrame:
+    """One row per adjustment-numbered journal with size, date, net and reversal flag."""
     return numbering.adjustment_history(_books(spark, books_dir).ledger)
 
 
 def unbalanced_journals(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Ledger journals that do not sum to zero."""
     return numbering.unbalanced_journals(_books(spark, books_dir).ledger)
 
 
 def ledger_account_totals(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Ledger lines and net per fiscal year and account."""
     b = _books(spark, books_dir)
     return audit.ledger_account_totals(b.ledger, b.fiscal_years)
 
 
 def cash_adjustment_account_net(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Net of all adjustments and reversals per year and account."""
     b = _books(spark, books_dir)
     return audit.cash_adjustment_account_net(b.ledger, b.fiscal_years)
 
 
 def cash_basis_year_status(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Per year eligibility, closed flag, active adjustment and next number."""
     return audit.cash_basis_year_status(_books(spark, books_dir), S)
 
 
 def orphan_applications(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Applications whose target document is missing."""
     return audit.orphan_applications(_books(spark, books_dir))
 
 
 def duplicate_application_rows(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Application ids delivered more than once, and whether the copies agree."""
     return audit.duplicate_application_rows(_books(spark, books_dir))
 
 
@@ -271,10 +307,12 @@ def period_actions(spark: SparkSession, books_dir: str) -> DataFrame:
 
 
 def cash_basis_adjustment(spark: SparkSession, books_dir: str) -> DataFrame:
+    """The numbered, sequenced, balanced year-end journal for the close years."""
     return _adjustment(_books(spark, books_dir), S, runbook.CLOSE_YEARS)
 
 
 def reverse_adjustment(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Negated copy of each requested year's active adjustment."""
     return _reversal(_books(spark, books_dir), S, runbook.REVERSE_YEARS)
 
 
@@ -289,11 +327,13 @@ def post_journal(spark: SparkSession, books_dir: str) -> DataFrame:
 
 
 def close_years(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Post the journal of each open requested year and mark it closed."""
     store = _store(spark, books_dir, "close-years")
     return closing.close_years(spark, store, S, runbook.CLOSE_YEARS)
 
 
 def reopen_years(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Reopen closed years and post the reversal of their active adjustment."""
     store = _store(spark, books_dir, "reopen-years")
     return closing.reopen_years(spark, store, S, runbook.REOPEN_YEARS)
 
