@@ -23,7 +23,6 @@ RocksDB state store so the ids seen are kept on disk.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +43,15 @@ def read_application_stream(
     reader = spark.readStream.schema(SCHEMAS[side.applications])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if not _is_local_file(path):
-        # Arriving files may be grouped in sub-folders (one per delivery).
+    if not path.rstrip("/").endswith(".parquet"):
+        # A landing folder; arriving files may be grouped in sub-folders.
         return reader.option("recursiveFileLookup", "true").parquet(path)
-    # A single file: the file source lists folders, so name the file by a glob
-    # under its own folder.
-    return reader.option("basePath", os.path.dirname(path)).parquet(path + "*")
-
-
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
+    # A table stored as ``<name>.parquet`` (one file or a folder): the file
+    # source lists folders, so the table is named by a glob that matches
+    # exactly that name (``name.parque[t]``) under its parent folder.
+    table = path.rstrip("/")
+    parent = table.rsplit("/", 1)[0] if "/" in table else "."
+    return reader.option("basePath", parent).parquet(table[:-1] + "[" + table[-1] + "]")
 
 
 def settlements_stream(
