@@ -342,10 +342,12 @@ def settlements_of_pre_cash_items(books: Books, settings: Settings) -> DataFrame
     )
 
 
-def year_end_open_balance(books: Books, settings: Settings) -> DataFrame:
-    """Receivables unpaid at each eligible year's end, rebuilt from applications.
+def year_end_open_balance(books: Books, settings: Settings, side: Side = AR) -> DataFrame:
+    """Documents unpaid at each eligible year's end, rebuilt from applications.
 
-    Invoices and debit memos are reduced by the applications targeting them,
+    Receivables by default; ``side=AP`` does the same for payables, dating
+    their applications by post date.
+    Invoices (vouchers) and debit memos are reduced by the applications targeting them,
     credit memos by the applications they are the source of; only
     applications dated by the year's end count, and the current ``paid`` and
     ``is_open`` play no part.  Applications are first summed per (item, kind,
@@ -354,18 +356,19 @@ def year_end_open_balance(books: Books, settings: Settings) -> DataFrame:
     """
     years = prepare_calendar(books.fiscal_years, settings)
     items = assign_fiscal_year(
-        books.ar_items.filter(F.col("doctype").isin("I", "D", "C")).select(
+        books.table(side.items).filter(F.col("doctype").isin(*side.positive_types, "C")).select(
             "id", "doctype", "distdate", "amount"
         ),
         "distdate",
         years,
     )
-    apps = books.ar_applications.filter(F.col("reversed") == F.lit(False)).distinct()
+    apps = books.table(side.applications).filter(F.col("reversed") == F.lit(False)).distinct()
+    day = F.col(side.place_date).alias("distdate")
     keyed = apps.select(
-        F.col("target_id").alias("key"), F.lit("T").alias("kind"), "distdate", "target_paid"
+        F.col("target_id").alias("key"), F.lit("T").alias("kind"), day, "target_paid"
     ).unionByName(
         apps.filter(F.col("source_doctype") == F.lit("C")).select(
-            F.col("source_id").alias("key"), F.lit("S").alias("kind"), "distdate", "target_paid"
+            F.col("source_id").alias("key"), F.lit("S").alias("kind"), day, "target_paid"
         )
     )
     daily = keyed.groupBy("key", "kind", "distdate").agg(F.sum("target_paid").alias("paid_on_day"))
@@ -383,10 +386,11 @@ def year_end_open_balance(books: Books, settings: Settings) -> DataFrame:
     )
     balance = F.col("amount") - F.col("applied")
     contribution = F.when(F.col("doctype") == F.lit("C"), -balance).otherwise(balance)
+    name = "ar_open_at_end" if side is AR else "ap_open_at_end"
     per_year = applied.groupBy("year_id").agg(
         F.count(F.when(balance != F.lit(0), F.lit(1))).alias("items"),
-        F.sum(contribution).cast(TOTAL).alias("ar_open_at_end"),
+        F.sum(contribution).cast(TOTAL).alias(name),
     )
     return year_table(years).select("year_id").join(per_year, "year_id", "left").select(
-        "year_id", F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"), "ar_open_at_end"
+        "year_id", F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"), name
     )

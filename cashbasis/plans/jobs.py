@@ -143,6 +143,11 @@ def settlements_of_pre_cash_items(spark: SparkSession, books_dir: str) -> DataFr
     return adj.settlements_of_pre_cash_items(_books(spark, books_dir), S)
 
 
+def ap_year_end_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+    """Payables unpaid at each eligible year's end, rebuilt from applications dated by then."""
+    return adj.year_end_open_balance(_books(spark, books_dir), S, adj.AP)
+
+
 def year_end_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
     """Receivables unpaid at each year end, rebuilt from applications."""
     return adj.year_end_open_balance(_books(spark, books_dir), S)
