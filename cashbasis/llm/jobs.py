@@ -12,8 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cashbasis.llm import language, licences, mixing, packing, similar_texts, token_rollup, toxicity
+from cashbasis.llm import (
+    inner_products,
+    language,
+    licences,
+    mixing,
+    packing,
+    page_text,
+    similar_texts,
+    token_rollup,
+    toxicity,
+    vector_graph,
+)
 from cashbasis.llm.tables import id_remainder, read_table
+from cashbasis.llm.vectors import usable
 from cashbasis.sources.checkpoint import materialize
 from cashbasis.sources.store import new_run_dir
 
@@ -77,3 +89,25 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     rollup.commit(token_rollup.inserts(docs), "load", ranks, "byte_bpe_50k")
     rollup.commit(token_rollup.deletes(docs.join(poor, "doc_id", "left_semi")), "low-quality", ranks, "byte_bpe_50k")
     return rollup.totals(spark)
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest inner products of every 50th vector with all others, on components in steps of 1/256."""
+    vectors = read_table(spark, folder, "embeddings")
+    coded = F.transform("embedding", lambda x: F.floor(F.lit(256.0) * x.cast("double")).cast("double"))
+    finite = vectors.filter(usable(F.col("embedding"))).select("vec_id", coded.alias("vector"))
+    found = inner_products.top_inner_products(finite, F.col("vec_id") % 50 == 0, 5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest other vectors of every 20th one."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return vector_graph.nearest_vectors(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    text = page_text.main_text(F.col("html"), page_text.learn_labeller(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

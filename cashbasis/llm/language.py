@@ -151,6 +151,7 @@ def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, round
 
     words = drawn.select("text", "lang").mapInPandas(count_words, "lang string, word string, n long")
     words = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
+    words = words.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     known = vocabulary(model_file)
     pieces = dict.fromkeys(known, (1.0 / len(known),) * len(languages))

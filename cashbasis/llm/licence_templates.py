@@ -1,7 +1,7 @@
 """Public licence notices, by family, as they appear in files and pages."""
 
-#: Words of which every notice below has at least one.
-CUES = ("licen[sc]", "copyright", "permission", "redistribut", "warrant", "public domain", "spdx")
+#: Word parts of which every notice below has at least one, without their first letter.
+CUES = ("icens", "icenc", "opyright", "ermission", "edistribut", "arrant", "ublic domain", "pdx")
 
 TEMPLATES = {
     "apache-2.0": (

@@ -17,6 +17,8 @@ document is reported; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import functools
+import operator
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -47,14 +49,18 @@ def ngrams(tokens: Column, size: int) -> Column:
     return F.when(F.size(tokens) >= size, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
 
 
+def has_cue(text: Column) -> Column:
+    """Whether a text holds a licence cue word in lower case, capitalised or in capitals."""
+    return functools.reduce(operator.or_, [text.contains(c) for cue in CUES for c in (cue, cue.upper())])
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """Every paragraph with a licence cue: doc_id, paragraph (its number from 0), content."""
-    cue = F.lit("(?i)" + "|".join(CUES))
     return (
         docs.select("doc_id", "text")
-        .filter(F.regexp_like("text", cue))
+        .filter(has_cue(F.col("text")))
         .select("doc_id", F.posexplode(F.split("text", r"\n+")).alias("paragraph", "content"))
-        .filter(F.regexp_like("content", cue))
+        .filter(has_cue(F.col("content")))
     )
 
 
@@ -75,8 +81,10 @@ class LicenceModel:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = [(family, number, text) for family, texts in TEMPLATES.items() for number, text in enumerate(texts)]
-    return literal_table(spark, rows, T.StructType.fromDDL("family string, number int, content string"))
+    """The notices of every family with their words: family, content, tokens."""
+    rows = [(family, text) for family, texts in TEMPLATES.items() for text in texts]
+    notices = literal_table(spark, rows, T.StructType.fromDDL("family string, content string"))
+    return materialize(notices.withColumn("tokens", words(F.col("content"))), "licence-templates")
 
 
 def learn_licences(docs: DataFrame, ordinary: int = 500) -> LicenceModel:
@@ -88,7 +96,7 @@ def learn_licences(docs: DataFrame, ordinary: int = 500) -> LicenceModel:
     """
     spark = docs.sparkSession
     half = F.greatest(F.lit(4), F.floor(F.size("tokens") / 2).cast("int"))
-    split = _templates(spark).withColumn("tokens", words(F.col("content")))
+    split = _templates(spark)
     part = lambda start: F.array_join(F.slice("tokens", start, half), " ")
     taught = split.select(
         "family",
@@ -102,35 +110,36 @@ def learn_licences(docs: DataFrame, ordinary: int = 500) -> LicenceModel:
     plain = (
         docs.filter(hash_share(F.xxhash64("doc_id", "source")) < ordinary / documents)
         .select(F.lit(ORDINARY).alias("family"), F.element_at(F.split("text", r"\n+"), 1).alias("content"))
-        .filter(~F.regexp_like("content", F.lit("(?i)" + "|".join(CUES))))
+        .filter(~has_cue(F.col("content")))
     )
     # A cue word alone is no notice.
     alone = literal_table(spark, [(ORDINARY, cue) for cue in CUES] + [(ORDINARY, "")], T.StructType.fromDDL("family string, content string"))
-    rows = materialize(_features(taught.unionByName(plain).unionByName(alone)).select("family", "grams"), "licence-rows")
+    rows = materialize(_features(taught.unionByName(plain).unionByName(alone)).select("family", "grams"), "licence-rows").coalesce(1)
     stages = [
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 14, binary=True),
-        LogisticRegression(maxIter=60, regParam=1e-3, family="multinomial"),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 12, binary=True),
+        LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial"),
     ]
     classifier = Pipeline(stages=stages).fit(rows)
     families = tuple(classifier.stages[0].labels)
     model = LicenceModel(classifier, families, 0.0)
-    sure = _predict(_features(left_out), model).filter("predicted = family")
+    sure = _predict(materialize(_features(left_out), "licence-parts"), model).filter("predicted = family")
     least = sure.agg(F.percentile_approx("probability", 0.02)).first()[0]
     return LicenceModel(classifier, families, min(0.5, least or 0.5))
 
 
 def _predict(df: DataFrame, model: LicenceModel) -> DataFrame:
-    """Adds predicted and probability."""
+    """Adds predicted and probability.
+
+    The result is written: a filter on it would otherwise have Spark repeat the
+    classifier's steps for every use of the probabilities.
+    """
     scoring = PipelineModel(model.classifier.stages[1:])
     found = scoring.transform(df).withColumn("p", vector_to_array("probability"))
     best = F.array_max("p")
     names = F.array(*[F.lit(f) for f in model.families])
-    return found.select(
-        *df.columns,
-        F.element_at(names, F.array_position("p", best).cast("int")).alias("predicted"),
-        best.alias("probability"),
-    )
+    predicted = F.element_at(names, F.array_position("p", best).cast("int")).alias("predicted")
+    return materialize(found.select(*df.columns, predicted, best.alias("probability")), "licence-predictions")
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6) -> DataFrame:
@@ -140,16 +149,19 @@ def scan_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6) ->
     template of the predicted family holds.  A notice whose family the model is
     not sure of is reported as ``unknown``; ordinary paragraphs are not.
     """
-    scored = _predict(_features(paragraphs(docs)), model).filter(F.col("predicted") != ORDINARY)
-    templates = _templates(docs.sparkSession).select(
-        "family", ngrams(words(F.col("content")), 2).alias("pairs")
-    ).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
-    pairs = ngrams(F.col("tokens"), 2)
+    cued = materialize(_features(paragraphs(docs)), "licence-paragraphs")
+    scored = _predict(cued, model).filter(F.col("predicted") != ORDINARY)
+    templates = (
+        _templates(docs.sparkSession)
+        .select("family", ngrams(F.col("tokens"), 2).alias("template"))
+        .groupBy("family")
+        .agg(F.collect_list("template").alias("templates"))
+    )
     shares = F.transform(
         "templates", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.greatest(F.lit(1), F.size("pairs"))
     )
     return (
-        scored.withColumn("pairs", pairs)
+        scored.withColumn("pairs", ngrams(F.col("tokens"), 2))
         .join(F.broadcast(templates), F.col("predicted") == F.col("family"))  # a few fixed templates
         .withColumn("similarity", F.array_max(shares))
         .select(

@@ -132,3 +132,8 @@ def mix_sources(
         )
     )
     return counted.join(plan, [key, bin_]).drop(key, bin_, size)
+
+
+def in_mix_order(mixed: DataFrame) -> DataFrame:
+    """The rows of a mix dealt and sorted so that reading its partitions in turn reads the mix."""
+    return mixed.repartitionByRange("mix_block", "mix_order").sortWithinPartitions("mix_block", "mix_order")

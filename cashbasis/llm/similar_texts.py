@@ -30,7 +30,7 @@ from cashbasis.llm.graph import components
 from cashbasis.llm.tables import free_name
 from cashbasis.sources.checkpoint import materialize
 
-TREES = 16
+TREES = 20
 LONGEST_PREFIX = 8
 #: Texts of one trie node that a task compares at a time.
 BLOCK = 512
@@ -143,7 +143,7 @@ def _cells(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Data
         yield rest
 
 
-def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9995) -> DataFrame:
+def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, class_id, n_links, text_id and is_first.
 
     ``n_links`` is the number of other documents with at least ``threshold``

@@ -130,24 +130,27 @@ def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int, sig
 
     ``counts`` has the toxic and clean documents by word beginning, ``toxic``
     and ``clean`` those in all.  An entry must be mostly toxic and pass a
-    likelihood-ratio test corrected for the number of candidates.  Along a word
-    the longest beginning that keeps 95 % of the toxic documents is taken
-    ("idiot", not "idi"), and nothing that extends it.
+    likelihood-ratio test corrected for the number of candidates.  Of the
+    beginnings of one word only the one with the strongest evidence is taken:
+    "idiot", not "idi" or "idioti".
     """
-    longer: dict[str, int] = {}
-    for term, (t, _) in counts.items():
-        longer[term[:-1]] = max(longer.get(term[:-1], 0), t)
     base = toxic / max(1, toxic + clean)
     needed = 2 * math.log(max(1, len(counts)) / significance)
+    evidence: dict[str, float] = {}
+    for term, (t, c) in counts.items():
+        share = t / (t + c)
+        if t > c and share > base:
+            ratio = 2 * (t * math.log(share / base) + (c and c * math.log((1 - share) / (1 - base))))
+            if ratio >= needed:
+                evidence[term] = ratio
     weights: dict[str, float] = {}
-    for term in sorted(counts, key=len):
-        t, c = counts[term]
-        if t <= c or longer.get(term, 0) >= 0.95 * t or any(term[:n] in weights for n in range(SHORTEST, len(term))):
+    beginnings: set[str] = set()  # of the entries taken so far
+    for term in sorted(evidence, key=lambda x: (-evidence[x], -len(x), x)):
+        if term in beginnings or any(term[:n] in weights for n in range(SHORTEST, len(term))):
             continue
-        share = t / (t + c)
-        ratio = 2 * (t * math.log(share / base) + (c and c * math.log((1 - share) / (1 - base))))
-        if share > base and ratio >= needed:
-            weights[term] = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
+        t, c = counts[term]
+        weights[term] = math.log((t + 0.5) / (toxic + 1)) - math.log((c + 0.5) / (clean + 1))
+        beginnings.update(term[:n] for n in range(SHORTEST, len(term)))
     return weights
 
 
