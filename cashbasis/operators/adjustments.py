@@ -14,19 +14,13 @@ Plan shape for the settlements, at scale:
 
 1. drop reversed applications and place the rest in a year by a broadcast
    hash join on the date (``calendar.assign_fiscal_year``);
-2. join the target item on ``target_id`` (a shuffle join of two large tables;
-   Spark turns it into a broadcast join when the items are small);
-3. drop copies of an application id.  Copies agree in every column, so this
-   is a ``distinct`` (a hash aggregation that already drops copies map side);
-   its keys include ``target_id``, so when the join above shuffled on it that
-   partitioning is reused and no further shuffle is needed;
-4. only applications whose amount depends on a source item (credit memos with
-   a positive ``source_id``; for the audit text also cash and deposits that
-   name a source) are joined to the source item.  All others bypass that join,
-   so the ``-1`` and NULL placeholders never form a hot join key.  Placeholders
-   that need a lookup at all (text only) are matched against the items with an
-   id below 1 after counting them: skipped when there are none, broadcast when
-   few.
+2. drop copies of an application id.  Copies agree in every column, so this
+   is a ``distinct``, a hash aggregation that already drops copies map side;
+3. join the target item on ``target_id`` (a shuffle join of two large tables;
+   Spark turns it into a broadcast join when the items are small, and splits
+   the partition of a document that very many applications name);
+4. look up the source item, which decides whether a credit memo counts, in one
+   left join for all rows; placeholder ids such as ``-1`` are salted.
 """
 
 from __future__ import annotations
@@ -59,8 +53,11 @@ AR = Side("AR", "ar_items", "ar_applications", "cust_id", ("I", "D"), "distdate"
 AP = Side("AP", "ap_items", "ap_applications", "vend_id", ("V", "D"), "postdate", ("K",), ("K", "R"))
 SIDES = (AR, AP)
 
-# Items with an id below 1 that may be broadcast to the placeholder lookup.
-MAX_BROADCAST_PLACEHOLDERS = 100_000
+# What the totals need of an application.
+TOTAL_COLUMNS = ("id", "source_doctype", "source_id", "target_id", "target_paid")
+
+# Parts that the rows of a placeholder source id are dealt into.
+SALTS = 64
 
 OPEN_COUNTED = "decimal(19,2)"
 TOTAL = "decimal(28,2)"
@@ -124,72 +121,55 @@ def prior_applications(
     target_distdate, target_docdate, source_item_id, source_docdate, counted.
     ``source_item_id`` is the matched source item (id = source_id and
     ``distdate`` in Y) or NULL.  Without ``with_source_dates`` only credit memo
-    sources are looked up, which is all the totals need.
+    sources are looked up and only the columns that totals need are read.
+
+    Copies go before the target join, so Spark can split that join where one
+    document is the target of very many applications.
     """
+    columns = applications.columns if with_source_dates else TOTAL_COLUMNS
     apps = applications.filter(F.col("reversed") == F.lit(False))
-    placed = assign_fiscal_year(apps, side.place_date, years)
+    placed = assign_fiscal_year(apps, side.place_date, years).select("year_id", "start_date", "end_date", *columns)
     targets = items.select(
         F.col("id").alias("_target_item"),
         F.col("distdate").alias("target_distdate"),
         F.col("docdate").alias("target_docdate"),
     )
     qualified = (
-        placed.join(targets, placed["target_id"] == targets["_target_item"], "inner")
+        placed.distinct()
+        .join(targets, F.col("target_id") == F.col("_target_item"))
         .filter(F.col("target_distdate") < F.col("start_date"))
         .drop("_target_item")
-        .distinct()
     )
 
-    credit = (F.col("source_doctype") == F.lit("C")) & (F.col("source_id") > 0)
+    # Applications without a source to look up, and placeholder ids such as -1, are a large share of
+    # all rows.  A salt spreads them; the few items with such ids are repeated once per salt.
+    needs = (F.col("source_doctype") == F.lit("C")) & (F.col("source_id") > 0)
     if with_source_dates:
-        listed = F.col("source_doctype").isin(*side.listed_sources) & F.col("source_id").isNotNull()
-        needs = credit | listed
-    else:
-        needs = credit
-    needs = F.coalesce(needs, F.lit(False))
-
+        needs = needs | F.col("source_doctype").isin(*side.listed_sources)
+    real = F.coalesce(needs & (F.col("source_id") > 0), F.lit(False))
+    asked = qualified.withColumns(
+        {
+            "_source": F.when(needs, F.col("source_id")),
+            "_salt": F.when(real, F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int")),
+        }
+    )
+    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
     sources = items.select(
         F.col("id").alias("source_item_id"),
         F.col("distdate").alias("_source_distdate"),
         F.col("docdate").alias("source_docdate"),
+        F.explode(F.when(F.col("id") > 0, F.array(F.lit(0))).otherwise(every_salt)).alias("_item_salt"),
+    )
+    matched = (
+        (F.col("_source") == F.col("source_item_id"))
+        & (F.col("_salt") == F.col("_item_salt"))
+        & F.col("_source_distdate").between(F.col("start_date"), F.col("end_date"))
+    )
+    return (
+        asked.join(sources, matched, "left")
+        .drop("_source", "_salt", "_item_salt", "_source_distdate")
+        .withColumn("counted", application_counted(side))
     )
-
-    def lookup(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-        cond = (rows["source_id"] == candidates["source_item_id"]) & candidates[
-            "_source_distdate"
-        ].between(rows["start_date"], rows["end_date"])
-        return rows.join(candidates, cond, "left").drop("_source_distdate")
-
-    def no_source(rows: DataFrame) -> DataFrame:
-        return rows.select(
-            "*",
-            F.lit(None).cast("bigint").alias("source_item_id"),
-            F.lit(None).cast("date").alias("source_docdate"),
-        )
-
-    looked_up = qualified.filter(needs)
-    positive = lookup(looked_up.filter(F.col("source_id") > 0), sources.filter(F.col("source_item_id") > 0))
-    parts = [positive]
-    if with_source_dates:
-        # Cash and deposits may name a placeholder source id such as -1, which
-        # can carry a large share of all rows.  Items with such ids are counted
-        # first (the id filter lets Parquet skip row groups by their statistics):
-        # none means no lookup at all, a few are broadcast, more go through an
-        # ordinary join with adaptive skew handling.
-        placeholder_rows = looked_up.filter(F.col("source_id") <= 0)
-        placeholder_items = sources.filter(F.col("source_item_id") <= 0)
-        n = placeholder_items.limit(MAX_BROADCAST_PLACEHOLDERS + 1).count()
-        if n == 0:
-            parts.append(no_source(placeholder_rows))
-        elif n <= MAX_BROADCAST_PLACEHOLDERS:
-            parts.append(lookup(placeholder_rows, F.broadcast(placeholder_items)))
-        else:
-            parts.append(lookup(placeholder_rows, placeholder_items))
-    parts.append(no_source(qualified.filter(~needs)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("counted", application_counted(side))
 
 
 def _per_year(years: DataFrame | FiscalCalendar, rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -17,19 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbasis.settings import Settings
-from cashbasis.sources.checkpoint import materialize
 from cashbasis.sources.literal import literal_table
 
 YEAR_COLUMNS = ("year_id", "start_date", "end_date", "closed")
 
-# Largest day calendar (rows) that is broadcast to every task: about 5,000
-# fiscal years.  Beyond it the planner chooses the join from real sizes.
-MAX_BROADCAST_DAYS = 2_000_000
-
-# Most fiscal years a job keeps as a local table on the driver.
-MAX_LOCAL_YEARS = 10_000
-
-
 @dataclass(frozen=True)
 class FiscalCalendar:
     """The fiscal years a job works on, prepared once for all its joins.
@@ -37,14 +28,13 @@ class FiscalCalendar:
     ``years`` is prepared once, so every plan of the job reads it as a small
     leaf instead of re-deriving it from the calendar table.  ``first_day`` and
     ``last_day`` bound every placing date; as literals they are pushed into
-    the Parquet scans.  ``days`` is broadcast when its checked size allows.
+    the Parquet scans.  Spark sees the size of ``days`` and broadcasts it.
     """
 
     years: DataFrame
     days: DataFrame
     first_day: dt.date | None
     last_day: dt.date | None
-    day_count: int
 
 
 def prepare_calendar(
@@ -53,35 +43,20 @@ def prepare_calendar(
     """Prepare the eligible (or requested) years and their day calendar once.
 
     Without ``settings`` every fiscal year is included.  The fiscal calendar
-    is a dimension whose size does not grow with the books, so up to
-    ``MAX_LOCAL_YEARS`` rows are brought to the driver (with their bounds) and
-    every plan of the job reads them as a small local table; a larger table is
-    materialised in the shared folder instead.
+    is a dimension whose size does not grow with the books, so its rows are
+    brought to the driver (with their bounds) and every plan of the job reads
+    them as a small local table.
     """
     if settings is None:
         years = fiscal_years.select(*YEAR_COLUMNS)
     else:
         years = requested_years(fiscal_years, settings, year_ids)
-    rows = years.limit(MAX_LOCAL_YEARS + 1).collect()
-    if len(rows) <= MAX_LOCAL_YEARS:
-        years = literal_table(fiscal_years.sparkSession, rows, years.schema)
-        starts = [r.start_date for r in rows if r.start_date is not None]
-        ends = [r.end_date for r in rows if r.end_date is not None]
-        lo, hi = (min(starts) if starts else None), (max(ends) if ends else None)
-        n = sum((r.end_date - r.start_date).days + 1 for r in rows
-                if r.start_date is not None and r.end_date is not None and r.start_date <= r.end_date)
-    else:
-        years = materialize(years)
-        row = years.agg(
-            F.min("start_date").alias("lo"), F.max("end_date").alias("hi"),
-            F.sum(F.when(F.col("start_date") <= F.col("end_date"),
-                         F.datediff("end_date", "start_date") + 1)).alias("n"),
-        ).first()
-        lo, hi, n = row.lo, row.hi, int(row.n or 0)
+    rows = years.collect()
+    starts = [r.start_date for r in rows if r.start_date is not None]
+    ends = [r.end_date for r in rows if r.end_date is not None]
+    years = literal_table(fiscal_years.sparkSession, rows, years.schema)
     days = calendar_days(years)
-    if n <= MAX_BROADCAST_DAYS:
-        days = F.broadcast(days)
-    return FiscalCalendar(years, days, lo, hi, n)
+    return FiscalCalendar(years, days, min(starts, default=None), max(ends, default=None))
 
 
 def year_table(years: "DataFrame | FiscalCalendar") -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashbasis.functions.text import DETAIL_HEADER, iso_date, money
@@ -26,6 +26,7 @@ from cashbasis.operators.calendar import FiscalCalendar, prepare_calendar, year_
 from cashbasis.settings import Settings
 from cashbasis.sources.books import Books
 from cashbasis.sources.checkpoint import materialize
+from cashbasis.sources.store import read_if_there
 
 ADJUSTMENTS = ("ar_open", "ar_prior", "ap_open", "ap_prior")
 
@@ -48,7 +49,7 @@ def _item_line(side: Side) -> Column:
 
 
 def open_detail(books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
-    """One row per (year, item) behind the open balance: counted and line (D1/D3)."""
+    """One row per (year, item) behind the open balance: counted and line."""
     years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     rows = open_items(books.table(side.items), years, side)
     return rows.select("year_id", "id", "counted", _item_line(side).alias("line"))
@@ -71,7 +72,7 @@ def _application_line(side: Side) -> Column:
 
 
 def prior_detail(books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
-    """One row per (year, application) behind the prior settlements (D2/D4)."""
+    """One row per (year, application) behind the prior settlements."""
     years = prepare_calendar(books.fiscal_years, settings) if years is None else years
     rows = prior_applications(
         books.table(side.applications), books.table(side.items), years, side, with_source_dates=True
@@ -114,23 +115,31 @@ def all_detail(books: Books, settings: Settings, years: DataFrame | FiscalCalend
     return out
 
 
-def adjustment_notes(detail: DataFrame, max_lines: int | None = None) -> DataFrame:
-    """Per (year, adjustment): the header followed by the non-NULL lines in id order.
+def adjustment_summaries(detail: DataFrame) -> DataFrame:
+    """Per (year, adjustment): ``total`` and the notes ``text`` from one aggregation.
 
-    NULL when every line is NULL.  ``max_lines`` keeps only the lines of the
-    lowest ids, for books too large for one text value; ``None`` keeps all.
+    The text is the header followed by every non-NULL line in id order; it is
+    NULL when all lines are.  It is built in two levels (blocks of ids, then
+    blocks in order), so the joining work is spread over tasks.
     """
-    rows = detail
-    if max_lines is not None:
-        rank = F.row_number().over(Window.partitionBy("year_id", "adjustment").orderBy("id"))
-        rows = rows.withColumn("_rank", rank).filter(F.col("_rank") <= max_lines).drop("_rank")
-    blocks = rows.groupBy(
+    blocks = detail.groupBy(
         "year_id", "adjustment", F.floor(F.col("id") / F.lit(NOTES_BLOCK)).alias("_block")
-    ).agg(F.expr("listagg(line, '') WITHIN GROUP (ORDER BY id)").alias("_chunk"))
+    ).agg(
+        F.sum("counted").alias("_sum"),
+        F.expr("listagg(line, '') WITHIN GROUP (ORDER BY id)").alias("_chunk"),
+    )
     joined = blocks.groupBy("year_id", "adjustment").agg(
-        F.expr("listagg(_chunk, '') WITHIN GROUP (ORDER BY _block)").alias("_text")
+        F.sum("_sum").cast(TOTAL).alias("total"),
+        F.expr("listagg(_chunk, '') WITHIN GROUP (ORDER BY _block)").alias("_text"),
+    )
+    return joined.select(
+        "year_id", "adjustment", "total", F.concat(F.lit(DETAIL_HEADER), F.col("_text")).alias("text")
     )
-    return joined.select("year_id", "adjustment", F.concat(F.lit(DETAIL_HEADER), F.col("_text")).alias("notes"))
+
+
+def adjustment_notes(detail: DataFrame) -> DataFrame:
+    """Per (year, adjustment): the document-details text of the journal lines."""
+    return adjustment_summaries(detail).select("year_id", "adjustment", F.col("text").alias("notes"))
 
 
 def detail_total_reconciliation(books: Books, settings: Settings) -> DataFrame:
@@ -162,14 +171,6 @@ def detail_total_reconciliation(books: Books, settings: Settings) -> DataFrame:
     )
 
 
-def _table_exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-    except Exception:  # the analyzer reports a missing folder as an AnalysisException
-        return False
-    return True
-
-
 def write_adjustment_detail(
     books: Books, settings: Settings, path: str, writers_per_partition: int = WRITERS_PER_PARTITION
 ) -> None:
@@ -190,7 +191,7 @@ def write_adjustment_detail(
     if not year_ids:
         return
     detail = all_detail(books, settings, years)
-    if not _table_exists(spark, path):
+    if read_if_there(spark, path) is None:
         # A new table has no earlier partitions to clear: one partitioned write.
         spread = F.pmod(F.xxhash64("id"), F.lit(int(writers_per_partition)))
         (
@@ -226,7 +227,7 @@ def write_adjustment_detail(
 
 
 __all__ = [
-    "ADJUSTMENTS", "SIDES", "adjustment_notes", "all_detail", "ap_open_detail", "ap_prior_detail",
+    "ADJUSTMENTS", "SIDES", "adjustment_notes", "adjustment_summaries", "all_detail", "ap_open_detail", "ap_prior_detail",
     "ar_open_detail", "ar_prior_detail", "detail_total_reconciliation", "open_detail",
     "prior_detail", "write_adjustment_detail",
 ]

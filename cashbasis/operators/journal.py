@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashbasis.functions.text import DETAIL_HEADER, counter_text, iso_date
+from cashbasis.functions.text import counter_text, iso_date
 from cashbasis.operators.calendar import FiscalCalendar, last_periods, year_table
-from cashbasis.operators.detail import ADJUSTMENTS, NOTES_BLOCK, all_detail
+from cashbasis.operators.detail import ADJUSTMENTS, adjustment_summaries, all_detail
 from cashbasis.operators.numbering import prefix_counters
 from cashbasis.settings import MissingPeriodError, Settings, UnsetAccountError
 from cashbasis.sources.books import Books
@@ -47,77 +47,21 @@ LINE_PAIRS = (
 )
 
 
-def first_lines_only(detail: DataFrame, max_lines: int) -> DataFrame:
-    """Blank out the text of all but the ``max_lines`` shown lines of lowest id.
-
-    Amounts are untouched.  Shown lines are counted per block of ids (a small
-    table), the count before each block is a running sum over those blocks,
-    and only the cut-off block is ranked, inside the block, so no task ranks a
-    whole year.
-    """
-    block = F.floor(F.col("id") / F.lit(NOTES_BLOCK))
-    shown = F.col("line").isNotNull() & (F.col("line") != F.lit(""))
-    rows = detail.withColumn("_block", block)
-    per_block = rows.filter(shown).groupBy("year_id", "adjustment", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy("year_id", "adjustment").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    before = per_block.select(
-        "year_id", "adjustment", "_block", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before")
-    )
-    in_block = F.sum(F.when(shown, 1).otherwise(0)).over(
-        Window.partitionBy("year_id", "adjustment", "_block").orderBy("id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-    )
-    ranked = rows.join(before, ["year_id", "adjustment", "_block"], "left").withColumn("_rank", in_block)
-    keep = ~shown | (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_rank") <= F.lit(int(max_lines)))
-    return ranked.select(
-        *[F.when(keep, F.col(c)).otherwise(F.lit("")).alias(c) if c == "line" else F.col(c) for c in detail.columns]
-    )
-
-
-def adjustment_summaries(detail: DataFrame, max_lines: int | None = None) -> DataFrame:
-    """Per (year, adjustment): ``total`` and the notes ``text`` from one aggregation.
-
-    The text is built in two levels (blocks of ids, then blocks in order) so the
-    joining work is spread over tasks.  NULL text when every line is NULL.
-    ``max_lines`` keeps only that many shown lines of lowest id in the text
-    (the total always covers every row); ``None`` keeps all.
-    """
-    if max_lines is not None:
-        detail = first_lines_only(detail, max_lines)
-    blocks = detail.groupBy(
-        "year_id", "adjustment", F.floor(F.col("id") / F.lit(NOTES_BLOCK)).alias("_block")
-    ).agg(
-        F.sum("counted").alias("_sum"),
-        F.expr("listagg(line, '') WITHIN GROUP (ORDER BY id)").alias("_chunk"),
-    )
-    joined = blocks.groupBy("year_id", "adjustment").agg(
-        F.sum("_sum").cast(TOTAL).alias("total"),
-        F.expr("listagg(_chunk, '') WITHIN GROUP (ORDER BY _block)").alias("_text"),
-    )
-    return joined.select(
-        "year_id", "adjustment", "total", F.concat(F.lit(DETAIL_HEADER), F.col("_text")).alias("text")
-    )
-
-
 def _account(settings: Settings, field: str) -> Column:
     value = getattr(settings, field)
     return F.lit(value if settings.account_is_set(value) else None).cast("bigint")
 
 
 def journal_lines(
-    books: Books, settings: Settings, years: DataFrame | FiscalCalendar, notes_max_lines: int | None = None
+    books: Books, settings: Settings, years: DataFrame | FiscalCalendar
 ) -> DataFrame:
     """Offsetting account lines for each year of ``years`` with non-zero totals.
 
     Columns: year_id, start_date, end_date, line_no, account_id, amount, notes.
     ``account_id`` is NULL where the needed account is not configured
-    (``check_accounts`` turns that into an error).  ``notes_max_lines`` caps
-    the document lines in each note for books too large for one text value.
+    (``check_accounts`` turns that into an error). 
     """
-    summaries = adjustment_summaries(all_detail(books, settings, years), notes_max_lines).filter(
+    summaries = adjustment_summaries(all_detail(books, settings, years)).filter(
         F.col("total").isNotNull() & (F.col("total") != F.lit(0))
     )
     order = F.create_map(*[x for i, p in enumerate(LINE_PAIRS) for x in (F.lit(p.adjustment), F.lit(i))])
@@ -223,6 +167,6 @@ def years_with_lines(lines: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "ADJUSTMENTS", "LINE_PAIRS", "adjustment_summaries", "assign_doc_numbers", "assign_sequences",
+    "ADJUSTMENTS", "LINE_PAIRS", "assign_doc_numbers", "assign_sequences",
     "check_accounts", "check_periods", "journal_lines", "period_actions", "years_with_lines",
 ]

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashbasis.operators.calendar import last_periods
 from cashbasis.operators.journal import check_periods, period_actions
 from cashbasis.plans.adjustment import JOURNAL_COLUMNS, cash_basis_adjustment, reverse_adjustment
 from cashbasis.plans.posting import LEDGER_COLUMNS, append_journal, check_posting, ledger_rows
@@ -69,7 +68,7 @@ def _stage(spark: SparkSession, store: BookStore, run: Run, journal: DataFrame)
     staged = marker_rows.unionByName(lines).select(
         "*", F.lit(run.kind).alias("kind"), F.lit(run.step).cast("bigint").alias("step")
     )
-    staged.select(*STAGED.names).coalesce(1).write.mode("append").parquet(store.path("staged"))
+    staged.select(*STAGED.names).write.mode("append").parquet(store.path("staged"))
 
 
 def plan_close(
@@ -128,18 +127,24 @@ def post_staged_lines(spark: SparkSession, store: BookStore, run: Run) -> None:
         append_journal(missing, store.path("ledger"))
 
 
+def record_periods(spark: SparkSession, store: BookStore, run: Run, closed: bool) -> None:
+    """Open, or close again, the last periods that the run's lines are posted to.
+
+    Only periods that the books have as closed are touched.
+    """
+    years = staged_lines(spark, store, run.run_id).select("year_id").distinct()
+    actions = period_actions(store.base_books(spark).periods, years).filter("reopen")
+    status = actions.select("period_id", F.lit(closed).alias("closed"), F.lit(run.step).cast("bigint").alias("step"))
+    status.write.mode("append").parquet(store.path("period_status"))
+
+
 def record_status(spark: SparkSession, store: BookStore, run: Run) -> None:
-    """Step 4: the run's years (and, for a reopen, reversed years' last periods)."""
+    """Step 4: the run's years; a close also closes the periods it opened for posting."""
     closed = run.kind == CLOSE
     rows = [(y, closed, run.step) for y in run.year_ids]
     literal_table(spark, rows, YEAR_STATUS).write.mode("append").parquet(store.path("year_status"))
-    if run.kind == REOPEN:
-        reversed_years = staged_lines(spark, store, run.run_id).select("year_id").distinct()
-        base = store.load(spark).periods
-        periods = last_periods(base).join(reversed_years, "year_id", "left_semi").select(
-            "period_id", F.lit(False).alias("closed"), F.lit(run.step).cast("bigint").alias("step")
-        )
-        periods.coalesce(1).write.mode("append").parquet(store.path("period_status"))
+    if closed:
+        record_periods(spark, store, run, closed=True)
 
 
 def mark_done(spark: SparkSession, store: BookStore, run: Run) -> None:
@@ -151,6 +156,7 @@ def mark_done(spark: SparkSession, store: BookStore, run: Run) -> None:
 
 def finish_run(spark: SparkSession, store: BookStore, run: Run) -> None:
     """Steps 3 to 5; safe to repeat."""
+    record_periods(spark, store, run, closed=False)
     post_staged_lines(spark, store, run)
     record_status(spark, store, run)
     mark_done(spark, store, run)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashbasis.operators import adjustments as adj
@@ -351,9 +351,8 @@ def reclose_year(spark: SparkSession, books_dir: str) -> DataFrame:
     closing.reopen_years(spark, store, S, year)
     closing.close_years(spark, store, S, year)
     posted = closing.posted_by_run(spark, store)
-    step = F.dense_rank().over(Window.orderBy("step"))
     return _typed(
-        posted.withColumn("step", step),
+        posted,
         "step int, sequence bigint, docnumber string, line_no int, account_id bigint, "
         "amount decimal(18,2), distdate date, notes string",
     )

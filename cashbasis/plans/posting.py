@@ -60,7 +60,7 @@ def ledger_rows(journal: DataFrame) -> DataFrame:
 
 def append_journal(journal: DataFrame, ledger_path: str) -> None:
     """One append of the journal lines to a ledger table folder."""
-    ledger_rows(journal).coalesce(1).write.mode("append").parquet(ledger_path)
+    ledger_rows(journal).write.mode("append").parquet(ledger_path)
 
 
 def post_journal(ledger: DataFrame, journal: DataFrame, check_numbers: bool = True) -> DataFrame:

@@ -21,6 +21,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,9 +64,8 @@ RUNS = T.StructType(
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    The session's checkpoint directory is used when one is set.  Only when the
-    session names none (a bare local session) is a folder under the session's
-    warehouse directory taken and registered as the checkpoint directory.
+    Only a local session may do without one: it gets a folder under its
+    warehouse directory.  On a cluster each executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -73,8 +73,9 @@ def shared_work_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_checkpoints"
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -84,6 +85,20 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return shared_work_dir(spark).rstrip("/") + f"/{label}-{uuid.uuid4().hex}"
 
 
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such folder.
+
+    Any other error (no permission, no connection) is raised: taking it for an
+    empty table would post journals twice.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 @dataclass(frozen=True)
 class BookStore:
     """Books read from ``source``; postings appended under ``postings``."""
@@ -106,12 +121,7 @@ class BookStore:
         return os.path.join(self.postings, name)
 
     def read_or_none(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame | None:
-        path = self.path(name)
-        try:
-            df = spark.read.schema(schema).parquet(path)
-        except Exception:  # the folder does not exist until the first append
-            return None
-        return df
+        return read_if_there(spark, self.path(name), schema)
 
     def _read(self, spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
         df = self.read_or_none(spark, name, schema)
@@ -158,10 +168,14 @@ class BookStore:
 
 
 def _apply_status(table: DataFrame, status: DataFrame, key: str) -> DataFrame:
-    """Overlay the newest recorded ``closed`` flag per key onto a calendar table."""
+    """Overlay the newest recorded ``closed`` flag per key onto a calendar table.
+
+    A close opens a period for posting and closes it again in one step, so of
+    two flags of the same step the closed one is the newer.
+    """
     newest = (
         status.withColumn(
-            "_rank", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("step")))
+            "_rank", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("step"), F.desc("closed")))
         )
         .filter(F.col("_rank") == 1)
         .select(F.col(key), F.col("closed").alias("_closed"))

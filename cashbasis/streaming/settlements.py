@@ -34,6 +34,7 @@ from cashbasis.operators.calendar import calendar_days, eligible_years
 from cashbasis.settings import Settings
 from cashbasis.sources.books import SCHEMAS
 from cashbasis.sources.literal import literal_table
+from cashbasis.sources.store import read_if_there
 
 
 def read_application_stream(
@@ -135,12 +136,9 @@ def run_to_end(
         raise query.exception()
     name = "ar_prior" if side is AR else "ap_prior"
     schema = f"year_id bigint, {name} {TOTAL}"
-    try:
-        return spark.read.schema(schema).parquet(result_path)
-    except Exception:  # no batch ran: nothing qualified yet
-        return literal_table(spark, [], T.StructType([
-            T.StructField("year_id", T.LongType()), T.StructField(name, T.DecimalType(28, 2)),
-        ]))
+    found = read_if_there(spark, result_path, schema)
+    # Without a batch nothing has qualified yet.
+    return literal_table(spark, [], T.StructType.fromDDL(schema)) if found is None else found
 
 
 __all__ = ["AP", "AR", "read_application_stream", "run_to_end", "settlements_stream", "start_settlements_stream"]

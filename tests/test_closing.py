@@ -121,3 +121,14 @@ def test_post_journal_refuses_taken_number_and_unbalanced(spark, scratch):
     unbalanced = journal.withColumn("amount", F.when(F.col("line_no") == 1, F.col("amount") + 1).otherwise(F.col("amount")))
     with pytest.raises(PostingError, match="unbalanced"):
         post_journal(books.ledger, unbalanced.withColumn("amount", F.col("amount").cast("decimal(18,2)")))
+
+
+def test_only_a_missing_folder_counts_as_an_empty_table(spark, scratch):
+    from pathlib import Path
+
+    from cashbasis.sources.store import read_if_there
+
+    assert read_if_there(spark, scratch + "/nowhere") is None
+    Path(scratch, "ledger.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_there(spark, scratch + "/ledger.parquet")

@@ -198,27 +198,13 @@ def test_placeholder_source_item_dates_the_line(spark):
     assert totals(books)[3] == EXPECTED_TOTALS[3]
 
 
-def test_notes_cap_keeps_amounts(spark):
-    books = make_books(spark)
-    capped = cash_basis_adjustment(books, SETTINGS, [3], notes_max_lines=1).orderBy("line_no").collect()
-    full = cash_basis_adjustment(books, SETTINGS, [3]).orderBy("line_no").collect()
-    assert [r.amount for r in capped] == [r.amount for r in full]
-    header = "\n\nDocument Details:\n" + "-" * 45 + "\n"
-    assert capped[0].notes.endswith(header + "I-1001 / 2018-01-01 / 1,250.00\n")
-    assert capped[6].notes.endswith(
-        header + "K-701 / 2018-01-20 / 300.00 applied to V-1901 / 2017-11-01 on 2018-01-20\n"
-    )
-
-
-def test_notes_cap_across_id_blocks(spark):
-    from cashbasis.operators.journal import NOTES_BLOCK, adjustment_summaries
+def test_notes_keep_every_line_across_id_blocks(spark):
+    from cashbasis.operators.detail import NOTES_BLOCK, adjustment_summaries
 
     ids = [5, NOTES_BLOCK + 1, NOTES_BLOCK + 2, 3 * NOTES_BLOCK, 3 * NOTES_BLOCK + 9]
     lines = ["a\n", "", "b\n", None, "c\n"]
     rows = [(7, "ar_open", i, m("1.00"), line) for i, line in zip(ids, lines)]
     df = spark.createDataFrame(rows, "year_id bigint, adjustment string, id bigint, counted decimal(19,2), line string")
-    header = "\n\nDocument Details:\n" + "-" * 45 + "\n"
-    for cap, text in [(1, "a\n"), (2, "a\nb\n"), (3, "a\nb\nc\n"), (None, "a\nb\nc\n")]:
-        row = adjustment_summaries(df, cap).first()
-        assert row.total == m("5.00")
-        assert row.text == header + text, cap
+    row = adjustment_summaries(df).first()
+    assert row.total == m("5.00")
+    assert row.text == "\n\nDocument Details:\n" + "-" * 45 + "\n" + "a\nb\nc\n"
