@@ -63,8 +63,8 @@ def token_pieces(
                     part = ids[4 * start : 4 * stop]
                     row = (doc_id, number, start, stop - start, zlib.crc32(part))
                     rows.append((*row, np.frombuffer(part, dtype="<i4")) if keep_ids else row)
-            out = pd.DataFrame(rows, columns=schema.names)
-            yield out.astype({"doc_id": batch["doc_id"].dtype}) if len(out) else out
+            if rows:
+                yield pd.DataFrame(rows, columns=schema.names)
 
     return docs.select("doc_id", "text").mapInPandas(pieces, schema)
 

@@ -119,7 +119,8 @@ def _count_by_label(texts: DataFrame, items: Callable[[str], set[str]]) -> DataF
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[toxic > 0].update(items(text))
         found = list(seen[0].keys() | seen[1].keys())
-        yield pd.DataFrame({"item": found, "t": [seen[1][x] for x in found], "c": [seen[0][x] for x in found]})
+        if found:
+            yield pd.DataFrame({"item": found, "t": [seen[1][x] for x in found], "c": [seen[0][x] for x in found]})
 
     parts = texts.select("text", "toxic").mapInPandas(count, "item string, t long, c long")
     return parts.groupBy("item").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
