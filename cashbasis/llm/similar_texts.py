@@ -170,12 +170,22 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
         "texts",
     )
 
-    # Trie nodes with company, and how many blocks each is cut into.
+    # Trie nodes with company, and how many blocks each is cut into.  Near copies meet in most trees:
+    # of the nodes that hold the same texts only the first tree's is kept.
     below = texts.select("text_id", F.posexplode("labels").alias("tree", "node"))
-    nodes = below.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    met = materialize(
-        below.join(nodes.withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")), ["tree", "node"]), "met"
+    nodes = (
+        below.groupBy("tree", "node")
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.bit_xor("text_id").alias("held"),
+            F.bit_xor(F.xxhash64("text_id")).alias("also"),
+        )
+        .filter("size > 1")
+        .groupBy("size", "held", "also")
+        .agg(F.min(F.struct("tree", "node")).alias("first"))
+        .select("first.tree", "first.node", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
+    met = materialize(below.join(nodes, ["tree", "node"]), "met")
     wanted = met.select("text_id").distinct()
 
     @F.pandas_udf("array<long>")
