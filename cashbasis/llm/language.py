@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -37,7 +37,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 UNKNOWN_CHARACTER = 1e-7
 #: Words longer than this are scored in parts, so that no probability underflows.
 LONGEST_WORD = 40
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 4096, 256
 
 
 def vocabulary(model_file: str) -> list[str]:
@@ -65,44 +66,62 @@ class _Forward(dict):
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.pieces, self.many = model.pieces, len(model.languages)
-        self.longest = max(map(len, self.pieces), default=1)
-        self.table = np.zeros((CACHED_WORDS, self.many))
-
-    def __missing__(self, word: str) -> int:
-        row = len(self)
-        self.table[row] = sum(np.log(self.forward(part)) for part in _parts(word))
-        self[word] = row
-        return row
-
-    def forward(self, part: str) -> list[float]:
-        """The probability of ``part`` in each language, over all segmentations."""
-        pieces, longest, languages = self.pieces, self.longest, range(self.many)
-        reached = [[1.0] * self.many]
-        for end in range(1, len(part) + 1):
-            last = reached[end - 1]
-            total = [x * UNKNOWN_CHARACTER for x in last]
+        self.table = np.zeros((0, len(model.languages)))
+        # A piece's number, or 0 for the beginning of a piece: where neither is found, no piece goes on.
+        self.numbers = {p[:n]: 0 for p in model.pieces for n in range(1, len(p))}
+        self.numbers |= {p: number for number, p in enumerate(model.pieces, 1)}
+        self.longest = max(map(len, model.pieces), default=1)
+        self.chances = np.array([(0.0,) * len(model.languages), *model.pieces.values()])
+
+    def learn(self, words: set[str]) -> None:
+        """Have a row for each of ``words``; earlier words go when there are too many."""
+        new = words - self.keys()
+        if len(self) + len(new) > len(self.table):
+            self.clear()
+            new = words
+            self.table = np.zeros((max(CACHED_WORDS, len(new)), self.table.shape[1]))
+        parts = [(word, part) for word in new for part in _parts(word)]
+        for word in new:
+            self[word] = len(self)
+        for i in range(0, len(parts), WORDS_AT_ONCE):
+            some = parts[i : i + WORDS_AT_ONCE]
+            rows = [self[word] for word, _ in some]
+            np.add.at(self.table, rows, np.log(self.forward([part for _, part in some])))
+
+    def forward(self, parts: list[str]) -> np.ndarray:
+        """The probability of each part in each language, over all segmentations."""
+        size, longest, get = max(map(len, parts)), self.longest, self.numbers.get
+        places, found = [], []
+        for row, part in enumerate(parts):
+            for start in range(len(part)):
+                place = (row * size + start) * longest - start - 1
+                for end in range(start + 1, len(part) + 1):
+                    number = get(part[start:end])
+                    if number:
+                        places.append(place + end)
+                        found.append(number)
+                    elif number is None:
+                        break
+        pieces = np.zeros(len(parts) * size * longest, np.int32)
+        pieces[places] = found
+        pieces = pieces.reshape(len(parts), size, longest)
+        used = pieces.any(axis=0)
+        reached = np.zeros((size + 1, len(parts), self.table.shape[1]))
+        reached[0] = 1
+        for end in range(1, size + 1):
+            reached[end] = reached[end - 1] * UNKNOWN_CHARACTER
             for start in range(max(0, end - longest), end):
-                piece = pieces.get(part[start:end])
-                if piece:
-                    before = reached[start]
-                    for k in languages:
-                        total[k] += before[k] * piece[k]
-            reached.append(total)
-        return reached[-1]
-
-    def score(self, text: str | None) -> np.ndarray | None:
-        """The text's log-probability by language; None without a letter."""
-        words = WORDS.findall(text.lower()) if text else []
-        if not any(c.isalpha() for word in words for c in word):
-            return None
-        total = np.zeros(self.many)
-        for i in range(0, len(words), 100_000):
-            block = words[i : i + 100_000]
-            if len(self) + len(block) > CACHED_WORDS:
-                self.clear()
-            total += self.table[np.fromiter(map(self.__getitem__, block), np.int64, len(block))].sum(axis=0)
-        return total
+                if used[start, end - start - 1]:
+                    reached[end] += reached[start] * self.chances[pieces[:, start, end - start - 1]]
+        return reached[[len(part) for part in parts], np.arange(len(parts))]
+
+    def score(self, texts: Sequence[str | None]) -> list[np.ndarray | None]:
+        """Each text's log-probability by language; None without a letter."""
+        words = [WORDS.findall(text.lower()) if text else [] for text in texts]
+        self.learn(set().union(*words))
+        rows = [np.fromiter(map(self.__getitem__, found), np.int64, len(found)) for found in words]
+        lettered = [any(c.isalpha() for word in found for c in word) for found in words]
+        return [self.table[r].sum(axis=0) if there else None for r, there in zip(rows, lettered)]
 
 
 def _expected(part: str, pieces: dict[str, tuple[float, ...]], longest: int, language: int) -> dict[str, float]:
@@ -147,7 +166,8 @@ def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, round
         for batch in batches:
             for text, lang in zip(batch["text"], batch["lang"]):
                 seen.update((lang, part) for word in WORDS.findall(text.lower()) for part in _parts(word))
-        yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["lang", "word", "n"])
+        if seen:
+            yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["lang", "word", "n"])
 
     words = drawn.select("text", "lang").mapInPandas(count_words, "lang string, word string, n long")
     words = materialize(words.groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
@@ -164,7 +184,8 @@ def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, round
                 for lang, word, n in zip(batch["lang"], batch["word"], batch["n"]):
                     for piece, count in _expected(word, pieces, longest, languages.index(lang)).items():
                         total[lang, piece] += n * count
-            yield pd.DataFrame([(*k, n) for k, n in total.items()], columns=["lang", "piece", "n"])
+            if total:
+                yield pd.DataFrame([(*k, n) for k, n in total.items()], columns=["lang", "piece", "n"])
 
         # One row for each piece of the vocabulary and language at most.
         found = words.mapInPandas(expect, "lang string, piece string, n double").groupBy("lang", "piece")
@@ -186,13 +207,14 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
         if not made:
             made.append(_Forward(model))
         rows = []
-        for text in texts:
-            total = made[0].score(text) if model.languages else None
-            if total is None:
-                rows.append((UNDETERMINED, 0.0))
-            else:
-                best = int(total.argmax())
-                rows.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            part = texts.iloc[start : start + TEXTS_AT_ONCE]
+            for total in made[0].score(part) if model.languages else [None] * len(part):
+                if total is None:
+                    rows.append((UNDETERMINED, 0.0))
+                else:
+                    best = int(total.argmax())
+                    rows.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return pd.DataFrame(rows, columns=["lang", "score"])
 
     return identify(text)
