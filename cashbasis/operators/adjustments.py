@@ -12,10 +12,10 @@ Years are a grouping key, so one job computes any number of years.
 
 Plan shape for the settlements, at scale:
 
-1. drop reversed applications and place the rest in a year by a broadcast
-   hash join on the date (``calendar.assign_fiscal_year``);
-2. drop copies of an application id.  Copies agree in every column, so this
-   is a ``distinct``, a hash aggregation that already drops copies map side;
+1. read the applications once per id (``Books.applications_once``: a hash
+   aggregation that already drops copies map side), without reversed ones;
+2. place them in a year by a broadcast hash join on the date
+   (``calendar.assign_fiscal_year``);
 3. join the target item on ``target_id`` (a shuffle join of two large tables;
    Spark turns it into a broadcast join when the items are small, and splits
    the partition of a document that very many applications name);
@@ -53,8 +53,8 @@ AR = Side("AR", "ar_items", "ar_applications", "cust_id", ("I", "D"), "distdate"
 AP = Side("AP", "ap_items", "ap_applications", "vend_id", ("V", "D"), "postdate", ("K",), ("K", "R"))
 SIDES = (AR, AP)
 
-# What the totals need of an application.
-TOTAL_COLUMNS = ("id", "source_doctype", "source_id", "target_id", "target_paid")
+# What the totals need of an application, besides its id and date.
+TOTAL_COLUMNS = ("source_doctype", "source_id", "target_id", "target_paid", "reversed")
 
 # Parts that the rows of a placeholder source id are dealt into.
 SALTS = 64
@@ -105,11 +105,7 @@ def application_counted(side: Side) -> Column:
 
 
 def prior_applications(
-    applications: DataFrame,
-    items: DataFrame,
-    years: DataFrame | FiscalCalendar,
-    side: Side,
-    with_source_dates: bool = False,
+    books: Books, years: DataFrame | FiscalCalendar, side: Side, with_source_dates: bool = False
 ) -> DataFrame:
     """Qualifying applications to earlier years' items, one row per (year, id).
 
@@ -126,17 +122,17 @@ def prior_applications(
     Copies go before the target join, so Spark can split that join where one
     document is the target of very many applications.
     """
-    columns = applications.columns if with_source_dates else TOTAL_COLUMNS
-    apps = applications.filter(F.col("reversed") == F.lit(False))
-    placed = assign_fiscal_year(apps, side.place_date, years).select("year_id", "start_date", "end_date", *columns)
+    items = books.table(side.items)
+    columns = () if with_source_dates else (*TOTAL_COLUMNS, side.place_date)
+    apps = books.applications_once(side.applications, *columns).filter(F.col("reversed") == F.lit(False))
+    placed = assign_fiscal_year(apps, side.place_date, years)
     targets = items.select(
         F.col("id").alias("_target_item"),
         F.col("distdate").alias("target_distdate"),
         F.col("docdate").alias("target_docdate"),
     )
     qualified = (
-        placed.distinct()
-        .join(targets, F.col("target_id") == F.col("_target_item"))
+        placed.join(targets, F.col("target_id") == F.col("_target_item"))
         .filter(F.col("target_distdate") < F.col("start_date"))
         .drop("_target_item")
     )
@@ -195,7 +191,7 @@ def prior_settlements(
 ) -> DataFrame:
     """Per eligible year, the total applied to earlier years' items (A2/A4)."""
     years = prepare_calendar(books.fiscal_years, settings) if years is None else years
-    rows = prior_applications(books.table(side.applications), books.table(side.items), years, side)
+    rows = prior_applications(books, years, side)
     name = "ar_prior" if side is AR else "ap_prior"
     return _per_year(years, rows, name, F.sum("counted"))
 
@@ -270,7 +266,7 @@ def vendor_open_balance(books: Books, settings: Settings) -> DataFrame:
 def _tagged_prior(books: Books, settings: Settings) -> DataFrame:
     years = prepare_calendar(books.fiscal_years, settings)
     parts = [
-        prior_applications(books.table(s.applications), books.table(s.items), years, s).select(
+        prior_applications(books, years, s).select(
             F.lit(s.name).alias("side"), "year_id", "id", "source_doctype", "source_id",
             "target_id", "target_paid", "target_distdate", "source_item_id", "counted",
         )
@@ -342,14 +338,16 @@ def year_end_open_balance(books: Books, settings: Settings, side: Side = AR) ->
         "distdate",
         years,
     )
-    apps = books.table(side.applications).filter(F.col("reversed") == F.lit(False)).distinct()
-    day = F.col(side.place_date).alias("distdate")
-    keyed = apps.select(
-        F.col("target_id").alias("key"), F.lit("T").alias("kind"), day, "target_paid"
-    ).unionByName(
-        apps.filter(F.col("source_doctype") == F.lit("C")).select(
-            F.col("source_id").alias("key"), F.lit("S").alias("kind"), day, "target_paid"
-        )
+    apps = books.applications_once(side.applications, *TOTAL_COLUMNS, side.place_date)
+    credit = F.when(F.col("source_doctype") == F.lit("C"), F.col("source_id"))
+    entries = F.array(
+        F.struct(F.col("target_id").alias("key"), F.lit("T").alias("kind")),
+        F.struct(credit.alias("key"), F.lit("S").alias("kind")),
+    )
+    keyed = (
+        apps.filter(F.col("reversed") == F.lit(False))
+        .select(F.inline(entries), F.col(side.place_date).alias("distdate"), "target_paid")
+        .filter(F.col("key").isNotNull())
     )
     daily = keyed.groupBy("key", "kind", "distdate").agg(F.sum("target_paid").alias("paid_on_day"))
     item_kind = F.when(F.col("doctype") == F.lit("C"), F.lit("S")).otherwise(F.lit("T"))

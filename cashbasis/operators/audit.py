@@ -16,7 +16,7 @@ from cashbasis.operators.adjustments import SIDES
 from cashbasis.operators.calendar import assign_fiscal_year, calendar_days, eligible_years, in_no_year
 from cashbasis.operators.numbering import active_adjustments, latest_adjustments, next_doc_numbers
 from cashbasis.settings import Settings
-from cashbasis.sources.books import Books, unique_applications
+from cashbasis.sources.books import Books
 
 TOTAL = "decimal(28,2)"
 
@@ -47,10 +47,10 @@ def orphan_applications(books: Books) -> DataFrame:
     """Applications (one per id) whose target document is missing from its subledger."""
     parts = []
     for side in SIDES:
-        apps = books.table(side.applications).select("id", "target_id", "target_paid", "reversed")
+        apps = books.applications_once(side.applications, "target_id", "target_paid", "reversed")
         items = books.table(side.items).select(F.col("id").alias("_item"))
         orphans = apps.join(items, apps["target_id"] == items["_item"], "left_anti")
-        parts.append(unique_applications(orphans).select(F.lit(side.name).alias("side"), *orphans.columns))
+        parts.append(orphans.select(F.lit(side.name).alias("side"), *orphans.columns))
     return parts[0].unionByName(parts[1])
 
 

@@ -74,9 +74,7 @@ def _application_line(side: Side) -> Column:
 def prior_detail(books: Books, settings: Settings, side: Side, years: DataFrame | FiscalCalendar | None = None) -> DataFrame:
     """One row per (year, application) behind the prior settlements."""
     years = prepare_calendar(books.fiscal_years, settings) if years is None else years
-    rows = prior_applications(
-        books.table(side.applications), books.table(side.items), years, side, with_source_dates=True
-    )
+    rows = prior_applications(books, years, side, with_source_dates=True)
     return rows.select("year_id", "id", "counted", _application_line(side).alias("line"))
 
 

@@ -87,6 +87,16 @@ class Books:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def applications_once(self, name: str, *columns: str) -> DataFrame:
+        """``id`` and the named columns (default: all) of an application table, one row per id.
+
+        Rows repeated under one id are delivered copies, equal in every column,
+        so a ``distinct`` keeps one of each; it drops copies map side first, and
+        Spark moves later filters below it.  ``table`` has the rows as delivered.
+        """
+        rows = self.table(name)
+        return (rows.select("id", *columns) if columns else rows).distinct()
+
     def with_tables(self, **tables: DataFrame) -> "Books":
         return replace(self, **tables)
 
@@ -116,7 +126,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     except Exception as exc:  # the analyzer reports a missing path as an AnalysisException
         raise SchemaError(f"table {name} cannot be read at {path}: {exc}") from exc
     check_schema(name, stored.schema)
-    return stored.select(*[F.col(f.name) for f in SCHEMAS[name].fields])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def load_books(spark: SparkSession, source: str) -> Books:
@@ -130,16 +140,6 @@ def load_books(spark: SparkSession, source: str) -> Books:
         return Books(**{name: future.result() for name, future in futures.items()})
 
 
-def unique_applications(applications: DataFrame) -> DataFrame:
-    """One row per application id.
-
-    Rows repeated under one id are delivered copies, equal in every column, so
-    a ``distinct`` keeps one of each (dropping copies map side first).  Filters
-    commute with it, so callers should filter first to shrink the shuffle.
-    """
-    return applications.distinct()
-
-
 def load_report(books: Books) -> DataFrame:
     """One row per table: rows read, distinct keys and the exact money total."""
     parts = []
