@@ -14,8 +14,9 @@ micro-batch goes through the same rules as the batch totals:
    that changes an amount);
 5. a streaming aggregation sums per year.
 
-The result is one row per year, so the sink rewrites the whole (small) result
-table each batch.  Progress, the ids seen and the running sums live in the
+The result is one row per year.  Every batch writes all of it to a new folder
+and readers take the newest one, so there is always a whole result to read.
+Progress, the ids seen and the running sums live in the
 checkpoint folder: a restart resumes from there without losing or
 double-counting rows.  For very large streams, run the session with the
 RocksDB state store so the ids seen are kept on disk.
@@ -69,21 +70,32 @@ def settlements_stream(
         .filter(F.col("_target_distdate") < F.col("start_date"))
         .dropDuplicates(["year_id", "id"])
     )
-    credit = F.coalesce((F.col("source_doctype") == F.lit("C")) & (F.col("source_id") > 0), F.lit(False))
+    # Rows without a source to look up get a negative id of their own: it matches nothing and spreads them.
+    credit = (F.col("source_doctype") == F.lit("C")) & (F.col("source_id") > 0)
+    nothing = -1 - F.pmod(F.xxhash64("id"), F.lit(1 << 31))
+    asked = qualified.withColumn("_source", F.when(credit, F.col("source_id")).otherwise(nothing))
     sources = items.filter(F.col("id") > 0).select(
         F.col("id").alias("source_item_id"), F.col("distdate").alias("_source_distdate")
     )
-    credits = qualified.filter(credit)
-    looked_up = credits.join(
-        sources,
-        (credits["source_id"] == sources["source_item_id"])
-        & sources["_source_distdate"].between(credits["start_date"], credits["end_date"]),
-        "left",
-    ).drop("_source_distdate")
-    others = qualified.filter(~credit).withColumn("source_item_id", F.lit(None).cast("bigint"))
-    rows = looked_up.unionByName(others).withColumn("counted", application_counted(side))
-    name = "ar_prior" if side is AR else "ap_prior"
-    return rows.groupBy("year_id").agg(F.sum("counted").cast(TOTAL).alias(name))
+    matched = (F.col("_source") == F.col("source_item_id")) & F.col("_source_distdate").between(
+        F.col("start_date"), F.col("end_date")
+    )
+    rows = asked.join(sources, matched, "left").withColumn("counted", application_counted(side))
+    return rows.groupBy("year_id").agg(F.sum("counted").cast(TOTAL).alias(_total_name(side)))
+
+
+def _total_name(side: Side) -> str:
+    return "ar_prior" if side is AR else "ap_prior"
+
+
+def current_totals(spark: SparkSession, side: Side, result_path: str) -> DataFrame:
+    """The totals of the newest batch under ``result_path``; empty before the first one."""
+    schema = f"year_id bigint, {_total_name(side)} {TOTAL}"
+    batches = read_if_there(spark, result_path, f"{schema}, batch bigint")
+    if batches is None:
+        return literal_table(spark, [], T.StructType.fromDDL(schema))
+    newest = batches.agg(F.max("batch")).first()[0]
+    return batches.filter(F.col("batch") == F.lit(newest)).drop("batch")
 
 
 def start_settlements_stream(
@@ -98,12 +110,13 @@ def start_settlements_stream(
     max_files_per_trigger: int | None = None,
     trigger_once: bool = False,
 ) -> StreamingQuery:
-    """Start the stream; each batch rewrites the per-year result table at ``result_path``."""
+    """Start the stream; each batch adds its totals to ``result_path`` as one file (see ``current_totals``)."""
     stream = read_application_stream(spark, side, applications_path, max_files_per_trigger)
     totals = settlements_stream(stream, items, fiscal_years, settings, side)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(result_path)
+        # One row per fiscal year.  A batch that is repeated after a failure replaces only its own folder.
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -134,11 +147,4 @@ def run_to_end(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    name = "ar_prior" if side is AR else "ap_prior"
-    schema = f"year_id bigint, {name} {TOTAL}"
-    found = read_if_there(spark, result_path, schema)
-    # Without a batch nothing has qualified yet.
-    return literal_table(spark, [], T.StructType.fromDDL(schema)) if found is None else found
-
-
-__all__ = ["AP", "AR", "read_application_stream", "run_to_end", "settlements_stream", "start_settlements_stream"]
+    return current_totals(spark, side, result_path)
