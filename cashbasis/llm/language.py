@@ -38,7 +38,7 @@ UNKNOWN_CHARACTER = 1e-7
 #: Words longer than this are scored in parts, so that no probability underflows.
 LONGEST_WORD = 40
 CACHED_WORDS = 600_000
-WORDS_AT_ONCE, TEXTS_AT_ONCE = 4096, 256
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 1024, 256
 
 
 def vocabulary(model_file: str) -> list[str]:
@@ -80,7 +80,8 @@ class _Forward(dict):
             self.clear()
             new = words
             self.table = np.zeros((max(CACHED_WORDS, len(new)), self.table.shape[1]))
-        parts = [(word, part) for word in new for part in _parts(word)]
+        # Parts of like length go together: a batch takes as many steps as its longest part.
+        parts = sorted(((word, part) for word in new for part in _parts(word)), key=lambda pair: len(pair[1]))
         for word in new:
             self[word] = len(self)
         for i in range(0, len(parts), WORDS_AT_ONCE):
