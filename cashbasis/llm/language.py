@@ -16,6 +16,7 @@ text is ``und``.
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -53,7 +54,7 @@ class LanguageModel:
     """``pieces[p][k]`` is the probability of piece p in ``languages[k]``."""
 
     languages: tuple[str, ...]
-    pieces: dict[str, tuple[float, ...]] = field(repr=False)
+    pieces: dict[str, tuple[float, ...]] = field(repr=False, hash=False)
 
 
 def _parts(word: str) -> list[str]:
@@ -125,6 +126,12 @@ class _Forward(dict):
         return [self.table[r].sum(axis=0) if there else None for r, there in zip(rows, lettered)]
 
 
+@functools.lru_cache(maxsize=1)
+def _scorer(model: LanguageModel) -> _Forward:
+    """This process's scorer: the words that one task has met serve the next."""
+    return _Forward(model)
+
+
 def _expected(part: str, pieces: dict[str, tuple[float, ...]], longest: int, language: int) -> dict[str, float]:
     """How often each piece is expected in ``part``, over all segmentations (forward-backward)."""
     size = len(part)
@@ -201,16 +208,12 @@ def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, round
 
 def identify_language(text: Column, model: LanguageModel) -> Column:
     """A struct of the likeliest language (``lang``) and its posterior probability (``score``)."""
-    made: list[_Forward] = []
-
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        if not made:
-            made.append(_Forward(model))
-        rows = []
+        scorer, rows = _scorer(model), []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
             part = texts.iloc[start : start + TEXTS_AT_ONCE]
-            for total in made[0].score(part) if model.languages else [None] * len(part):
+            for total in scorer.score(part) if model.languages else [None] * len(part):
                 if total is None:
                     rows.append((UNDETERMINED, 0.0))
                 else:
