@@ -18,8 +18,8 @@ from __future__ import annotations
 
 import functools
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -38,8 +38,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 UNKNOWN_CHARACTER = 1e-7
 #: Words longer than this are scored in parts, so that no probability underflows.
 LONGEST_WORD = 40
-CACHED_WORDS = 600_000
-WORDS_AT_ONCE, TEXTS_AT_ONCE = 1024, 256
+CACHED_WORDS = 1_000_000
+PARTS_AT_ONCE, TEXTS_AT_ONCE = 1024, 256
 
 
 def vocabulary(model_file: str) -> list[str]:
@@ -62,17 +62,94 @@ def _parts(word: str) -> list[str]:
     return [marked[i : i + LONGEST_WORD] for i in range(0, len(marked), LONGEST_WORD)]
 
 
-class _Forward(dict):
+class _Lattice:
+    """All ways to cut words into pieces, for many words at once."""
+
+    def __init__(self, model: LanguageModel):
+        self.pieces = list(model.pieces)
+        self.longest = max(map(len, self.pieces), default=1)
+        #: By piece number and language; number 0 stands for no piece.
+        self.chances = np.array([(0.0,) * len(model.languages), *model.pieces.values()])
+        # A prefix tree: an edge is its parent's number and a character.
+        nodes = {"": 0}
+        for piece in self.pieces:
+            for end in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:end], len(nodes))
+        edges = sorted((nodes[p[:-1]] << 32 | ord(p[-1]), node) for p, node in nodes.items() if p)
+        self.edges = np.array([edge for edge, _ in edges] + [np.iinfo(np.int64).max])
+        self.targets = np.array([node for _, node in edges] + [0])
+        self.numbers = np.zeros(len(nodes), np.int32)
+        self.numbers[[nodes[p] for p in self.pieces]] = np.arange(1, len(self.pieces) + 1)
+
+    def cuts(self, parts: Sequence[str]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(start, end, number of the piece there in each part), by ascending end."""
+        size = max(map(len, parts))
+        width = size + self.longest
+        padded = "".join(part.ljust(width, "\0") for part in parts)
+        characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.int64)
+        found = np.zeros((self.longest, width, len(parts)), np.int32)
+        place = np.flatnonzero(characters)
+        node = np.zeros(len(place), np.int64)
+        for length in range(self.longest):
+            edge = node << 32 | characters[place + length]
+            at = np.searchsorted(self.edges, edge)
+            there = self.edges[at] == edge
+            place, node = place[there], self.targets[at[there]]
+            found[length, place % width, place // width] = self.numbers[node]
+        used = found.any(axis=2)
+        for end in range(1, size + 1):
+            for start in range(max(0, end - self.longest), end):
+                if used[end - start - 1, start]:
+                    yield start, end, found[end - start - 1, start]
+
+    def forward(self, parts: Sequence[str], cuts: Iterable[tuple[int, int, np.ndarray]], chances: np.ndarray) -> np.ndarray:
+        """By end, part and language: the probability of the characters before that end, over all segmentations."""
+        reached = np.zeros((max(map(len, parts)) + 1, len(parts), chances.shape[1]))
+        reached[0] = 1
+        done = 0
+        for start, end, numbers in cuts:
+            for done in range(done + 1, end + 1):
+                reached[done] += reached[done - 1] * UNKNOWN_CHARACTER
+            reached[end] += reached[start] * chances[numbers]
+        for done in range(done + 1, len(reached)):
+            reached[done] += reached[done - 1] * UNKNOWN_CHARACTER
+        return reached
+
+    def probabilities(self, parts: Sequence[str]) -> np.ndarray:
+        """The probability of each part in each language, over all segmentations."""
+        reached = self.forward(parts, self.cuts(parts), self.chances)
+        return reached[[len(part) for part in parts], np.arange(len(parts))]
+
+    def expected(self, parts: Sequence[str], times: np.ndarray, language: int) -> np.ndarray:
+        """By piece number: how often it is expected in parts that occur so many times (forward-backward)."""
+        chances, cuts = self.chances[:, [language]], list(self.cuts(parts))
+        ahead = self.forward(parts, cuts, chances)[:, :, 0]
+        behind, ends = np.zeros_like(ahead), ([len(part) for part in parts], np.arange(len(parts)))
+        behind[ends] = times / ahead[ends]
+        total, done = np.zeros(len(chances)), len(behind) - 1
+        for start, end, numbers in sorted(cuts, key=lambda cut: -cut[1]):
+            for done in range(done - 1, end - 1, -1):
+                behind[done] += behind[done + 1] * UNKNOWN_CHARACTER
+            through = chances[numbers, 0] * behind[end]
+            behind[start] += through
+            total += np.bincount(numbers, ahead[start] * through, len(total))
+        return total
+
+
+def _batches(parts: Iterable[tuple], size: int = PARTS_AT_ONCE) -> Iterator[list[tuple]]:
+    """Tuples that begin with a part, with parts of like length together: a batch takes as many steps as its longest."""
+    ordered = sorted(parts, key=lambda row: len(row[0]))
+    for i in range(0, len(ordered), size):
+        yield ordered[i : i + size]
+
+
+class _Scorer(dict):
     """Maps a word to its row in ``table``, the log-probabilities by language."""
 
     def __init__(self, model: LanguageModel):
         super().__init__()
+        self.lattice = _Lattice(model)
         self.table = np.zeros((0, len(model.languages)))
-        # A piece's number, or 0 for the beginning of a piece: where neither is found, no piece goes on.
-        self.numbers = {p[:n]: 0 for p in model.pieces for n in range(1, len(p))}
-        self.numbers |= {p: number for number, p in enumerate(model.pieces, 1)}
-        self.longest = max(map(len, model.pieces), default=1)
-        self.chances = np.array([(0.0,) * len(model.languages), *model.pieces.values()])
 
     def learn(self, words: set[str]) -> None:
         """Have a row for each of ``words``; earlier words go when there are too many."""
@@ -81,78 +158,25 @@ class _Forward(dict):
             self.clear()
             new = words
             self.table = np.zeros((max(CACHED_WORDS, len(new)), self.table.shape[1]))
-        # Parts of like length go together: a batch takes as many steps as its longest part.
-        parts = sorted(((word, part) for word in new for part in _parts(word)), key=lambda pair: len(pair[1]))
         for word in new:
             self[word] = len(self)
-        for i in range(0, len(parts), WORDS_AT_ONCE):
-            some = parts[i : i + WORDS_AT_ONCE]
-            rows = [self[word] for word, _ in some]
-            np.add.at(self.table, rows, np.log(self.forward([part for _, part in some])))
-
-    def forward(self, parts: list[str]) -> np.ndarray:
-        """The probability of each part in each language, over all segmentations."""
-        size, longest, get = max(map(len, parts)), self.longest, self.numbers.get
-        places, found = [], []
-        for row, part in enumerate(parts):
-            for start in range(len(part)):
-                place = (row * size + start) * longest - start - 1
-                for end in range(start + 1, len(part) + 1):
-                    number = get(part[start:end])
-                    if number:
-                        places.append(place + end)
-                        found.append(number)
-                    elif number is None:
-                        break
-        pieces = np.zeros(len(parts) * size * longest, np.int32)
-        pieces[places] = found
-        pieces = pieces.reshape(len(parts), size, longest)
-        used = pieces.any(axis=0)
-        reached = np.zeros((size + 1, len(parts), self.table.shape[1]))
-        reached[0] = 1
-        for end in range(1, size + 1):
-            reached[end] = reached[end - 1] * UNKNOWN_CHARACTER
-            for start in range(max(0, end - longest), end):
-                if used[start, end - start - 1]:
-                    reached[end] += reached[start] * self.chances[pieces[:, start, end - start - 1]]
-        return reached[[len(part) for part in parts], np.arange(len(parts))]
+        for some in _batches((part, self[word]) for word in new for part in _parts(word)):
+            parts, rows = zip(*some)
+            np.add.at(self.table, list(rows), np.log(self.lattice.probabilities(parts)))
 
     def score(self, texts: Sequence[str | None]) -> list[np.ndarray | None]:
         """Each text's log-probability by language; None without a letter."""
         words = [WORDS.findall(text.lower()) if text else [] for text in texts]
         self.learn(set().union(*words))
         rows = [np.fromiter(map(self.__getitem__, found), np.int64, len(found)) for found in words]
-        lettered = [any(c.isalpha() for word in found for c in word) for found in words]
+        lettered = [any(map(str.isalpha, text or "")) for text in texts]
         return [self.table[r].sum(axis=0) if there else None for r, there in zip(rows, lettered)]
 
 
 @functools.lru_cache(maxsize=1)
-def _scorer(model: LanguageModel) -> _Forward:
+def _scorer(model: LanguageModel) -> _Scorer:
     """This process's scorer: the words that one task has met serve the next."""
-    return _Forward(model)
-
-
-def _expected(part: str, pieces: dict[str, tuple[float, ...]], longest: int, language: int) -> dict[str, float]:
-    """How often each piece is expected in ``part``, over all segmentations (forward-backward)."""
-    size = len(part)
-    ahead, behind = [1.0] + [0.0] * size, [0.0] * size + [1.0]
-    into: list[list[tuple[int, float]]] = [[]]  # by end: where pieces that end there start
-    for end in range(1, size + 1):
-        into.append(
-            [
-                (start, pieces[part[start:end]][language])
-                for start in range(max(0, end - longest), end)
-                if part[start:end] in pieces
-            ]
-        )
-        ahead[end] = ahead[end - 1] * UNKNOWN_CHARACTER + sum(ahead[start] * p for start, p in into[end])
-    found: dict[str, float] = defaultdict(float)
-    for end in range(size, 0, -1):
-        behind[end - 1] += behind[end] * UNKNOWN_CHARACTER
-        for start, p in into[end]:
-            behind[start] += behind[end] * p
-            found[part[start:end]] += ahead[start] * p * behind[end] / ahead[size]
-    return found
+    return _Scorer(model)
 
 
 def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, rounds: int = 2) -> LanguageModel:
@@ -183,17 +207,20 @@ def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, round
 
     known = vocabulary(model_file)
     pieces = dict.fromkeys(known, (1.0 / len(known),) * len(languages))
-    longest = max(map(len, known))
     for _ in range(rounds):
 
         def expect(batches: Iterator[pd.DataFrame], pieces=pieces) -> Iterator[pd.DataFrame]:
-            total: dict[tuple[str, str], float] = defaultdict(float)
+            lattice = _Lattice(LanguageModel(languages, pieces))
+            total = np.zeros((len(languages), len(pieces) + 1))
             for batch in batches:
-                for lang, word, n in zip(batch["lang"], batch["word"], batch["n"]):
-                    for piece, count in _expected(word, pieces, longest, languages.index(lang)).items():
-                        total[lang, piece] += n * count
-            if total:
-                yield pd.DataFrame([(*k, n) for k, n in total.items()], columns=["lang", "piece", "n"])
+                for lang, rows in batch.groupby("lang"):
+                    k = languages.index(lang)
+                    for some in _batches(zip(rows["word"], rows["n"])):
+                        parts, times = zip(*some)
+                        total[k] += lattice.expected(parts, np.array(times, float), k)
+            for k, lang in enumerate(languages):
+                there = np.flatnonzero(total[k, 1:])
+                yield pd.DataFrame({"lang": lang, "piece": [lattice.pieces[i] for i in there], "n": total[k, there + 1]})
 
         # One row for each piece of the vocabulary and language at most.
         found = words.mapInPandas(expect, "lang string, piece string, n double").groupBy("lang", "piece")

@@ -133,9 +133,12 @@ def test_languages_on_held_out_documents(spark, data_dir, odd_docs):
 
 def test_forward_sums_all_segmentations():
     model = language.LanguageModel(("x",), {"▁": (0.1,), "a": (0.2,), "b": (0.3,), "ab": (0.4,), "▁a": (0.5,)})
-    found = language._Forward(model)
+    lattice = language._Lattice(model)
     expected = 0.1 * 0.2 * 0.3 + 0.1 * 0.4 + 0.5 * 0.3
-    assert np.isclose(found.forward(["▁ab"])[0, 0], expected, rtol=1e-4)
+    assert np.isclose(lattice.probabilities(["▁ab"])[0, 0], expected, rtol=1e-4)
+    pieces = dict(zip(model.pieces, lattice.expected(["▁ab"], np.array([3.0]), 0)[1:]))
+    assert np.isclose(pieces["ab"], 3 * 0.1 * 0.4 / expected, rtol=1e-4)
+    assert np.isclose(pieces["b"], 3 * (0.1 * 0.2 + 0.5) * 0.3 / expected, rtol=1e-4)
 
 
 def test_licences_in_odd_documents(spark):
