@@ -10,6 +10,7 @@ probe inside generated code.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from dataclasses import dataclass
 
@@ -168,3 +169,15 @@ def default_first_year(fiscal_years: DataFrame, as_of: dt.date | Column | None =
     ).select("year_id")
     one = fiscal_years.sparkSession.range(1)
     return one.select(matches.scalar().cast("bigint").alias("year_id"))
+
+
+def with_first_year(settings: Settings, fiscal_years: DataFrame, as_of: dt.date | None = None) -> Settings:
+    """``settings`` with an unset first year filled by ``default_first_year``.
+
+    For setting a company up: the conversion then starts with the open year
+    that contains ``as_of`` (today by default).  A first year that is set
+    stays, and it stays unset when no open year contains the date.
+    """
+    if settings.first_year_id is not None:
+        return settings
+    return dataclasses.replace(settings, first_year_id=default_first_year(fiscal_years, as_of).first()["year_id"])

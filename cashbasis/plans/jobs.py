@@ -1,16 +1,18 @@
 """Named jobs over a books folder, each a function of ``(spark, books_dir)``.
 
 Every job reads the books in ``books_dir`` (``<name>.parquet`` per table),
-applies the company's settings and year lists from ``runbook`` and returns a
-DataFrame with fixed column names and types.  Jobs that write (posting,
-closing, the detail table) write only into a fresh folder under the
-session's shared checkpoint directory and return what they wrote, read back;
-the books folder itself is never changed.
+applies the given settings and years (those of ``runbook`` unless told
+otherwise) and returns a DataFrame with fixed column names and types.  Jobs
+that write (posting, closing, the detail table) write only into a fresh folder
+under the session's shared checkpoint directory and return what they wrote,
+read back; the books folder itself is never changed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +24,11 @@ from cashbasis.streaming import settlements as streaming
 from cashbasis.plans.adjustment import cash_basis_adjustment as _adjustment
 from cashbasis.sources.literal import literal_table
 from cashbasis.plans.adjustment import reverse_adjustment as _reversal
+from cashbasis.settings import Settings
 from cashbasis.sources.books import load_books as read_books
 from cashbasis.sources.books import load_report, table_path
 from cashbasis.sources.store import BookStore, new_run_dir
 
-S = runbook.COMPANY
-
 
 def _typed(df: DataFrame, columns: str) -> DataFrame:
     """Select ``columns`` ("name type, ...") from ``df``, cast to those types."""
@@ -54,9 +55,9 @@ def load_books(spark: SparkSession, books_dir: str) -> DataFrame:
                   "table_name string, rows bigint, keys bigint, amount_total decimal(38,2)")
 
 
-def eligible_years(spark: SparkSession, books_dir: str) -> DataFrame:
+def eligible_years(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Fiscal years starting on or after the first cash-basis year."""
-    return calendar.eligible_years(_books(spark, books_dir).fiscal_years, S)
+    return calendar.eligible_years(_books(spark, books_dir).fiscal_years, settings)
 
 
 def assign_fiscal_year(spark: SparkSession, books_dir: str) -> DataFrame:
@@ -70,9 +71,9 @@ def last_periods(spark: SparkSession, books_dir: str) -> DataFrame:
     return calendar.last_periods(_books(spark, books_dir).periods)
 
 
-def default_first_year(spark: SparkSession, books_dir: str) -> DataFrame:
+def default_first_year(spark: SparkSession, books_dir: str, as_of: dt.date = runbook.FIRST_YEAR_AS_OF) -> DataFrame:
     """The open fiscal year containing a date."""
-    return calendar.default_first_year(_books(spark, books_dir).fiscal_years, runbook.FIRST_YEAR_AS_OF)
+    return calendar.default_first_year(_books(spark, books_dir).fiscal_years, as_of)
 
 
 def calendar_validation(spark: SparkSession, books_dir: str) -> DataFrame:
@@ -88,107 +89,109 @@ def rows_outside_fiscal_years(spark: SparkSession, books_dir: str) -> DataFrame:
 
 # Totals
 
-def ar_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+def ar_open_balance(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Signed unpaid total of open receivables per eligible year."""
-    return adj.ar_open_balance(_books(spark, books_dir), S)
+    return adj.ar_open_balance(_books(spark, books_dir), settings)
 
 
-def ar_prior_settlements(spark: SparkSession, books_dir: str) -> DataFrame:
+def ar_prior_settlements(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Total applied during each year to earlier receivables."""
-    return adj.ar_prior_settlements(_books(spark, books_dir), S)
+    return adj.ar_prior_settlements(_books(spark, books_dir), settings)
 
 
-def ap_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+def ap_open_balance(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Signed unpaid total of open payables per eligible year."""
-    return adj.ap_open_balance(_books(spark, books_dir), S)
+    return adj.ap_open_balance(_books(spark, books_dir), settings)
 
 
-def ap_prior_settlements(spark: SparkSession, books_dir: str) -> DataFrame:
+def ap_prior_settlements(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Total applied during each year to earlier payables, placed by post date."""
-    return adj.ap_prior_settlements(_books(spark, books_dir), S)
+    return adj.ap_prior_settlements(_books(spark, books_dir), settings)
 
 
-def cash_adjustment_totals(spark: SparkSession, books_dir: str) -> DataFrame:
+def cash_adjustment_totals(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """The four totals side by side per eligible year."""
-    return adj.adjustment_totals(_books(spark, books_dir), S)
+    return adj.adjustment_totals(_books(spark, books_dir), settings)
 
 
-def net_cash_basis_effect(spark: SparkSession, books_dir: str) -> DataFrame:
+def net_cash_basis_effect(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Net credit on revenue and on expense per eligible year."""
-    return adj.net_cash_basis_effect(_books(spark, books_dir), S)
+    return adj.net_cash_basis_effect(_books(spark, books_dir), settings)
 
 
-def customer_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+def customer_open_balance(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Open receivable total per year and customer."""
-    return adj.customer_open_balance(_books(spark, books_dir), S)
+    return adj.customer_open_balance(_books(spark, books_dir), settings)
 
 
-def vendor_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+def vendor_open_balance(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Open payable total per year and vendor."""
-    return adj.vendor_open_balance(_books(spark, books_dir), S)
+    return adj.vendor_open_balance(_books(spark, books_dir), settings)
 
 
-def prior_settlements_by_source(spark: SparkSession, books_dir: str) -> DataFrame:
+def prior_settlements_by_source(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Prior settlements per side, year and source type, applied and counted."""
-    return adj.prior_settlements_by_source(_books(spark, books_dir), S)
+    return adj.prior_settlements_by_source(_books(spark, books_dir), settings)
 
 
-def uncounted_applications(spark: SparkSession, books_dir: str) -> DataFrame:
+def uncounted_applications(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Prior settlements that move money but add nothing, with the reason."""
-    return adj.uncounted_applications(_books(spark, books_dir), S)
+    return adj.uncounted_applications(_books(spark, books_dir), settings)
 
 
-def settlements_of_pre_cash_items(spark: SparkSession, books_dir: str) -> DataFrame:
+def settlements_of_pre_cash_items(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY
+) -> DataFrame:
     """Prior settlements of documents dated before the first cash-basis year."""
-    return adj.settlements_of_pre_cash_items(_books(spark, books_dir), S)
+    return adj.settlements_of_pre_cash_items(_books(spark, books_dir), settings)
 
 
-def ap_year_end_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+def ap_year_end_open_balance(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Payables unpaid at each eligible year's end, rebuilt from applications dated by then."""
-    return adj.year_end_open_balance(_books(spark, books_dir), S, adj.AP)
+    return adj.year_end_open_balance(_books(spark, books_dir), settings, adj.AP)
 
 
-def year_end_open_balance(spark: SparkSession, books_dir: str) -> DataFrame:
+def year_end_open_balance(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Receivables unpaid at each year end, rebuilt from applications."""
-    return adj.year_end_open_balance(_books(spark, books_dir), S)
+    return adj.year_end_open_balance(_books(spark, books_dir), settings)
 
 
 # Audit detail
 
-def ar_open_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+def ar_open_detail(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Audit row and text line per receivable behind the open balance."""
-    return detail.ar_open_detail(_books(spark, books_dir), S)
+    return detail.ar_open_detail(_books(spark, books_dir), settings)
 
 
-def ar_prior_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+def ar_prior_detail(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Audit row and text line per application behind the receivable prior settlements."""
-    return detail.ar_prior_detail(_books(spark, books_dir), S)
+    return detail.ar_prior_detail(_books(spark, books_dir), settings)
 
 
-def ap_open_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+def ap_open_detail(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Audit row and text line per payable behind the open balance."""
-    return detail.ap_open_detail(_books(spark, books_dir), S)
+    return detail.ap_open_detail(_books(spark, books_dir), settings)
 
 
-def ap_prior_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+def ap_prior_detail(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Audit row and text line per application behind the payable prior settlements."""
-    return detail.ap_prior_detail(_books(spark, books_dir), S)
+    return detail.ap_prior_detail(_books(spark, books_dir), settings)
 
 
-def adjustment_notes(spark: SparkSession, books_dir: str) -> DataFrame:
+def adjustment_notes(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """The document-details text per year and adjustment."""
-    return detail.adjustment_notes(detail.all_detail(_books(spark, books_dir), S))
+    return detail.adjustment_notes(detail.all_detail(_books(spark, books_dir), settings))
 
 
-def detail_total_reconciliation(spark: SparkSession, books_dir: str) -> DataFrame:
+def detail_total_reconciliation(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Per year and adjustment, detail sum against total, shown and dropped lines."""
-    return detail.detail_total_reconciliation(_books(spark, books_dir), S)
+    return detail.detail_total_reconciliation(_books(spark, books_dir), settings)
 
 
-def write_adjustment_detail(spark: SparkSession, books_dir: str) -> DataFrame:
+def write_adjustment_detail(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Write the detail table (partitioned by year and adjustment) and read it back."""
     path = new_run_dir(spark, "adjustment-detail")
-    detail.write_adjustment_detail(_books(spark, books_dir), S, path)
+    detail.write_adjustment_detail(_books(spark, books_dir), settings, path)
     return _typed(
         spark.read.parquet(path),
         "year_id bigint, adjustment string, id bigint, counted decimal(19,2), line string",
@@ -211,32 +214,32 @@ def unapplied_cash_note_review(spark: SparkSession, books_dir: str) -> DataFrame
 
 # Numbering and ledger views
 
-def _eligible(b):
-    return calendar.eligible_years(b.fiscal_years, S)
+def _eligible(b, settings: Settings):
+    return calendar.eligible_years(b.fiscal_years, settings)
 
 
-def next_doc_numbers(spark: SparkSession, books_dir: str) -> DataFrame:
+def next_doc_numbers(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Next adjustment number per eligible year from the ledger history."""
     b = _books(spark, books_dir)
-    return numbering.next_doc_numbers(b.ledger, _eligible(b))
+    return numbering.next_doc_numbers(b.ledger, _eligible(b, settings))
 
 
-def latest_adjustments(spark: SparkSession, books_dir: str) -> DataFrame:
+def latest_adjustments(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Newest adjustment number per year as a reversal sees it."""
     b = _books(spark, books_dir)
-    return numbering.latest_adjustments(b.ledger, _eligible(b))
+    return numbering.latest_adjustments(b.ledger, _eligible(b, settings))
 
 
-def active_adjustments(spark: SparkSession, books_dir: str) -> DataFrame:
+def active_adjustments(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """The one journal a reversal would undo, per year."""
     b = _books(spark, books_dir)
-    return numbering.active_adjustments(b.ledger, _eligible(b))
+    return numbering.active_adjustments(b.ledger, _eligible(b, settings))
 
 
-def taken_doc_numbers(spark: SparkSession, books_dir: str) -> DataFrame:
+def taken_doc_numbers(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Years whose next number is already used, and shared prefixes."""
     b = _books(spark, books_dir)
-    return numbering.taken_doc_numbers(b.ledger, _eligible(b))
+    return numbering.taken_doc_numbers(b.ledger, _eligible(b, settings))
 
 
 def adjustment_history(spark: SparkSession, books_dir: str) -> DataFrame:
@@ -261,9 +264,9 @@ def cash_adjustment_account_net(spark: SparkSession, books_dir: str) -> DataFram
     return audit.cash_adjustment_account_net(b.ledger, b.fiscal_years)
 
 
-def cash_basis_year_status(spark: SparkSession, books_dir: str) -> DataFrame:
+def cash_basis_year_status(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
     """Per year eligibility, closed flag, active adjustment and next number."""
-    return audit.cash_basis_year_status(_books(spark, books_dir), S)
+    return audit.cash_basis_year_status(_books(spark, books_dir), settings)
 
 
 def orphan_applications(spark: SparkSession, books_dir: str) -> DataFrame:
@@ -278,78 +281,96 @@ def duplicate_application_rows(spark: SparkSession, books_dir: str) -> DataFrame
 
 # Journal
 
-def _close_years(b):
-    return calendar.prepare_calendar(b.fiscal_years, S, runbook.CLOSE_YEARS)
+def _close_years(b, settings: Settings, years: Sequence[int]):
+    return calendar.prepare_calendar(b.fiscal_years, settings, years)
 
 
-def journal_lines(spark: SparkSession, books_dir: str) -> DataFrame:
+def journal_lines(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
     """Offsetting lines of the close years' totals; fails if an account is unset."""
     b = _books(spark, books_dir)
-    lines = journal.journal_lines(b, S, _close_years(b))
-    if not all(S.account_is_set(a) for a in (S.ar_account, S.revenue_account, S.ap_account, S.expense_account)):
+    lines = journal.journal_lines(b, settings, _close_years(b, settings, years))
+    accounts = (settings.ar_account, settings.revenue_account, settings.ap_account, settings.expense_account)
+    if not all(map(settings.account_is_set, accounts)):
         journal.check_accounts(lines)
     return _typed(lines, "year_id bigint, line_no int, account_id bigint, amount decimal(18,2), notes string")
 
 
-def _years_with_lines(b):
-    return journal.years_with_nonzero_totals(adj.adjustment_totals(b, S, _close_years(b)))
+def _years_with_lines(b, settings: Settings, years: Sequence[int]):
+    return journal.years_with_nonzero_totals(adj.adjustment_totals(b, settings, _close_years(b, settings, years)))
 
 
-def assign_sequences(spark: SparkSession, books_dir: str) -> DataFrame:
+def assign_sequences(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
     """New ledger sequences for the close years that get journal lines."""
     b = _books(spark, books_dir)
-    return journal.assign_sequences(b.ledger, _years_with_lines(b))
+    return journal.assign_sequences(b.ledger, _years_with_lines(b, settings, years))
 
 
-def period_actions(spark: SparkSession, books_dir: str) -> DataFrame:
+def period_actions(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
     """Last periods to reopen and re-close for the close years; fails on a missing period."""
     b = _books(spark, books_dir)
-    actions = journal.period_actions(b.periods, _years_with_lines(b))
+    actions = journal.period_actions(b.periods, _years_with_lines(b, settings, years))
     # One row per close year: computed once, checked, returned as literals.
     actions = literal_table(spark, actions.collect(), actions.schema)
     journal.check_periods(actions)
     return actions
 
 
-def cash_basis_adjustment(spark: SparkSession, books_dir: str) -> DataFrame:
+def cash_basis_adjustment(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
     """The numbered, sequenced, balanced year-end journal for the close years."""
-    return _adjustment(_books(spark, books_dir), S, runbook.CLOSE_YEARS)
+    return _adjustment(_books(spark, books_dir), settings, years)
 
 
-def reverse_adjustment(spark: SparkSession, books_dir: str) -> DataFrame:
+def reverse_adjustment(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.REVERSE_YEARS
+) -> DataFrame:
     """Negated copy of each requested year's active adjustment."""
-    return _reversal(_books(spark, books_dir), S, runbook.REVERSE_YEARS)
+    return _reversal(_books(spark, books_dir), settings, years)
 
 
 # Posting and the year workflow
 
-def post_journal(spark: SparkSession, books_dir: str) -> DataFrame:
+def post_journal(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
     """Post the close years' journal to a fresh store; the ledger after posting."""
     store = _store(spark, books_dir, "post-journal")
     books = store.load(spark)
-    adjustment = _adjustment(books, S, runbook.CLOSE_YEARS)
+    adjustment = _adjustment(books, settings, years)
     return closing.post_journal_to_store(spark, store, adjustment)
 
 
-def close_years(spark: SparkSession, books_dir: str) -> DataFrame:
+def close_years(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
     """Post the journal of each open requested year and mark it closed."""
     store = _store(spark, books_dir, "close-years")
-    return closing.close_years(spark, store, S, runbook.CLOSE_YEARS)
+    return closing.close_years(spark, store, settings, years)
 
 
-def reopen_years(spark: SparkSession, books_dir: str) -> DataFrame:
+def reopen_years(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.REOPEN_YEARS
+) -> DataFrame:
     """Reopen closed years and post the reversal of their active adjustment."""
     store = _store(spark, books_dir, "reopen-years")
-    return closing.reopen_years(spark, store, S, runbook.REOPEN_YEARS)
+    return closing.reopen_years(spark, store, settings, years)
 
 
-def reclose_year(spark: SparkSession, books_dir: str) -> DataFrame:
+def reclose_year(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, year: int = runbook.RECLOSE_YEAR
+) -> DataFrame:
     """Close, reopen and close again one year; the lines each step added."""
     store = _store(spark, books_dir, "reclose-year")
-    year = [runbook.RECLOSE_YEAR]
-    closing.close_years(spark, store, S, year)
-    closing.reopen_years(spark, store, S, year)
-    closing.close_years(spark, store, S, year)
+    closing.close_years(spark, store, settings, [year])
+    closing.reopen_years(spark, store, settings, [year])
+    closing.close_years(spark, store, settings, [year])
     posted = closing.posted_by_run(spark, store)
     return _typed(
         posted,
@@ -358,11 +379,13 @@ def reclose_year(spark: SparkSession, books_dir: str) -> DataFrame:
     )
 
 
-def close_years_in_order(spark: SparkSession, books_dir: str) -> DataFrame:
+def close_years_in_order(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.IN_ORDER_YEARS
+) -> DataFrame:
     """Close the years one after another; all lines the closes added."""
     store = _store(spark, books_dir, "close-in-order")
-    for year in runbook.IN_ORDER_YEARS:
-        closing.close_years(spark, store, S, [year])
+    for year in years:
+        closing.close_years(spark, store, settings, [year])
     return _typed(
         closing.posted_by_run(spark, store),
         "year_id bigint, sequence bigint, docnumber string, line_no int, account_id bigint, "
@@ -372,20 +395,24 @@ def close_years_in_order(spark: SparkSession, books_dir: str) -> DataFrame:
 
 # Streaming
 
-def _stream_prior(spark: SparkSession, books_dir: str, side) -> DataFrame:
+def _stream_prior(spark: SparkSession, books_dir: str, side, settings: Settings) -> DataFrame:
     b = _books(spark, books_dir)
     run = new_run_dir(spark, f"stream-{side.name.lower()}-prior")
     return streaming.run_to_end(
-        spark, side, table_path(books_dir, side.applications), b.table(side.items), b.fiscal_years, S,
+        spark, side, table_path(books_dir, side.applications), b.table(side.items), b.fiscal_years, settings,
         checkpoint_path=run + "/checkpoint", result_path=run + "/result",
     )
 
 
-def streaming_ar_prior_settlements(spark: SparkSession, books_dir: str) -> DataFrame:
+def streaming_ar_prior_settlements(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY
+) -> DataFrame:
     """Receivable prior settlements per year, kept by a stream over the applications."""
-    return _stream_prior(spark, books_dir, adj.AR)
+    return _stream_prior(spark, books_dir, adj.AR, settings)
 
 
-def streaming_ap_prior_settlements(spark: SparkSession, books_dir: str) -> DataFrame:
+def streaming_ap_prior_settlements(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY
+) -> DataFrame:
     """Payable prior settlements per year, kept by a stream over the applications."""
-    return _stream_prior(spark, books_dir, adj.AP)
+    return _stream_prior(spark, books_dir, adj.AP, settings)
