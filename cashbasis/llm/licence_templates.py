@@ -1,7 +1,24 @@
 """Public licence notices, by family, as they appear in files and pages."""
 
-#: Word parts of which every notice below has at least one, without their first letter.
-CUES = ("icens", "icenc", "opyright", "ermission", "edistribut", "arrant", "ublic domain", "pdx")
+#: Word parts that most notices have, without their first letter.
+CUES = (
+    "icens", "icenc", "opyright", "ermission", "edistribut", "arrant", "ublic domain", "pdx", "ights reserved", "gpl",
+    "cc by",
+)
+
+#: Ordinary sentences in words that notices have, too.
+SENTENCES = (
+    "No permission was given for dogs in the park today.",
+    "She got her driving license in April.",
+    "The rights of the workers were discussed all day.",
+    "All seats in the front row are reserved for guests.",
+    "This work is under way and will be free of charge for members.",
+    "The software is used by any person in the office without conditions.",
+    "A copy of the file can be found on the desk.",
+    "The general public is subject to the following terms.",
+    "Released in May, the album sold well.",
+    "The foundation was published in version 3 of the report.",
+)
 
 TEMPLATES = {
     "apache-2.0": (
@@ -26,6 +43,8 @@ TEMPLATES = {
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
+        "GPLv3",
+        "Released under the GPLv3.",
     ),
     "cc-by-nc-4.0": (
         "Licensed under CC BY-NC 4.0.",
@@ -37,6 +56,11 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "SPDX-License-Identifier: CC-BY-4.0",
     ),
+    "cc-by-sa-4.0": (
+        "Released under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
@@ -47,4 +71,10 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "rights-reserved": (
+        "All rights reserved.",
+        "Copyright (c) 2020 by the authors. All rights reserved.",
+        "All rights reserved. No part of this publication may be reproduced or transmitted in any form without the "
+        "prior written permission of the publisher.",
+    ),
 }

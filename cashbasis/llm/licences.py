@@ -1,15 +1,14 @@
 """Licence notices found by a trained paragraph classifier and confirmed by templates.
 
-A paragraph (a line of text) becomes the set of its one- to three-word n-grams,
-hashed into a sparse vector.  A multinomial logistic regression, trained on
+A paragraph (a line of text) becomes a sparse vector: which of the notices' one-
+to three-word n-grams it has.  Words that no notice has speak for none.  A multinomial logistic regression, trained on
 public licence notices and on ordinary paragraphs of the corpus, gives each
 licence family a probability.  The least probability that counts is calibrated
 on notices left out of training; below it the family is ``unknown``.  A
 prediction is confirmed when enough of the paragraph's word pairs are in one
 template of that family.
 
-Only paragraphs with a licence cue word are scored: every notice has one, so
-the others cannot be one.  All of this runs on the JVM.
+Every paragraph is scored, whatever its words.  All of this runs on the JVM.
 
 Defined cases: null or empty texts have no paragraphs; every row of a repeated
 document is reported; an empty table gives an empty result.
@@ -23,13 +22,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cashbasis.llm.licence_templates import CUES, TEMPLATES
+from cashbasis.llm.licence_templates import CUES, SENTENCES, TEMPLATES
 from cashbasis.llm.tables import hash_share
 from cashbasis.sources.checkpoint import materialize
 from cashbasis.sources.literal import literal_table
@@ -43,10 +42,15 @@ def words(text: Column) -> Column:
 
 
 def ngrams(tokens: Column, size: int) -> Column:
-    """The distinct runs of ``size`` words."""
-    starts = F.sequence(F.lit(1), F.size(tokens) - size + 1)
-    runs = F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, size), " "))
-    return F.when(F.size(tokens) >= size, F.array_distinct(runs)).otherwise(F.array().cast("array<string>"))
+    """The runs of ``size`` words, in order."""
+    starts = F.sequence(F.lit(0), F.size(tokens) - size)
+    runs = F.transform(starts, lambda i: F.concat_ws(" ", *[F.get(tokens, i + k) for k in range(size)]))
+    return F.when(F.size(tokens) >= size, runs).otherwise(F.array().cast("array<string>"))
+
+
+def word_pairs(tokens: Column) -> Column:
+    """The distinct pairs of neighbouring words; a single word stands for itself."""
+    return F.array_distinct(F.when(F.size(tokens) > 1, ngrams(tokens, 2)).otherwise(tokens))
 
 
 def has_cue(text: Column) -> Column:
@@ -55,20 +59,18 @@ def has_cue(text: Column) -> Column:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """Every paragraph with a licence cue: doc_id, paragraph (its number from 0), content."""
-    return (
-        docs.select("doc_id", "text")
-        .filter(has_cue(F.col("text")))
-        .select("doc_id", F.posexplode(F.split("text", r"\n+")).alias("paragraph", "content"))
-        .filter(has_cue(F.col("content")))
-    )
+    """Every paragraph: doc_id, paragraph (its number from 0), content."""
+    return docs.select("doc_id", F.posexplode(F.split("text", r"\n+")).alias("paragraph", "content"))
 
 
 def _features(df: DataFrame) -> DataFrame:
-    tokens = df.withColumn("tokens", words(F.col("content")))
-    return tokens.withColumn(
-        "grams", F.concat(*[ngrams(F.col("tokens"), size) for size in (1, 2, 3)])
-    )
+    """Adds tokens and grams.
+
+    The words come out of an ``explode``, which Spark does not merge with later
+    steps: they are found once, not for every use.
+    """
+    tokens = df.select("*", F.explode(F.array(words(F.col("content")))).alias("tokens"))
+    return tokens.withColumn("grams", F.concat("tokens", ngrams(F.col("tokens"), 2), ngrams(F.col("tokens"), 3)))
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,11 @@ def _templates(spark: SparkSession) -> DataFrame:
     return materialize(notices.withColumn("tokens", words(F.col("content"))), "licence-templates")
 
 
-def learn_licences(docs: DataFrame, ordinary: int = 500) -> LicenceModel:
+def learn_licences(docs: DataFrame, ordinary: int = 2000) -> LicenceModel:
     """Train on the templates and about ``ordinary`` paragraphs of the corpus without a cue.
 
+    A paragraph with a cue may be a notice, so it does not teach what is ordinary.
+
     Each template is also taught in parts, its first and last halves, so that
     a shortened notice is still recognised; the calibration uses parts that
     training has not seen (the middle half).
@@ -107,17 +111,28 @@ def learn_licences(docs: DataFrame, ordinary: int = 500) -> LicenceModel:
     left_out = split.select("family", part(F.greatest(F.lit(1), F.floor(F.size("tokens") / 4).cast("int"))).alias("content"))
 
     documents = max(1, docs.count())
+    parts, drawn = F.split("text", r"\n+"), F.xxhash64("doc_id", "source")
     plain = (
-        docs.filter(hash_share(F.xxhash64("doc_id", "source")) < ordinary / documents)
-        .select(F.lit(ORDINARY).alias("family"), F.element_at(F.split("text", r"\n+"), 1).alias("content"))
+        docs.filter(hash_share(drawn) < ordinary / documents)
+        .select(F.lit(ORDINARY).alias("family"), F.get(parts, F.pmod(drawn, F.size(parts)).cast("int")).alias("content"))
         .filter(~has_cue(F.col("content")))
     )
-    # A cue word alone is no notice.
-    alone = literal_table(spark, [(ORDINARY, cue) for cue in CUES] + [(ORDINARY, "")], T.StructType.fromDDL("family string, content string"))
+    # One word of a longer notice is no notice, nor is an empty line.
+    alone = (
+        split.filter(F.size("tokens") > 2)
+        .select(F.explode("tokens").alias("content"))
+        .distinct()
+        .unionByName(literal_table(spark, [("",)], T.StructType.fromDDL("content string")))
+        .select(F.lit(ORDINARY).alias("family"), "content")
+    )
+    sentences = [(ORDINARY, sentence) for sentence in SENTENCES]
+    alone = alone.unionByName(literal_table(spark, sentences, T.StructType.fromDDL("family string, content string")))
     rows = materialize(_features(taught.unionByName(plain).unionByName(alone)).select("family", "grams"), "licence-rows").coalesce(1)
+    # The templates are fixed and few.
+    known = sorted(row[0] for row in rows.filter(F.col("family") != ORDINARY).select(F.explode("grams")).distinct().collect())
     stages = [
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 12, binary=True),
+        CountVectorizerModel.from_vocabulary(known, inputCol="grams", outputCol="features", binary=True),
         LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial"),
     ]
     classifier = Pipeline(stages=stages).fit(rows)
@@ -129,13 +144,14 @@ def learn_licences(docs: DataFrame, ordinary: int = 500) -> LicenceModel:
 
 
 def _predict(df: DataFrame, model: LicenceModel) -> DataFrame:
-    """Adds predicted and probability.
+    """The rows predicted to be a notice, with predicted and probability.
 
     The result is written: a filter on it would otherwise have Spark repeat the
     classifier's steps for every use of the probabilities.
     """
     scoring = PipelineModel(model.classifier.stages[1:])
-    found = scoring.transform(df).withColumn("p", vector_to_array("probability"))
+    notices = scoring.transform(df).filter(F.col("prediction") != model.families.index(ORDINARY))
+    found = notices.withColumn("p", vector_to_array("probability"))
     best = F.array_max("p")
     names = F.array(*[F.lit(f) for f in model.families])
     predicted = F.element_at(names, F.array_position("p", best).cast("int")).alias("predicted")
@@ -149,11 +165,10 @@ def scan_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6) ->
     template of the predicted family holds.  A notice whose family the model is
     not sure of is reported as ``unknown``; ordinary paragraphs are not.
     """
-    cued = materialize(_features(paragraphs(docs)), "licence-paragraphs")
-    scored = _predict(cued, model).filter(F.col("predicted") != ORDINARY)
+    scored = _predict(_features(paragraphs(docs)), model)
     templates = (
         _templates(docs.sparkSession)
-        .select("family", ngrams(F.col("tokens"), 2).alias("template"))
+        .select("family", word_pairs(F.col("tokens")).alias("template"))
         .groupBy("family")
         .agg(F.collect_list("template").alias("templates"))
     )
@@ -161,7 +176,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6) ->
         "templates", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.greatest(F.lit(1), F.size("pairs"))
     )
     return (
-        scored.withColumn("pairs", ngrams(F.col("tokens"), 2))
+        scored.withColumn("pairs", word_pairs(F.col("tokens")))
         .join(F.broadcast(templates), F.col("predicted") == F.col("family"))  # a few fixed templates
         .withColumn("similarity", F.array_max(shares))
         .select(

@@ -153,6 +153,16 @@ def test_licences_in_odd_documents(spark):
     ]
 
 
+def test_licences_without_the_word_licence(spark):
+    # Made-up documents.
+    texts = ["Some words.\nAll rights reserved.", "Released under CC BY-SA 4.0", "GPLv3", "The dog sat on the mat.\nIt slept."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("source", F.lit("s"))
+    found = licences.scan_licences(docs, licences.learn_licences(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
+        (0, 1, "rights-reserved"), (1, 0, "cc-by-sa-4.0"), (2, 0, "gpl-3.0"),
+    ]
+
+
 def test_mix_keeps_all_documents_and_repeats_small_sources(spark):
     rows = [(i, "word " * 10, "en", "big" if i % 10 else None) for i in range(2000)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("mix_pass", F.lit("own"))
