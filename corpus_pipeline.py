@@ -27,8 +27,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the documents with an identifiable language; without text or letters there is none."""
+    """Keeps the documents with an identifiable language; only those without text or letters have none.
+
+    Where no document is labelled, no language can be learnt, and every
+    document with a letter is kept.
+    """
     model = language.learn_languages(docs, vocabulary_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(language.identify_language(F.col("text"), model)["lang"] != language.UNDETERMINED)
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cashbasis.llm import language, licences, mixing, packing, similar_texts, token_rollup, toxicity
 from cashbasis.llm.tokens import encoder
 
@@ -131,6 +132,12 @@ def test_languages_on_held_out_documents(spark, data_dir, odd_docs):
     assert {r.doc_id for r in odd if r.p == "und"} == {2, 3, 4}
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.drop_unknown_language(spark, unlabelled, "")
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 1, 5, 6, 7, 7]
+
+
 def test_forward_sums_all_segmentations():
     model = language.LanguageModel(("x",), {"▁": (0.1,), "a": (0.2,), "b": (0.3,), "ab": (0.4,), "▁a": (0.5,)})
     lattice = language._Lattice(model)
