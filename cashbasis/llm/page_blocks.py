@@ -6,10 +6,12 @@ import html
 import re
 from typing import NamedTuple
 
-#: Elements whose content is never text of the page.
-_HIDDEN = "script|style|noscript|template|svg|iframe|head|select|textarea|object"
+#: Elements whose content is never text of the page.  The head is not one of them, as its end tag may be left
+#: out; all that it holds is hidden by itself.
+_HIDDEN = "script|style|noscript|template|svg|iframe|title|select|textarea|object"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)"
+    r"<svg\b(?:[^>\"'/]++|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>"  # closed at once: empty
+    rf"|<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -76,7 +78,7 @@ def page_blocks(page: str | None) -> list[Block]:
             parts.append(" ")
         if found[2]:
             close(name)
-        elif name not in VOID:
+        elif name not in VOID and name != "head":
             if name in SELF_CLOSING and any(n == name for n, _ in open_[-4:]):
                 close(name)
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])).lower() if "=" in found[4] else ""

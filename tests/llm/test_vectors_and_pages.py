@@ -56,6 +56,17 @@ def test_blocks_of_broken_markup():
     assert page_blocks(None) == page_blocks("") == []
 
 
+def test_blocks_after_an_open_head_and_a_closed_svg():
+    page = (
+        "<html><head><title>x</title><style>p {}</style><meta charset=utf-8><body><article><p>One"
+        "<svg viewBox='0 0 1 1' href=\"a/b>\" /> two</p><svg><title>no</title></svg><p>three</p></article>"
+    )
+    blocks = page_blocks(page)
+    assert [b.text for b in blocks] == ["One two", "three"]
+    assert blocks[0].path == ("html", "body", "article", "p")
+    assert page_blocks(page.replace("<body>", "</head><body>")) == blocks
+
+
 def test_gradients_match_differences():
     random = np.random.default_rng(3)
     labeller = page_text.BlockLabeller()
