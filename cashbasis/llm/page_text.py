@@ -8,7 +8,8 @@ The labeller is trained on a bounded sample of the pages themselves.  Pages that
 mark their article (``<article>`` or ``<main>``) label their own blocks.  From
 each of them further layouts are made up: the article is moved to other
 containers, and menus, notices, comments and adverts are put around and inside
-it, so that other sites' layouts are recognised too.
+it, so that other sites' layouts are recognised too.  Where no page marks
+its article, all layouts are made up, from the texts of the pages.
 
 Defined cases: a null or empty page, or one without an article, has empty text;
 repeated rows are extracted each; very long pages are read whole.
@@ -223,18 +224,46 @@ def other_layout(
     return [b for b, _ in made], np.array([x for _, x in made], np.float32)
 
 
+def around_article(
+    blocks: list[Block], labels: np.ndarray, random: np.random.Generator, size: int = 200
+) -> tuple[list[Block], np.ndarray]:
+    """The page, or of a longer one ``size`` blocks around one of its article's, so that training stays bounded."""
+    start = max(0, min(int(random.choice(np.flatnonzero(labels))) - size // 2, len(blocks) - size))
+    return blocks[start : start + size], labels[start : start + size]
+
+
+def made_up_articles(texts: Sequence[str], count: int, random: np.random.Generator) -> list[tuple[list[Block], np.ndarray]]:
+    """Articles of one to twelve of ``texts`` each, with nothing around them."""
+    sizes = random.integers(1, 13, count)
+    return [
+        ([Block(("article", "p"), texts[i], 0) for i in random.integers(0, len(texts), size)], np.ones(size, np.float32))
+        for size in sizes
+    ]
+
+
 def learn_labeller(pages: DataFrame, sample: int = 400, steps: int = 500) -> dict[str, np.ndarray]:
-    """Train on about ``sample`` pages, drawn by a hash of their url and id, and three made-up layouts of each."""
-    share = sample / max(1, pages.count())
-    drawn = pages.filter(hash_share(F.xxhash64("url", "page_id")) < share).select("html").toPandas()["html"]
-    read = [(blocks, marked_article(blocks)) for blocks in map(page_blocks, drawn) if blocks]
-    marked = [(blocks, labels) for blocks, labels in read if labels.any() and len(blocks) <= 200]
+    """Train on about ``sample`` pages that mark their article, and three made-up layouts of each.
+
+    They are drawn from all such pages by a hash of their url and id.  If there
+    are none, as many made-up articles take their place.
+    """
+
+    def draw(some: DataFrame) -> list[list[Block]]:
+        share = sample / max(1, some.count())
+        drawn = some.filter(hash_share(F.xxhash64("url", "page_id")) < share).select("html").toPandas()["html"]
+        return [blocks for blocks in map(page_blocks, drawn) if blocks]
+
+    random = np.random.default_rng(4)
+    read = [(blocks, marked_article(blocks)) for blocks in draw(pages.filter(F.col("html").rlike(r"(?i)<(article|main)\b")))]
+    marked = [around_article(blocks, labels, random) for blocks, labels in read if labels.any()]
+    texts = [block.text for blocks, _ in marked for block in blocks]
+    articles = marked
+    if not marked:
+        texts = [block.text for blocks in draw(pages) for block in blocks] or ["A line of text."]
+        articles = made_up_articles(texts, sample, random)
+    layouts = [other_layout(*page, texts, random) for page in articles for _ in range(3)]
     labeller = BlockLabeller()
-    if marked:
-        random = np.random.default_rng(4)
-        texts = [block.text for blocks, _ in marked for block in blocks]
-        layouts = [other_layout(*page, texts, random) for page in marked for _ in range(3)]
-        labeller.train([(block_vectors(blocks), labels) for blocks, labels in marked + layouts], steps)
+    labeller.train([(block_vectors(blocks), labels) for blocks, labels in marked + layouts], steps)
     return labeller.weights
 
 

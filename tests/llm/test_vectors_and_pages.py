@@ -87,6 +87,26 @@ def test_gradients_match_differences():
         labeller.weights[name][place] = kept
 
 
+def test_main_text_where_no_page_marks_its_article(spark):
+    # Made-up pages of div containers only.
+    text = "The {0} boats left the harbour early. Nobody knew when all {0} of them would be back."
+    page = (
+        "<html><body><div class=menu><a href=/>Home</a></div><div class=content><p>{}</p><p>{}</p></div>"
+        "<div class=footer><p>Write to us</p></div></body></html>"
+    )
+    rows = [(i, f"u{i}", page.format(text.format(i), text.format(i + 1))) for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = pages.select("page_id", page_text.main_text(F.col("html"), page_text.learn_labeller(pages)).alias("t")).collect()
+    assert all(r.t == f"{text.format(r.page_id)}\n{text.format(r.page_id + 1)}" for r in found)
+
+
+def test_training_on_long_pages_keeps_their_article():
+    blocks = page_blocks("<p>Menu</p>" * 900 + "<article><p>One<p>Two</article>" + "<p>More</p>" * 300)
+    part, labels = page_text.around_article(blocks, page_text.marked_article(blocks), np.random.default_rng(0))
+    assert len(part) == len(labels) == 200
+    assert [b.text for b, x in zip(part, labels) if x] == ["One", "Two"]
+
+
 def test_main_text_of_other_layouts(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet")
     weights = page_text.learn_labeller(pages)
