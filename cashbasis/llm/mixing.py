@@ -45,11 +45,11 @@ def tempered(shares: Sequence[float], exponent: float) -> list[float]:
     return [p / sum(powers) for p in powers]
 
 
-def bisect_exponent(reaches: Callable[[float], bool]) -> float:
-    """The smallest exponent from 0 to 1 for which ``reaches`` holds; it must hold from there to 1."""
+def bisect_exponent(reaches: Callable[[float], bool], high: float = 1.0) -> float:
+    """The smallest exponent from 0 to ``high`` for which ``reaches`` holds; it must hold from there to ``high``."""
     if reaches(0.0):
         return 0.0
-    low, high = 0.0, 1.0
+    low = 0.0
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (low, middle) if reaches(middle) else (middle, high)
@@ -60,7 +60,9 @@ def source_passes(tokens: dict, max_repeats: float, entropy: float | None = None
     """How many passes over each source realise the mix; the least is 1.
 
     With ``entropy`` (in nats) the exponent is the smallest whose mix has at
-    most that entropy, and ``max_repeats`` still holds.
+    most that entropy, and ``max_repeats`` still holds.  An entropy below that of
+    the natural mix takes an exponent above 1.  A ValueError says that no mix
+    meets both.
     """
     held = {k: n for k, n in tokens.items() if n > 0}
     shares = [n / sum(held.values()) for n in held.values()]
@@ -69,11 +71,18 @@ def source_passes(tokens: dict, max_repeats: float, entropy: float | None = None
         rates = [w / s for w, s in zip(tempered(shares, exponent), shares)]
         return [r / min(rates) for r in rates]
 
-    def reaches(exponent: float) -> bool:
-        if entropy is not None and -sum(w * math.log(w) for w in tempered(shares, exponent)) > entropy:
-            return False
-        return max(passes(exponent)) <= max_repeats
+    def concentrated(exponent: float) -> bool:
+        return entropy is None or -sum(w * math.log(w) for w in tempered(shares, exponent) if w) <= entropy + 1e-12
 
+    def reaches(exponent: float) -> bool:
+        return concentrated(exponent) and max(passes(exponent)) <= max_repeats
+
+    if held and not concentrated(1.0):
+        high = next((e for e in (2.0, 4.0, 8.0, 16.0, 32.0) if concentrated(e)), None)
+        exponent = high and bisect_exponent(concentrated, high)
+        if not exponent or max(passes(exponent)) > max_repeats:
+            raise ValueError(f"no mix has an entropy of {entropy} and reads no source over {max_repeats} times")
+        return {k: dict(zip(held, passes(exponent))).get(k, 1.0) for k in tokens}
     found = dict(zip(held, passes(bisect_exponent(reaches)))) if held else {}
     return {k: found.get(k, 1.0) for k in tokens}
 

@@ -187,6 +187,17 @@ def test_entropy_target_is_met():
     assert np.isclose(-(weights * np.log(weights)).sum(), 0.9, atol=1e-6)
 
 
+def test_entropy_below_the_natural_mix():
+    tokens = {"a": 800, "b": 150, "c": 50}
+    passes = mixing.source_passes(tokens, max_repeats=100, entropy=0.3)
+    weights = np.array([n * passes[k] for k, n in tokens.items()])
+    weights /= weights.sum()
+    assert np.isclose(-(weights * np.log(weights)).sum(), 0.3, atol=1e-6)
+    for tried, most in ((tokens, 1.5), ({"a": 1, "b": 1}, 100)):
+        with pytest.raises(ValueError):
+            mixing.source_passes(tried, max_repeats=most, entropy=0.3)
+
+
 def test_token_rollup_follows_changes_and_ignores_a_repeated_commit(spark, odd_docs, scratch):
     rollup = token_rollup.TokenRollup(scratch + "/rollup")
     rollup.commit(token_rollup.inserts(odd_docs), "1", RANKS, "v1")
