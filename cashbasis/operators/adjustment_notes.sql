@@ -49,7 +49,7 @@ prior_lines AS (
     SELECT year_id, adjustment, id,
            CASE WHEN target_paid <> 0 AND (source_doctype IN ('K', 'R') OR (source_doctype = 'C' AND s_id > 0))
                 THEN source_doctype || '-' || source_docnumber || ' / '
-                     || CAST(CASE WHEN source_doctype IN ('K', 'R') AND s_id IS NULL THEN postdate ELSE s_docdate END AS VARCHAR)
+                     || CAST(CASE WHEN source_doctype IN ('K', 'R') THEN coalesce(s_docdate, postdate) ELSE s_docdate END AS VARCHAR)
                      || ' / ' || format('{:,.2f}', target_paid) || ' applied to ' || target_doctype || '-' || target_docnumber
                      || ' / ' || CAST(target_docdate AS VARCHAR) || ' on ' || CAST(postdate AS VARCHAR) || chr(10)
                 ELSE '' END AS line

@@ -59,9 +59,8 @@ def _application_line(side: Side) -> Column:
     listed = F.col("source_doctype").isin(*side.listed_sources)
     credit = (F.col("source_doctype") == F.lit("C")) & (F.col("source_item_id") > 0)
     shown = (F.col("target_paid") != F.lit(0)) & (listed | credit)
-    source_date = F.when(listed & F.col("source_item_id").isNull(), F.col("postdate")).otherwise(
-        F.col("source_docdate")
-    )
+    # Cash and deposits without a dated source item show the day they were posted.
+    source_date = F.coalesce(F.col("source_docdate"), F.when(listed, F.col("postdate")))
     text = F.concat(
         F.col("source_doctype"), F.lit("-"), F.col("source_docnumber"), F.lit(" / "),
         iso_date(source_date), F.lit(" / "), money(F.col("target_paid")), F.lit(" applied to "),

@@ -145,17 +145,24 @@ class BookStore:
     def load(self, spark: SparkSession) -> Books:
         """The books as they stand after every posting in this store."""
         base = self.base_books(spark)
-        ledger, years, periods = base.ledger, base.fiscal_years, base.periods
+        ledger, years = base.ledger, base.fiscal_years
         posted = self.read_or_none(spark, "ledger", SCHEMAS["ledger"])
         if posted is not None:
             ledger = ledger.unionByName(posted)
         year_status = self.read_or_none(spark, "year_status", YEAR_STATUS)
         if year_status is not None:
             years = _apply_status(years, year_status, "year_id")
-        period_status = self.read_or_none(spark, "period_status", PERIOD_STATUS)
-        if period_status is not None:
-            periods = _apply_status(periods, period_status, "period_id")
-        return base.with_tables(ledger=ledger, fiscal_years=years, periods=periods)
+        return base.with_tables(ledger=ledger, fiscal_years=years, periods=self.periods(spark))
+
+    def periods(self, spark: SparkSession, before_step: int | None = None) -> DataFrame:
+        """The accounting periods with their newest status, or that from before a step."""
+        periods = self.base_books(spark).periods
+        status = self.read_or_none(spark, "period_status", PERIOD_STATUS)
+        if status is None:
+            return periods
+        if before_step is not None:
+            status = status.filter(F.col("step") < F.lit(before_step))
+        return _apply_status(periods, status, "period_id")
 
     def next_step(self, spark: SparkSession) -> int:
         """One more than the greatest step of any staged run."""
