@@ -8,7 +8,7 @@ books before and after a close.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbasis.functions.text import DOC_PREFIX
@@ -32,6 +32,39 @@ def ledger_account_totals(ledger: DataFrame, fiscal_years: DataFrame) -> DataFra
     )
 
 
+def cash_basis_trial_balance(ledger: DataFrame, fiscal_years: DataFrame) -> DataFrame:
+    """Every account's movement and balance at each year's end, on accrual and on cash basis.
+
+    Cash basis counts every line; accrual basis leaves out the lines numbered
+    like adjustments (exact case), reversals included.  An account appears from
+    the first year end on or after its first line; no account is reset.
+
+    The ledger is scanned once and summed per account and day, map side first.
+    Only these daily sums, whose number is bounded by accounts and days, are
+    then repeated for the year ends that they count towards.
+    """
+    adjusting = F.coalesce(F.col("docnumber").startswith(DOC_PREFIX), F.lit(False))
+    daily = ledger.groupBy("account_id", "distdate").agg(
+        F.coalesce(F.sum(F.when(~adjusting, F.col("amount"))), F.lit(0)).alias("accrual"), F.sum("amount").alias("cash")
+    )
+    years = fiscal_years.select("year_id", "start_date", "end_date")
+    # One row per fiscal year: held as literals beside each daily sum.
+    ends = F.array(*[
+        F.struct(F.lit(y).cast("bigint").alias("year_id"), F.lit(s).alias("start"), F.lit(e).alias("end"))
+        for y, s, e in years.collect()
+    ])
+    placed = daily.withColumn("_year", F.explode(F.filter(ends, lambda y: F.col("distdate") <= y["end"])))
+    in_year = F.col("distdate") >= F.col("_year.start")
+
+    def total(value: Column, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(TOTAL).alias(name)
+
+    return placed.groupBy(F.col("_year.year_id").alias("year_id"), "account_id").agg(
+        total(F.when(in_year, F.col("accrual")), "accrual_net"), total(F.when(in_year, F.col("cash")), "cash_net"),
+        total(F.col("accrual"), "accrual_balance"), total(F.col("cash"), "cash_balance"),
+    )
+
+
 def cash_adjustment_account_net(ledger: DataFrame, fiscal_years: DataFrame) -> DataFrame:
     """Per fiscal year and account: net of all adjustments and reversals (exact-case prefix)."""
     lines = ledger.filter(F.col("docnumber").startswith(DOC_PREFIX)).select(

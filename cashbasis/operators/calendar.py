@@ -171,6 +171,16 @@ def default_first_year(fiscal_years: DataFrame, as_of: dt.date | Column | None =
     return one.select(matches.scalar().cast("bigint").alias("year_id"))
 
 
+def with_defaults(settings: Settings, fiscal_years: DataFrame, as_of: dt.date | None = None) -> Settings:
+    """``settings`` with what a newly set-up company has not chosen filled in.
+
+    An unset ``enabled`` becomes true and an unset first year the open one that
+    contains ``as_of``; given settings stay.
+    """
+    enabled = True if settings.enabled is None else settings.enabled
+    return with_first_year(dataclasses.replace(settings, enabled=enabled), fiscal_years, as_of)
+
+
 def with_first_year(settings: Settings, fiscal_years: DataFrame, as_of: dt.date | None = None) -> Settings:
     """``settings`` with an unset first year filled by ``default_first_year``.
 

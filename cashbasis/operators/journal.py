@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashbasis.functions.text import counter_text, iso_date
+from cashbasis.functions.text import DETAIL_HEADER, counter_text, iso_date
 from cashbasis.operators.calendar import FiscalCalendar, last_periods, year_table
-from cashbasis.operators.detail import ADJUSTMENTS, adjustment_summaries, all_detail
+from cashbasis.operators.detail import ADJUSTMENTS, NOTES_BLOCK, adjustment_summaries, all_detail
 from cashbasis.operators.numbering import prefix_counters
 from cashbasis.settings import MissingPeriodError, Settings, UnsetAccountError
 from cashbasis.sources.books import Books
@@ -61,9 +61,15 @@ def journal_lines(
     ``account_id`` is NULL where the needed account is not configured
     (``check_accounts`` turns that into an error). 
     """
-    summaries = adjustment_summaries(all_detail(books, settings, years)).filter(
-        F.col("total").isNotNull() & (F.col("total") != F.lit(0))
-    )
+    return lines_of_totals(adjustment_summaries(all_detail(books, settings, years)), settings, years).drop("adjustment")
+
+
+def lines_of_totals(summaries: DataFrame, settings: Settings, years: DataFrame | FiscalCalendar) -> DataFrame:
+    """The line pairs of (year_id, adjustment, total, text) rows, with the adjustment each line is for.
+
+    ``notes`` is the line's own heading followed by ``text``.
+    """
+    summaries = summaries.filter(F.col("total").isNotNull() & (F.col("total") != F.lit(0)))
     order = F.create_map(*[x for i, p in enumerate(LINE_PAIRS) for x in (F.lit(p.adjustment), F.lit(i))])
     pairs = F.array(*[
         F.struct(
@@ -91,7 +97,7 @@ def journal_lines(
         F.lit(" Cash Accounting Adjustment; "), F.col("_line.reason"), F.col("text"),
     )
     return exploded.select(
-        "year_id", "start_date", "end_date",
+        "year_id", "start_date", "end_date", "adjustment",
         (F.col("_pair") * 2 - 1 + F.col("_line.half")).cast("int").alias("line_no"),
         F.col("_line.account_id").alias("account_id"),
         (F.col("total") * F.col("_line.sign")).cast("decimal(18,2)").alias("amount"),
@@ -99,6 +105,48 @@ def journal_lines(
     )
 
 
+def journal_note_pages(
+    detail: DataFrame, settings: Settings, years: DataFrame | FiscalCalendar, lines_per_page: int = 100
+) -> DataFrame:
+    """The journal lines' notes in pages of at most ``lines_per_page`` detail lines, none left out.
+
+    ``detail`` is ``all_detail`` written as a table, as it is read twice.  Lines
+    are numbered within blocks of ids by many tasks; running counts over the
+    blocks turn that into one numbering per year and adjustment.  No whole
+    notes text is ever built.
+
+    Columns: year_id, line_no, page, pages, account_id, notes.
+    """
+    group = ["year_id", "adjustment"]
+    texts = detail.withColumn("_block", F.floor(F.col("id") / F.lit(NOTES_BLOCK)))
+    printed = texts.filter(F.col("line") != F.lit(""))
+    counts = printed.groupBy(*group, "_block").agg(F.count(F.lit(1)).alias("_lines"))
+    before = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_block", F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_before"))
+    in_block = F.row_number().over(Window.partitionBy(*group, "_block").orderBy("id"))
+    page = F.floor((F.col("_rank") + F.col("_before") - 1) / F.lit(lines_per_page)) + 1
+    paged = printed.withColumn("_rank", in_block).join(offsets, [*group, "_block"]).select(*group, page.alias("page"), "id", "line")
+
+    heads = detail.groupBy(*group).agg(
+        F.sum("counted").cast(TOTAL).alias("total"),
+        F.max(F.when(F.col("line").isNotNull(), F.lit(DETAIL_HEADER))).alias("text"),
+        F.count(F.when(F.col("line") != F.lit(""), F.lit(1))).alias("_printed"),
+    )
+    pages = F.greatest(F.lit(1), F.ceil(F.col("_printed") / F.lit(lines_per_page))).alias("pages")
+    # Every note has a first page, also one without detail lines.
+    first = heads.select(*group, F.lit(1).alias("page"), F.lit(None).cast("bigint").alias("id"), F.lit("").alias("line"))
+    texts_of_pages = paged.unionByName(first).groupBy(*group, "page").agg(
+        F.expr("listagg(line, '') WITHIN GROUP (ORDER BY id)").alias("_text")
+    )
+    # Eight lines per fiscal year at most.
+    lines = lines_of_totals(heads, settings, years).join(heads.select(*group, pages), group)
+    return texts_of_pages.join(F.broadcast(lines), group).select(
+        "year_id", "line_no", F.col("page").cast("int").alias("page"), F.col("pages").cast("int").alias("pages"),
+        "account_id",
+        F.when(F.col("page") == 1, F.concat("notes", "_text")).otherwise(F.col("_text")).alias("notes"),
+    )
+
+
 def check_accounts(lines: DataFrame) -> None:
     """Fail if a line needs an adjustment account that is not configured."""
     if not lines.filter(F.col("account_id").isNull()).isEmpty():
@@ -168,5 +216,6 @@ def years_with_lines(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "ADJUSTMENTS", "LINE_PAIRS", "assign_doc_numbers", "assign_sequences",
-    "check_accounts", "check_periods", "journal_lines", "period_actions", "years_with_lines",
+    "check_accounts", "check_periods", "journal_lines", "journal_note_pages", "lines_of_totals", "period_actions",
+    "years_with_lines",
 ]

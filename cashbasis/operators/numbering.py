@@ -13,7 +13,7 @@ reduce them to one row per prefix before meeting the (small) year table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbasis.operators.calendar import year_table
@@ -122,6 +122,61 @@ def taken_doc_numbers(ledger: DataFrame, years: DataFrame) -> DataFrame:
     )
 
 
+def adjustment_number_gaps(ledger: DataFrame) -> DataFrame:
+    """Missing, reused, wrapped and stray adjustment numbers in the ledger.
+
+    * ``missing``: a longest run of numbers of one prefix that no line carries,
+      between 001 and the greatest carried one;
+    * ``reused``: a number that two or more journals carry, reversals aside;
+    * ``wrapped``: a number ending in 000, which follows 999;
+    * ``stray``: a number that starts like an adjustment's, in any case, but
+      isn't of the form prefix, hyphen and three digits.
+
+    Columns: kind, first_docnumber, last_docnumber, journals.  Only lines
+    numbered like adjustments are read past the scan, and they are reduced to
+    one row per number before the runs are looked for.
+    """
+    lines = ledger.filter(F.substring(F.upper(F.col("docnumber")), 1, len(DOC_PREFIX)) == F.lit(DOC_PREFIX))
+    journals = lines.groupBy("sequence").agg(
+        F.collect_set("docnumber").alias("_numbers"),
+        F.coalesce(F.max(F.col("notes").startswith(REVERSAL_NOTE)), F.lit(False)).alias("_reversal"),
+    )
+    carried = (
+        journals.select(F.explode("_numbers").alias("docnumber"), "_reversal")
+        .groupBy("docnumber")
+        .agg(F.count(F.lit(1)).alias("journals"), F.count(F.when(~F.col("_reversal"), F.lit(1))).alias("_new"))
+        .withColumn("_proper", F.col("docnumber").rlike(rf"\A{DOC_PREFIX}[0-9]{{4}}-[0-9]{{3}}\z"))
+        .withColumn("_n", F.when(F.col("_proper"), F.substring("docnumber", -3, 3).cast("int")))
+    )
+    kinds = F.filter(
+        F.array(
+            F.when(~F.col("_proper"), F.lit("stray")),
+            F.when(F.col("_proper") & (F.col("_new") > 1), F.lit("reused")),
+            F.when(F.col("_n") == 0, F.lit("wrapped")),
+        ),
+        lambda kind: kind.isNotNull(),
+    )
+    odd = carried.select(
+        F.explode(kinds).alias("kind"), F.col("docnumber").alias("first_docnumber"),
+        F.col("docnumber").alias("last_docnumber"), "journals",
+    )
+    prefix = F.substring("docnumber", 1, PREFIX_LENGTH)
+    previous = F.coalesce(F.lag("_n").over(Window.partitionBy("_prefix").orderBy("_n")), F.lit(0))
+    runs = (
+        carried.filter("_n > 0")
+        .select(prefix.alias("_prefix"), "_n")
+        .withColumn("_previous", previous)
+        .filter("_n - _previous > 1")
+    )
+    missing = runs.select(
+        F.lit("missing").alias("kind"),
+        F.concat("_prefix", F.lit("-"), counter_text(F.col("_previous") + 1)).alias("first_docnumber"),
+        F.concat("_prefix", F.lit("-"), counter_text(F.col("_n") - 1)).alias("last_docnumber"),
+        F.lit(0).cast("bigint").alias("journals"),
+    )
+    return missing.unionByName(odd)
+
+
 def adjustment_history(ledger: DataFrame) -> DataFrame:
     """One row per journal numbered like an adjustment (prefix in any case)."""
     lines = ledger.filter(

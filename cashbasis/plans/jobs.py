@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashbasis.operators import adjustments as adj
-from cashbasis.operators import audit, calendar, detail, guard, journal, numbering
+from cashbasis.operators import audit, calendar, detail, guard, journal, numbering, subledger
 from cashbasis.plans import closing, runbook
 from cashbasis.streaming import settlements as streaming
 from cashbasis.plans.adjustment import cash_basis_adjustment as _adjustment
@@ -27,6 +27,7 @@ from cashbasis.plans.adjustment import reverse_adjustment as _reversal
 from cashbasis.settings import Settings
 from cashbasis.sources.books import load_books as read_books
 from cashbasis.sources.books import load_report, table_path
+from cashbasis.sources.checkpoint import materialize
 from cashbasis.sources.store import BookStore, new_run_dir
 
 
@@ -156,6 +157,24 @@ def year_end_open_balance(spark: SparkSession, books_dir: str, settings: Setting
     return adj.year_end_open_balance(_books(spark, books_dir), settings)
 
 
+# Subledgers at past dates
+
+def year_end_subledger(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
+    """Write both subledgers as they stood at each year's end (partitioned by side and year) and read them back."""
+    path = new_run_dir(spark, "year-end-subledger")
+    subledger.write_year_end_subledger(_books(spark, books_dir), settings, path)
+    columns = (
+        "side string, year_id bigint, id bigint, party_id bigint, doctype string, docnumber string, docdate date, "
+        "distdate date, amount decimal(18,2), paid decimal(28,2), balance decimal(28,2)"
+    )
+    return _typed(spark.read.schema(columns).parquet(path), columns)
+
+
+def cash_basis_proof(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
+    """Converted revenue and expense against the cash applied, per side and year, with the part due to late closes."""
+    return subledger.cash_basis_proof(_books(spark, books_dir), settings)
+
+
 # Audit detail
 
 def ar_open_detail(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
@@ -297,6 +316,16 @@ def journal_lines(
     return _typed(lines, "year_id bigint, line_no int, account_id bigint, amount decimal(18,2), notes string")
 
 
+def journal_notes_capped(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
+    """The journal lines' complete notes, in pages of at most 100 detail lines."""
+    b = _books(spark, books_dir)
+    chosen = _close_years(b, settings, years)
+    lines = materialize(detail.all_detail(b, settings, chosen), "detail-lines")
+    return journal.journal_note_pages(lines, settings, chosen)
+
+
 def _years_with_lines(b, settings: Settings, years: Sequence[int]):
     return journal.years_with_nonzero_totals(adj.adjustment_totals(b, settings, _close_years(b, settings, years)))
 
@@ -379,6 +408,43 @@ def reclose_year(
     )
 
 
+def restate_closed_years(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.RESTATE_YEARS
+) -> DataFrame:
+    """Reverse closed years' adjustments, post new ones, and show per account what changed."""
+    return closing.restate_years(spark, _store(spark, books_dir, "restate-years"), settings, years)
+
+
+def first_close_after_setup(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.NEW_COMPANY,
+    years: Sequence[int] = runbook.CLOSE_YEARS, setup_day: dt.date = runbook.SETUP_DAY,
+) -> DataFrame:
+    """A new company's first close: missing settings get their defaults first; the ledger lines it added."""
+    store = _store(spark, books_dir, "first-close")
+    complete = calendar.with_defaults(settings, store.load(spark).fiscal_years, setup_day)
+    closing.close_years(spark, store, complete, years)
+    return _typed(
+        closing.posted_by_run(spark, store),
+        "year_id bigint, sequence bigint, docnumber string, line_no int, source string, doctype string, "
+        "account_id bigint, amount decimal(18,2), distdate date, notes string",
+    )
+
+
+def cash_basis_trial_balance(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
+    """Post the close years' journal, then every account's movement and balance on accrual and cash basis."""
+    ledger = post_journal(spark, books_dir, settings, years)
+    return audit.cash_basis_trial_balance(ledger, _books(spark, books_dir).fiscal_years)
+
+
+def adjustment_number_gaps(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
+    """Missing, reused, wrapped and stray adjustment numbers once the close years' journal is posted."""
+    return numbering.adjustment_number_gaps(post_journal(spark, books_dir, settings, years))
+
+
 def close_years_in_order(
     spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.IN_ORDER_YEARS
 ) -> DataFrame:

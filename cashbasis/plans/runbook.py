@@ -40,3 +40,14 @@ IN_ORDER_YEARS = (8, 9, 10)
 
 # Date whose open fiscal year is the default first cash-basis year.
 FIRST_YEAR_AS_OF = dt.date(2024, 6, 15)
+
+# Closed years whose subledgers were corrected and whose adjustments are posted anew.
+RESTATE_YEARS = (3, 4, 5)
+
+# A newly set-up company: only its adjustment accounts are known yet.
+NEW_COMPANY = Settings(
+    enabled=None, first_year_id=None, ar_account=1195, revenue_account=4995, ap_account=2195, expense_account=6995
+)
+
+# The day that company is set up; the open year containing it becomes its first.
+SETUP_DAY = dt.date(2021, 9, 15)

@@ -132,3 +132,93 @@ def test_only_a_missing_folder_counts_as_an_empty_table(spark, scratch):
     Path(scratch, "ledger.parquet").write_text("made up for the test: not a Parquet file")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_there(spark, scratch + "/ledger.parquet")
+
+
+def _periods(store, spark):
+    return {r.period_id: r.closed for r in store.load(spark).periods.collect()}
+
+
+def test_close_leaves_each_period_as_it_was(spark, scratch):
+    store = _store(spark, scratch)
+    before = _periods(store, spark)
+    assert before[22] is False and before[32] is True
+    closing.close_years(spark, store, SETTINGS, [2, 3])
+    assert _periods(store, spark) == before
+    closing.reopen_years(spark, store, SETTINGS, [3])
+    closing.close_years(spark, store, SETTINGS, [3])
+    # The reopening left the period open, so the second close does, too.
+    assert _periods(store, spark) == before | {32: False}
+
+
+def test_year_status_is_written_last(spark, scratch, monkeypatch):
+    store = _store(spark, scratch)
+    record = closing.record_periods
+
+    def stop_before_closing(spark, store, run, closed):
+        if closed:
+            raise RuntimeError("stopped by the test")
+        record(spark, store, run, closed)
+
+    monkeypatch.setattr(closing, "record_periods", stop_before_closing)
+    with pytest.raises(RuntimeError, match="stopped"):
+        closing.close_years(spark, store, SETTINGS, [3])
+    assert _closed(store, spark)[3] is False and _periods(store, spark)[32] is False
+    monkeypatch.undo()
+    closing.resume_unfinished_runs(spark, store)
+    assert _closed(store, spark)[3] is True and _periods(store, spark)[32] is True
+
+
+def _late_payment():
+    """The small ledger with one more payment for item 6, found after year 3 was closed."""
+    from books_fixture import ar_applications
+
+    late = (20, "K", "520", -1, 6, "I", "0901", m("5.00"), d("2018-12-30"), d("2018-12-30"), False)
+    return [*ar_applications(), late]
+
+
+def _corrected_store(spark, scratch):
+    """Years 2 and 3 closed on the small ledger; then the books get a late payment."""
+    first = _store(spark, os.path.join(scratch, "first"))
+    closing.close_years(spark, first, SETTINGS, [2, 3])
+    corrected = write_books(spark, os.path.join(scratch, "corrected"), ar_applications=_late_payment())
+    return BookStore(source=corrected, postings=first.postings)
+
+
+def _restated(rows):
+    return {(r.year_id, r.account_id): tuple(r)[2:] for r in rows}
+
+
+def test_restating_closed_years_shows_what_changed(spark, scratch):
+    store = _corrected_store(spark, scratch)
+    found = _restated(closing.restate_years(spark, store, SETTINGS, [2, 3, 4]).collect())
+    assert {year for year, _ in found} == {2, 3}  # year 4 is not closed
+    assert found[3, 1190] == ("CSHACC-2018-001", "CSHACC-2018-002", m("610.00"), m("605.00"), m("-5.00"))
+    assert found[3, 4990] == ("CSHACC-2018-001", "CSHACC-2018-002", m("-610.00"), m("-605.00"), m("5.00"))
+    assert all(found[2, account][-1] == 0 for account in (1190, 4990, 2190, 6990) if (2, account) in found)
+    assert _closed(store, spark)[2] is True and _closed(store, spark)[3] is True
+    added = store.posted_ledger(spark).filter("sequence > 2").groupBy("account_id").agg(F.sum("amount").alias("net"))
+    change = {account: sum(v[-1] for (_, a), v in found.items() if a == account) for _, account in found}
+    assert {r.account_id: r.net for r in added.collect()} == change
+
+
+def test_restatement_stopped_half_way_ends_with_the_years_closed(spark, scratch):
+    store = _corrected_store(spark, scratch)
+    runs = closing.plan_restatement(spark, store, SETTINGS, [3])
+    closing.finish_run(spark, store, runs[0])  # the job stops after the reversal
+    assert _closed(store, spark)[3] is False
+    assert [run.kind for run in closing.resume_unfinished_runs(spark, store)] == [closing.CLOSE]
+    assert _closed(store, spark)[3] is True
+    assert _restated(closing.restated_accounts(spark, store, runs).collect())[3, 1190][-1] == m("-5.00")
+    assert closing.restate_years(spark, store, SETTINGS, [4]).count() == 0
+
+
+def test_restatement_that_cannot_close_reopens_nothing(spark, scratch):
+    import dataclasses
+
+    from cashbasis.settings import UnsetAccountError
+
+    store = _corrected_store(spark, scratch)
+    lines = store.posted_ledger(spark).count()
+    with pytest.raises(UnsetAccountError):
+        closing.restate_years(spark, store, dataclasses.replace(SETTINGS, revenue_account=-1), [3])
+    assert _closed(store, spark)[3] is True and store.posted_ledger(spark).count() == lines
