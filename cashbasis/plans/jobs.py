@@ -10,12 +10,14 @@ read back; the books folder itself is never changed.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cashbasis.operators import adjustments as adj
 from cashbasis.operators import audit, calendar, detail, guard, journal, numbering, subledger
@@ -24,7 +26,7 @@ from cashbasis.streaming import settlements as streaming
 from cashbasis.plans.adjustment import cash_basis_adjustment as _adjustment
 from cashbasis.sources.literal import literal_table
 from cashbasis.plans.adjustment import reverse_adjustment as _reversal
-from cashbasis.settings import Settings
+from cashbasis.settings import UNSET_ACCOUNT, Settings, UnsetAccountError
 from cashbasis.sources.books import load_books as read_books
 from cashbasis.sources.books import load_report, table_path
 from cashbasis.sources.checkpoint import materialize
@@ -430,6 +432,30 @@ def first_close_after_setup(
     )
 
 
+def close_years_with_unset_account(
+    spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
+) -> DataFrame:
+    """Try the close with each adjustment account unset in turn: whether it refuses, and what it changed."""
+    accounts = ("ar_account", "revenue_account", "ap_account", "expense_account")
+    books = _books(spark, books_dir)
+    lines = _adjustment(books, settings, years).groupBy("account_id").count().collect()  # one row per account
+    needed = {r.account_id: r["count"] for r in lines}
+    rows = []
+    for account in accounts:
+        store = _store(spark, books_dir, "unset-account")
+        try:
+            closing.close_years(spark, store, dataclasses.replace(settings, **{account: UNSET_ACCOUNT}), years)
+            refused = False
+        except UnsetAccountError:
+            refused = True
+        before = books.fiscal_years.filter("closed = false").select("year_id")
+        closed = store.load(spark).fiscal_years.filter("closed").join(before, "year_id").count()
+        added = store.posted_ledger(spark).count()
+        rows.append((account, needed.get(getattr(settings, account), 0), refused, added, closed))
+    schema = "setting string, needed bigint, refused boolean, lines_added bigint, years_closed bigint"
+    return literal_table(spark, rows, T.StructType.fromDDL(schema))
+
+
 def cash_basis_trial_balance(
     spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY, years: Sequence[int] = runbook.CLOSE_YEARS
 ) -> DataFrame:
