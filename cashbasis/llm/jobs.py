@@ -1,7 +1,7 @@
 """The text and vector jobs on a folder of corpus tables.
 
 Each is a function of ``(spark, folder)``; the folder holds ``documents``,
-``labels``, ``pages`` and ``embeddings`` as Parquet tables.  Vocabulary files
+``labels``, ``pages``, ``embeddings`` and ``benchmark`` as Parquet tables.  Vocabulary files
 are read from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -19,7 +19,10 @@ from cashbasis.llm import (
     mixing,
     packing,
     page_text,
+    quality,
+    resampling,
     similar_texts,
+    source_audit,
     token_rollup,
     toxicity,
     vector_graph,
@@ -111,3 +114,28 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     text = page_text.main_text(F.col("html"), page_text.learn_labeller(pages))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ, pair by pair, and the 50 terms each overuses most."""
+    return source_audit.source_divergence(read_table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn to resemble the benchmark texts."""
+    docs, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    return resampling.resample_documents(docs, target, percent=10)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learnt from four fifths of the labelled documents."""
+    docs = read_table(spark, folder, "documents")
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    described = materialize(
+        docs.select("doc_id", held_out.alias("held_out"), quality.document_statistics(F.col("text")).alias("statistics")),
+        "text-statistics",
+    )
+    model = quality.learn_quality(described, read_table(spark, folder, "labels").filter(~held_out))
+    return described.select(
+        "doc_id", "held_out", quality.quality_score(F.col("statistics"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
