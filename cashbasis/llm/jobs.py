@@ -85,12 +85,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens per source and language after the documents labelled as low quality are taken out again."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")
+    counted = materialize(token_rollup.counted(docs, vocabulary_file("byte_bpe_50k.tiktoken")), "token-counts")
     poor = read_table(spark, folder, "labels").filter("quality = 0").select("doc_id").distinct()
-    ranks = vocabulary_file("byte_bpe_50k.tiktoken")
     rollup = token_rollup.TokenRollup(new_run_dir(spark, "token-rollup"))
-    rollup.commit(token_rollup.inserts(docs), "load", ranks, "byte_bpe_50k")
-    rollup.commit(token_rollup.deletes(docs.join(poor, "doc_id", "left_semi")), "low-quality", ranks, "byte_bpe_50k")
+    rollup.commit(token_rollup.inserts(counted), "load", "byte_bpe_50k")
+    rollup.commit(token_rollup.deletes(counted.join(poor, "doc_id", "left_semi")), "low-quality", "byte_bpe_50k")
     return rollup.totals(spark)
 
 

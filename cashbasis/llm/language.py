@@ -16,7 +16,6 @@ text is ``und``.
 
 from __future__ import annotations
 
-import functools
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -29,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashbasis.llm.tables import hash_share
+from cashbasis.llm.worker_cache import worker_cache
 from cashbasis.sources.checkpoint import materialize
 
 UNDETERMINED = "und"
@@ -173,10 +173,9 @@ class _Scorer(dict):
         return [self.table[r].sum(axis=0) if there else None for r, there in zip(rows, lettered)]
 
 
-@functools.lru_cache(maxsize=1)
 def _scorer(model: LanguageModel) -> _Scorer:
-    """This process's scorer: the words that one task has met serve the next."""
-    return _Scorer(model)
+    """This worker's scorer: the words that one task has met serve the next."""
+    return worker_cache(model, lambda: _Scorer(model))
 
 
 def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, rounds: int = 2) -> LanguageModel:
@@ -220,7 +219,9 @@ def learn_languages(docs: DataFrame, model_file: str, sample: int = 1_000, round
                         total[k] += lattice.expected(parts, np.array(times, float), k)
             for k, lang in enumerate(languages):
                 there = np.flatnonzero(total[k, 1:])
-                yield pd.DataFrame({"lang": lang, "piece": [lattice.pieces[i] for i in there], "n": total[k, there + 1]})
+                if len(there):
+                    names = [lattice.pieces[i] for i in there]
+                    yield pd.DataFrame({"lang": lang, "piece": names, "n": total[k, there + 1]})
 
         # One row for each piece of the vocabulary and language at most.
         found = words.mapInPandas(expect, "lang string, piece string, n double").groupBy("lang", "piece")

@@ -25,6 +25,9 @@ from pyspark.sql import types as T
 from cashbasis.llm.tokens import encoder
 from cashbasis.sources.checkpoint import materialize
 
+#: Token ids that a task gathers before it hands their pieces on.
+IDS_AT_ONCE = 1 << 20
+
 RUN_SCHEMA = (
     "run_length int, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 )
@@ -54,10 +57,14 @@ def token_pieces(
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder(ranks_file)
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if held > IDS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=schema.names)
+                    rows, held = [], 0
                 ids = encode.id_bytes(text) + end
                 total = len(ids) // 4
+                held += total
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
                 for number, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
                     part = ids[4 * start : 4 * stop]

@@ -20,7 +20,6 @@ an empty table, or one whose texts are all too short, has no winners.
 
 from __future__ import annotations
 
-import functools
 import math
 import zlib
 from collections.abc import Iterator
@@ -31,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbasis.llm.tables import term_lists
+from cashbasis.llm.worker_cache import worker_cache
 from cashbasis.sources.checkpoint import materialize
 
 #: ASCII digits and letters and everything beyond ASCII belong to words.
@@ -55,14 +55,9 @@ class _Buckets(dict):
         return bucket
 
 
-@functools.lru_cache(maxsize=2)
-def _buckets(buckets: int) -> _Buckets:
-    return _Buckets(buckets)
-
-
 def text_features(text: str | None, buckets: int, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """The number of words, and the bucket of each run of 1 to ``longest`` words, for each piece of a text."""
-    bucket, last = _buckets(buckets), []
+    bucket, last = worker_cache(("buckets", buckets), lambda: _Buckets(buckets)), []
     for words in term_lists(text, WORD_BYTES):
         features = list(words)
         joined = last + words  # runs may begin in the piece before

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cashbasis.llm.graph import components
 from cashbasis.llm.tables import free_name
+from cashbasis.llm.worker_cache import free_worker
 from cashbasis.sources.checkpoint import materialize
 
 TREES = 20
@@ -156,6 +157,7 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
 
     @F.pandas_udf("array<long>")
     def labels_of(texts: pd.Series) -> pd.Series:
+        free_worker()
         sets = [shingles(t) for t in texts]
         return pd.Series([tree_labels(s, prefix) if len(s) else None for s in sets], dtype=object)
 
@@ -210,6 +212,7 @@ def similar_classes(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     keys = ["tree", "node", "low", "high"]
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         found = []
         for cell in _cells(batches, keys):
             if len(cell) > 1:

@@ -7,7 +7,7 @@ per (source, lang, tokenizer) and written under its batch id.  Totals are the
 sum of all deltas, so earlier documents are never read again.
 
 A batch is committed by writing its folder whole; committing a batch id again,
-after a failure or by mistake, replaces the same folder and changes nothing.
+after a failure or with corrected rows, replaces the same folder.
 
 Defined cases: a null or empty text has no tokens but counts as a document;
 null source or language is a group of its own; repeated rows count each time;
@@ -17,6 +17,7 @@ groups whose documents have all been deleted are left out of the totals.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,14 +40,24 @@ def token_count(text: Column, ranks_file: str) -> Column:
     return count(text)
 
 
-def inserts(docs: DataFrame) -> DataFrame:
-    """Changes that add every row of ``docs`` (source, lang, text)."""
-    return docs.select("source", "lang", "text", F.lit(1).alias("sign"))
+def counted(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """Every row of ``docs`` with its text replaced by its number of ``tokens``.
 
+    Write the result before it is used more than once: texts are then read and
+    counted a single time, and only narrow rows meet in joins.
+    """
+    tokens = token_count(F.col("text"), ranks_file).alias("tokens")
+    return docs.select(*[c for c in docs.columns if c not in ("text", "tokens")], tokens)
 
-def deletes(docs: DataFrame) -> DataFrame:
-    """Changes that take every row of ``docs``, with the text it was counted with, away."""
-    return docs.select("source", "lang", "text", F.lit(-1).alias("sign"))
+
+def inserts(documents: DataFrame) -> DataFrame:
+    """Changes that add every row of ``documents`` (source, lang, tokens)."""
+    return documents.select("source", "lang", "tokens", F.lit(1).alias("sign"))
+
+
+def deletes(documents: DataFrame) -> DataFrame:
+    """Changes that take every row of ``documents``, with the tokens it was counted with, away."""
+    return documents.select("source", "lang", "tokens", F.lit(-1).alias("sign"))
 
 
 def revisions(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -60,27 +71,16 @@ class TokenRollup:
 
     folder: str
 
-    def commit(self, changes: DataFrame, batch_id: str, ranks_file: str, tokenizer: str) -> None:
-        """Add a batch of signed changes; a batch id counts once however often it is committed."""
-        delta = (
-            changes.select("source", "lang", "sign", token_count(F.col("text"), ranks_file).alias("n"))
-            .groupBy("source", "lang")
-            .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("n")).alias("tokens"))
-            .select(
-                F.col("source").cast("string"),
-                F.col("lang").cast("string"),
-                F.lit(tokenizer).alias("tokenizer"),
-                "documents",
-                "tokens",
-                F.lit(batch_id).alias("batch_id"),
-            )
+    def commit(self, changes: DataFrame, batch_id: str, tokenizer: str) -> None:
+        """Add a batch of signed changes; the latest commit of a batch id counts, also if it has no rows."""
+        delta = changes.groupBy("source", "lang").agg(
+            F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
         )
-        (
-            delta.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.folder)
+        named = delta.select(
+            F.col("source").cast("string"), F.col("lang").cast("string"), F.lit(tokenizer).alias("tokenizer"),
+            "documents", "tokens",
         )
+        named.write.mode("overwrite").parquet(f"{self.folder}/batch_id={quote(batch_id, safe='')}")
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Documents and tokens per source, language and tokenizer version, over all batches."""

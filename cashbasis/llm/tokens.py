@@ -9,12 +9,13 @@ faster than encoding every occurrence again.
 from __future__ import annotations
 
 import base64
-import functools
 import re
 
 import numpy as np
 import tiktoken
 
+from cashbasis.llm.worker_cache import worker_cache
+
 #: How this vocabulary's texts are split before merging (a published pattern).
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -61,7 +62,6 @@ class TokenEncoder(dict):
         return b"".join([self._whole(first), *map(self.__getitem__, rest)])
 
 
-@functools.lru_cache(maxsize=2)
 def encoder(ranks_file: str) -> TokenEncoder:
-    """This process's encoder for a vocabulary file in rank format."""
-    return TokenEncoder(ranks_file)
+    """This worker's encoder for a vocabulary file in rank format."""
+    return worker_cache(("tokens", ranks_file), lambda: TokenEncoder(ranks_file))

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashbasis.llm.tables import hash_share
+from cashbasis.llm.worker_cache import free_worker
 from cashbasis.sources.checkpoint import materialize
 
 #: Letters of other scripts that look like Latin ones, and the letters they stand for.
@@ -227,6 +228,7 @@ def match_density(text: Column, weights: dict[str, float], exceptions: frozenset
     @F.pandas_udf("double")
     def density(texts: pd.Series) -> pd.Series:
         if not made:
+            free_worker()
             made.append(_Matcher(weights, exceptions))
         return pd.Series([made[0].density(t) for t in texts], dtype="float64")
 

@@ -199,12 +199,17 @@ def test_entropy_below_the_natural_mix():
 
 
 def test_token_rollup_follows_changes_and_ignores_a_repeated_commit(spark, odd_docs, scratch):
+    counted = token_rollup.counted(odd_docs, RANKS)
+    assert {r.tokens for r in counted.filter("doc_id in (2, 3)").collect()} == {0}
     rollup = token_rollup.TokenRollup(scratch + "/rollup")
-    rollup.commit(token_rollup.inserts(odd_docs), "1", RANKS, "v1")
+    rollup.commit(token_rollup.inserts(counted), "1", "v1")
     before = rollup.totals(spark).agg(F.sum("documents"), F.sum("tokens")).first()
-    rollup.commit(token_rollup.inserts(odd_docs), "1", RANKS, "v1")
+    rollup.commit(token_rollup.inserts(counted), "1", "v1")
     assert rollup.totals(spark).agg(F.sum("documents"), F.sum("tokens")).first() == before
     assert before[0] == odd_docs.count()
-    assert before[1] == sum(len(encoder(RANKS).id_bytes(r.text)) // 4 for r in odd_docs.collect())
-    rollup.commit(token_rollup.revisions(odd_docs, odd_docs.filter("doc_id = 1")), "2", RANKS, "v1")
+    # Every row is replaced by the two copies of document 1.
+    rollup.commit(token_rollup.revisions(counted, counted.filter("doc_id = 1")), "2/late", "v1")
     assert [(r.source, r.documents) for r in rollup.totals(spark).collect()] == [("a", 2)]
+    # The same batch once more, found to hold nothing: its changes are gone.
+    rollup.commit(token_rollup.inserts(counted.filter("false")), "2/late", "v1")
+    assert rollup.totals(spark).agg(F.sum("documents"), F.sum("tokens")).first() == before
