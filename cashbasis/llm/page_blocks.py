@@ -10,8 +10,8 @@ from typing import NamedTuple
 #: out; all that it holds is hidden by itself.
 _HIDDEN = "script|style|noscript|template|svg|iframe|title|select|textarea|object"
 _MARKUP = re.compile(
-    r"<svg\b(?:[^>\"'/]++|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>"  # closed at once: empty
-    rf"|<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)"
+    r"<svg(?=[\s/])(?:[^>\"'/]++|/(?!>)|\"[^\"]*+\"|'[^']*+')*+/>"  # closed at once: empty
+    rf"|<!--.*?(?:-->|\Z)|<({_HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -26,6 +26,8 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a further one of their kind ends.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
+#: Elements around the whole page: their classes say nothing about a block.
+WHOLE_PAGE = frozenset(("html", "body"))
 
 
 class Block(NamedTuple):
@@ -81,7 +83,8 @@ def page_blocks(page: str | None) -> list[Block]:
         elif name not in VOID and name != "head":
             if name in SELF_CLOSING and any(n == name for n, _ in open_[-4:]):
                 close(name)
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])).lower() if "=" in found[4] else ""
+            named = "=" in found[4] and name not in WHOLE_PAGE
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])).lower() if named else ""
             open_.append((name, (name, *_WORD.findall(names)) if name not in INLINE else ()))
     add(page[at:])
     end_block()

@@ -37,6 +37,13 @@ ARTICLE_PATHS = (
     "article", "main", "main article", "div content", "div post", "div post content", "div article body",
     "div entry content", "section story", "div main content", "div main", "section article", "div story body",
 )
+#: What an article's text may stand in besides paragraphs.
+TEXT_PATHS = (
+    "ul li", "ol li", "ul li p", "dl dt", "dl dd", "table tr td", "table tbody tr td", "table tr th", "blockquote",
+    "blockquote p", "pre", "figure figcaption", "h2", "h3", "div", "section p",
+)
+#: Blocks of all pages that are labelled together, padding included: bounds a task's memory.
+BLOCKS_AT_ONCE = 16_384
 #: Containers of everything else.
 OTHER_PATHS = (
     "nav ul li", "nav", "header", "header nav", "footer", "aside", "aside p", "aside sidebar", "div sidebar",
@@ -95,12 +102,12 @@ class BlockLabeller:
             "out": random.normal(0, 0.2, 2 * HIDDEN + INPUTS).astype(np.float32),
         }
 
-    def _read(self, inputs: np.ndarray, mask: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """States after each block (time, page, unit), and what the gradient needs."""
+    def _read(self, inputs: np.ndarray, mask: np.ndarray, way: str, traced: bool) -> tuple[np.ndarray, list]:
+        """States after each block (time, page, unit), and, if ``traced``, what the gradient needs."""
         steps, pages, _ = inputs.shape
         gates_in = inputs @ self.weights["in" + way]
         state = memory = np.zeros((pages, HIDDEN), np.float32)
-        states, trace = np.zeros((steps, pages, HIDDEN), np.float32), [None] * steps
+        states, trace = np.zeros((steps, pages, HIDDEN), np.float32), [None] * (steps if traced else 0)
         for t in range(steps) if way == "f" else range(steps - 1, -1, -1):
             gates = gates_in[t] + state @ self.weights["re" + way]
             keep, take, show = np.split(_sigmoid(gates[:, : 3 * HIDDEN]), 3, axis=1)
@@ -108,14 +115,15 @@ class BlockLabeller:
             held = keep * memory + take * new
             shown = np.tanh(held)
             here = mask[t][:, None]
-            trace[t] = (state, memory, keep, take, show, new, shown)
+            if traced:
+                trace[t] = (state, memory, keep, take, show, new, shown)
             state, memory = here * show * shown, here * held  # padding leaves no trace
             states[t] = state
         return states, trace
 
-    def forward(self, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    def forward(self, inputs: np.ndarray, mask: np.ndarray, traced: bool = True) -> tuple[np.ndarray, np.ndarray, list]:
         """The probability of each block, the output layer's inputs, and both traces."""
-        (ahead, one), (back, two) = self._read(inputs, mask, "f"), self._read(inputs, mask, "b")
+        (ahead, one), (back, two) = self._read(inputs, mask, "f", traced), self._read(inputs, mask, "b", traced)
         last = np.concatenate([ahead, back, inputs], axis=2)
         return _sigmoid(last @ self.weights["out"]), last, [one, two]
 
@@ -168,14 +176,14 @@ class BlockLabeller:
 
     def label(self, pages: Sequence[np.ndarray], batch: int = 128) -> list[np.ndarray]:
         """For each page, which of its blocks belong to the article."""
-        order = sorted(range(len(pages)), key=lambda i: len(pages[i]))  # pages of like length go together
+        order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: len(pages[i]))
         result: list[np.ndarray] = [np.empty(0, bool)] * len(pages)
-        for start in range(0, len(order), batch):
-            part = [i for i in order[start : start + batch] if len(pages[i])]
-            if part:
-                found = self.forward(*padded([pages[i] for i in part]))[0]
-                for column, i in enumerate(part):
-                    result[i] = found[: len(pages[i]), column] >= 0.5
+        while order:  # pages of like length go together, the longest first
+            part = order[-max(1, min(batch, BLOCKS_AT_ONCE // len(pages[order[-1]]))) :]
+            del order[-len(part) :]
+            found = self.forward(*padded([pages[i] for i in part]), traced=False)[0]
+            for column, i in enumerate(part):
+                result[i] = found[: len(pages[i]), column] >= 0.5
         return result
 
 
@@ -213,11 +221,16 @@ def other_layout(
                 found.append((Block(path, text, len(text) * int(random.integers(2))), 0.0))
         return found
 
-    made = others(())
+    made, kind = others(()), ["p"]
     for block, label in zip(blocks, labels):
         if label:
-            kind = block.path[-1] if block.path[-1] not in ("article", "main") else "p"
-            made.append((Block((*outer, *home, kind), block.text, block.linked), 1.0))
+            if random.random() < 0.1:  # a list, table, quotation or the like begins or goes on
+                kind = TEXT_PATHS[random.integers(len(TEXT_PATHS))].split() if random.random() < 0.6 else ["p"]
+            text, linked = block.text, block.linked
+            if kind != ["p"] and random.random() < 0.5:  # often of short lines, some of them links
+                text = text[: random.integers(3, 80)].strip() or text
+                linked = len(text) * int(random.random() < 0.15)
+            made.append((Block((*outer, *home, *kind), text, linked), 1.0))
             if random.random() < 0.05:
                 made += others(home)
     made += (others(home) if random.random() < 0.5 else []) + others(())

@@ -85,7 +85,9 @@ def kept_terms(counts: DataFrame, least_documents: int) -> DataFrame:
     sizes = totals.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     block = F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / BLOCK))
     in_block = Window.partitionBy("lang", "block").orderBy("term")
-    return totals.join(sizes, "lang").withColumn("block", block).withColumn("place", F.row_number().over(in_block) - 1)
+    # Dealt by block, so that the terms of one language are not numbered by a single task.
+    dealt = totals.join(sizes, "lang").withColumn("block", block).repartition("lang", "block")
+    return dealt.withColumn("place", F.row_number().over(in_block) - 1)
 
 
 def count_sets(cells: DataFrame) -> DataFrame:

@@ -120,3 +120,39 @@ def test_main_text_of_other_layouts(spark, data_dir):
     assert [r.t for r in found.collect()] == [
         "The first paragraph of a story that goes on for a while.\nAnd a second one, with more to say.", "", "",
     ]
+
+
+def test_elements_that_only_begin_like_hidden_ones_hide_nothing():
+    page = "<main><p>One</p><svg-icon name=a></svg-icon><select-menu></select-menu><p>Two</p><title-bar>Three</title-bar></main>"
+    assert [b.text for b in page_blocks(page)] == ["One", "Two", "Three"]
+    assert page_blocks("<html class=no-js><body class='single right-sidebar'><p class=lead>Text")[0].path == ("html", "body", "p", "lead")
+
+
+def test_one_long_page_does_not_widen_the_others(monkeypatch):
+    shapes = []
+    forward = page_text.BlockLabeller.forward
+
+    def noted(self, inputs, mask, traced=True):
+        shapes.append(mask.shape)
+        return forward(self, inputs, mask, traced)
+
+    monkeypatch.setattr(page_text.BlockLabeller, "forward", noted)
+    monkeypatch.setattr(page_text, "BLOCKS_AT_ONCE", 100)
+    random = np.random.default_rng(1)
+    pages = [random.normal(size=(n, page_text.INPUTS)).astype(np.float32) for n in (3, 400, 0, 5, 2)]
+    together = page_text.BlockLabeller().label(pages)
+    assert max(steps * count for steps, count in shapes) == 400  # the long page by itself
+    for page, found in zip(pages, together):
+        assert len(found) == len(page) and (found == page_text.BlockLabeller().label([page])[0]).all()
+
+
+def test_lists_tables_and_quotations_belong_to_the_article(spark, data_dir):
+    weights = page_text.learn_labeller(spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet"))
+    line = "The third sentence of this report has a few more words than the second one."
+    page = (
+        "<html><body class='single right-sidebar'><nav><ul><li><a href=/>Home</a><li><a href=/b>About</a></ul></nav>"
+        f"<article><p>{line}</p><ul><li>First item of the list<li>Second item</ul><p>{line}</p><table><tr><td>Cell one"
+        f"<td>42</table><blockquote><p>{line}</p></blockquote><p>{line}</p></article><footer><p>Copyright</p></footer></body></html>"
+    )
+    found = spark.createDataFrame([(page,)], "html string").select(page_text.main_text(F.col("html"), weights).alias("t")).first().t
+    assert found.split("\n") == [line, "First item of the list", "Second item", line, "Cell one", "42", line, line]
