@@ -94,10 +94,11 @@ class _Matcher:
         return math.log1p(1000.0 * total / len(folded.split())) if total else 0.0
 
     def phrases(self, text: str) -> set[str]:
-        """Every matched word together with the word after it."""
+        """Every matched word together with the word after it; a word that ends the text gives none."""
         folded = fold(text)
         starts = {end - length + 2 for end, (length, _) in self.automaton.iter(folded)}
-        return {" ".join(folded[start : start + 80].split()[:2]) for start in starts}
+        found = {" ".join(folded[start : start + 80].split()[:2]) for start in starts}
+        return {phrase for phrase in found if " " in phrase}
 
 
 def _sketches(text: str) -> tuple[int, int]:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cashbasis.llm import quality, resampling, source_audit
+from cashbasis.llm import quality, resampling, source_audit, toxicity
 from cashbasis.llm.tables import TEXT_PIECE, term_lists
 
 DOCS = "doc_id long, text string, lang string, source string"
@@ -157,3 +157,10 @@ def test_pipeline_packs_what_its_stages_keep(spark, docs, scratch):
     kept = {r.doc_id for r in packed}
     assert kept and kept <= {row[0] for row in made_up_docs()} - {200, 201}  # without a letter there is no language
     assert all(r.offset + r.length <= 1024 and len(r.token_ids) == r.length for r in packed)
+
+
+def test_a_matched_word_at_the_end_is_no_exception_phrase():
+    matcher = toxicity._Matcher({"scum": 2.0}, frozenset())  # a made-up lexicon
+    assert matcher.phrases("pond scum grows. What scum") == {"scum grows"}
+    spared = toxicity._Matcher({"scum": 2.0}, frozenset({"scum grows"}))
+    assert spared.density("scum grows") == 0.0 and spared.density("pond scum") > 0.0
