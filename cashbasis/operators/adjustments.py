@@ -114,7 +114,8 @@ def prior_applications(
     starts.  ``counted`` is what it adds to the year's settlement total.
 
     Columns: year_id, start_date, end_date, the application's columns,
-    target_distdate, target_docdate, source_item_id, source_docdate, counted.
+    target_distdate, target_docdate, source_item_id, source_distdate,
+    source_docdate, counted.
     ``source_item_id`` is the matched source item (id = source_id and
     ``distdate`` in Y) or NULL.  Without ``with_source_dates`` only credit memo
     sources are looked up and only the columns that totals need are read.
@@ -152,18 +153,18 @@ def prior_applications(
     every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
     sources = items.select(
         F.col("id").alias("source_item_id"),
-        F.col("distdate").alias("_source_distdate"),
+        F.col("distdate").alias("source_distdate"),
         F.col("docdate").alias("source_docdate"),
         F.explode(F.when(F.col("id") > 0, F.array(F.lit(0))).otherwise(every_salt)).alias("_item_salt"),
     )
     matched = (
         (F.col("_source") == F.col("source_item_id"))
         & (F.col("_salt") == F.col("_item_salt"))
-        & F.col("_source_distdate").between(F.col("start_date"), F.col("end_date"))
+        & F.col("source_distdate").between(F.col("start_date"), F.col("end_date"))
     )
     return (
         asked.join(sources, matched, "left")
-        .drop("_source", "_salt", "_item_salt", "_source_distdate")
+        .drop("_source", "_salt", "_item_salt")
         .withColumn("counted", application_counted(side))
     )
 

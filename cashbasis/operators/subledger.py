@@ -38,7 +38,7 @@ SNAPSHOT_COLUMNS = (
 )
 
 
-def _role(doctype: str) -> Column:
+def document_role(doctype: str) -> Column:
     """How applications name a document: its own type as a source, or 'target'."""
     return F.when(F.col(doctype).isin(*SOURCE_TYPES), F.col(doctype)).otherwise(F.lit("target"))
 
@@ -76,7 +76,7 @@ def items_as_of(books: Books, side: Side, dates: Sequence[tuple[int, dt.date]])
         ]
     )
     dated = items.filter(F.col("distdate") <= F.lit(max(day for _, day in dates)))
-    matched = dated.join(sums, (F.col("id") == F.col("item")) & (_role("doctype") == F.col("role")), "left")
+    matched = dated.join(sums, (F.col("id") == F.col("item")) & (document_role("doctype") == F.col("role")), "left")
     snapshots = F.array(*[
         F.struct(
             F.lit(year_id).cast("bigint").alias("year_id"), F.lit(day).alias("_day"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cashbasis.operators import adjustments as adj
-from cashbasis.operators import audit, calendar, detail, guard, journal, numbering, subledger
+from cashbasis.operators import audit, calendar, collections_forecast, detail, guard, interim, journal, numbering, subledger
 from cashbasis.plans import closing, runbook
 from cashbasis.streaming import settlements as streaming
 from cashbasis.plans.adjustment import cash_basis_adjustment as _adjustment
@@ -177,6 +177,20 @@ def cash_basis_proof(spark: SparkSession, books_dir: str, settings: Settings = r
     return subledger.cash_basis_proof(_books(spark, books_dir), settings)
 
 
+def interim_cash_basis_results(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:
+    """Cash-basis revenue and expense for every accounting period, as if the year ended with it."""
+    return interim.interim_results(_books(spark, books_dir), settings)
+
+
+def next_year_collections(
+    spark: SparkSession, books_dir: str, years: Sequence[int] = runbook.FORECAST_YEARS
+) -> DataFrame:
+    """What is expected to be paid, in the year after, on each document unpaid at the end of ``years``."""
+    b = _books(spark, books_dir)
+    ends = b.fiscal_years.filter(F.col("year_id").isin(*years)).select("year_id", "end_date").collect()
+    return collections_forecast.next_year_collections(b, [(r.year_id, r.end_date) for r in ends])
+
+
 # Audit detail
 
 def ar_open_detail(spark: SparkSession, books_dir: str, settings: Settings = runbook.COMPANY) -> DataFrame:

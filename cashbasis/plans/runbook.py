@@ -51,3 +51,6 @@ NEW_COMPANY = Settings(
 
 # The day that company is set up; the open year containing it becomes its first.
 SETUP_DAY = dt.date(2021, 9, 15)
+
+# Years whose unpaid documents the collections forecast covers.
+FORECAST_YEARS = (8, 9, 10)
