@@ -4,9 +4,10 @@ A paragraph (a line of text) becomes a sparse vector: which of the notices' one-
 to three-word n-grams it has.  Words that no notice has speak for none.  A multinomial logistic regression, trained on
 public licence notices and on ordinary paragraphs of the corpus, gives each
 licence family a probability.  The least probability that counts is calibrated
-on notices left out of training; below it the family is ``unknown``.  A
-prediction is confirmed when enough of the paragraph's word pairs are in one
-template of that family.
+on shortened notices, and on notices of licences that training did not know;
+below it the family is ``unknown``.  A prediction is confirmed when enough of the
+paragraph's word pairs are in one template of that family, and more than in any
+template of another.
 
 Every paragraph is scored, whatever its words.  All of this runs on the JVM.
 
@@ -58,9 +59,15 @@ def has_cue(text: Column) -> Column:
     return functools.reduce(operator.or_, [text.contains(c) for cue in CUES for c in (cue, cue.upper())])
 
 
+def _paragraph_list(text: str) -> Column:
+    """The lines of a text; a line that goes on in small letters after no sentence end belongs to the one before."""
+    wrapped = r'(?<=[\p{L}\p{N},;)"])[ \t\r]*\n[ \t]*(?=[\p{Ll}(])'
+    return F.split(F.regexp_replace(text, wrapped, " "), r"\n+")
+
+
 def paragraphs(docs: DataFrame) -> DataFrame:
     """Every paragraph: doc_id, paragraph (its number from 0), content."""
-    return docs.select("doc_id", F.posexplode(F.split("text", r"\n+")).alias("paragraph", "content"))
+    return docs.select("doc_id", F.posexplode(_paragraph_list("text")).alias("paragraph", "content"))
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -89,14 +96,35 @@ def _templates(spark: SparkSession) -> DataFrame:
     return materialize(notices.withColumn("tokens", words(F.col("content"))), "licence-templates")
 
 
+def _fit(rows: DataFrame) -> LicenceModel:
+    """A classifier of ``rows`` (family, grams), for which every probability counts."""
+    # The templates are fixed and few.
+    known = sorted(row[0] for row in rows.filter(F.col("family") != ORDINARY).select(F.explode("grams")).distinct().collect())
+    stages = [
+        StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
+        CountVectorizerModel.from_vocabulary(known, inputCol="grams", outputCol="features", binary=True),
+        LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial"),
+    ]
+    classifier = Pipeline(stages=stages).fit(rows)
+    return LicenceModel(classifier, tuple(classifier.stages[0].labels), 0.0)
+
+
+def least_probability(own: list[float], foreign: list[float]) -> float:
+    """The cut with the fewest errors: shares of ``own`` below it and of ``foreign`` not below it; ties to the lowest."""
+    share = lambda values, cut: sum(v >= cut for v in values) / max(1, len(values))
+    return min(sorted(set(own)), key=lambda cut: share(foreign, cut) - share(own, cut), default=0.5)
+
+
 def learn_licences(docs: DataFrame, ordinary: int = 2000) -> LicenceModel:
     """Train on the templates and about ``ordinary`` paragraphs of the corpus without a cue.
 
     A paragraph with a cue may be a notice, so it does not teach what is ordinary.
 
     Each template is also taught in parts, its first and last halves, so that
-    a shortened notice is still recognised; the calibration uses parts that
-    training has not seen (the middle half).
+    a shortened notice is still recognised.  The least probability that counts
+    parts two kinds of notices: middle halves, which training has not seen, and
+    notices of whole families that it has not seen.  For these, two more
+    classifiers learn every other family each.
     """
     spark = docs.sparkSession
     half = F.greatest(F.lit(4), F.floor(F.size("tokens") / 2).cast("int"))
@@ -111,7 +139,7 @@ def learn_licences(docs: DataFrame, ordinary: int = 2000) -> LicenceModel:
     left_out = split.select("family", part(F.greatest(F.lit(1), F.floor(F.size("tokens") / 4).cast("int"))).alias("content"))
 
     documents = max(1, docs.count())
-    parts, drawn = F.split("text", r"\n+"), F.xxhash64("doc_id", "source")
+    parts, drawn = _paragraph_list("text"), F.xxhash64("doc_id", "source")
     plain = (
         docs.filter(hash_share(drawn) < ordinary / documents)
         .select(F.lit(ORDINARY).alias("family"), F.get(parts, F.pmod(drawn, F.size(parts)).cast("int")).alias("content"))
@@ -128,19 +156,16 @@ def learn_licences(docs: DataFrame, ordinary: int = 2000) -> LicenceModel:
     sentences = [(ORDINARY, sentence) for sentence in SENTENCES]
     alone = alone.unionByName(literal_table(spark, sentences, T.StructType.fromDDL("family string, content string")))
     rows = materialize(_features(taught.unionByName(plain).unionByName(alone)).select("family", "grams"), "licence-rows").coalesce(1)
-    # The templates are fixed and few.
-    known = sorted(row[0] for row in rows.filter(F.col("family") != ORDINARY).select(F.explode("grams")).distinct().collect())
-    stages = [
-        StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizerModel.from_vocabulary(known, inputCol="grams", outputCol="features", binary=True),
-        LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial"),
-    ]
-    classifier = Pipeline(stages=stages).fit(rows)
-    families = tuple(classifier.stages[0].labels)
-    model = LicenceModel(classifier, families, 0.0)
+
+    model = _fit(rows)
     sure = _predict(materialize(_features(left_out), "licence-parts"), model).filter("predicted = family")
-    least = sure.agg(F.percentile_approx("probability", 0.02)).first()[0]
-    return LicenceModel(classifier, families, min(0.5, least or 0.5))
+    notices = materialize(_features(split.select("family", "content")), "licence-notices")
+    foreign = []
+    for start in (0, 1):
+        unseen = F.col("family").isin(*sorted(TEMPLATES)[start::2])
+        foreign += _predict(notices.filter(unseen), _fit(rows.filter(~unseen))).select("probability").collect()
+    own = sure.select("probability").collect()
+    return LicenceModel(model.classifier, model.families, least_probability([r[0] for r in own], [r[0] for r in foreign]))
 
 
 def _predict(df: DataFrame, model: LicenceModel) -> DataFrame:
@@ -163,29 +188,38 @@ def scan_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6) ->
 
     ``similarity`` is the share of the paragraph's word pairs that the best
     template of the predicted family holds.  A notice whose family the model is
-    not sure of is reported as ``unknown``; ordinary paragraphs are not.
+    not sure of is reported as ``unknown``, unless the family is likelier than not
+    and only its template holds the whole notice, as with ``GPLv3``.  Ordinary
+    paragraphs are not reported.  A notice that another family's template fits as
+    well is not confirmed.
     """
     scored = _predict(_features(paragraphs(docs)), model)
-    templates = (
-        _templates(docs.sparkSession)
-        .select("family", word_pairs(F.col("tokens")).alias("template"))
-        .groupBy("family")
-        .agg(F.collect_list("template").alias("templates"))
+    pairs = _templates(docs.sparkSession).select("family", word_pairs(F.col("tokens")).alias("template"))
+    families = F.array(*[F.lit(family) for family in TEMPLATES])
+    templates = pairs.select(
+        F.explode(families).alias("_family"), F.col("family").alias("_of"), "template"
+    ).groupBy(F.col("_family").alias("family")).agg(
+        F.collect_list(F.when(F.col("_of") == F.col("_family"), F.col("template"))).alias("templates"),
+        F.collect_list(F.when(F.col("_of") != F.col("_family"), F.col("template"))).alias("others"),
     )
-    shares = F.transform(
-        "templates", lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.greatest(F.lit(1), F.size("pairs"))
+    best_share = lambda held: F.array_max(
+        F.transform(held, lambda t: F.size(F.array_intersect(t, F.col("pairs"))) / F.greatest(F.lit(1), F.size("pairs")))
     )
+    beaten = F.col("similarity") > F.col("rival")
+    whole = (F.col("probability") >= 0.5) & (F.col("similarity") == 1) & beaten
+    known = (F.col("probability") >= model.least) | whole
     return (
         scored.withColumn("pairs", word_pairs(F.col("tokens")))
         .join(F.broadcast(templates), F.col("predicted") == F.col("family"))  # a few fixed templates
-        .withColumn("similarity", F.array_max(shares))
+        .withColumn("similarity", best_share("templates"))
+        .withColumn("rival", best_share("others"))
         .select(
             "doc_id",
             "paragraph",
             "content",
-            F.when(F.col("probability") >= model.least, F.col("family")).otherwise(UNKNOWN).alias("family"),
+            F.when(known, F.col("family")).otherwise(UNKNOWN).alias("family"),
             "probability",
             "similarity",
-            ((F.col("probability") >= model.least) & (F.col("similarity") >= confirm)).alias("confirmed"),
+            (known & (F.col("similarity") >= confirm) & beaten).alias("confirmed"),
         )
     )

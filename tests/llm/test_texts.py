@@ -170,6 +170,36 @@ def test_licences_without_the_word_licence(spark):
     ]
 
 
+def test_sister_licences_are_told_apart(spark):
+    # Made-up documents; the last licence has no template.
+    wanted = {
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "Licensed under the GNU General Public License version 3": "gpl-3.0",
+        "This library is licensed under the GNU Lesser General Public License version 2.1": "lgpl",
+        "Licensed under the GNU Affero General Public License version 3": "agpl-3.0",
+        "This work is licensed under CC BY-ND 4.0": "cc-by-nd-4.0",
+        "Released under CC0 1.0.": "cc0-1.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        'documentation files (the "Software"), to deal\nin the Software without restriction': "mit",
+        "Licensed under the Eclipse Public License 2.0": "unknown",
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string").withColumn("source", F.lit("s"))
+    found = licences.scan_licences(docs, licences.learn_licences(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(i, 0, f) for i, f in enumerate(wanted.values())]
+
+
+def test_least_probability_has_the_fewest_errors():
+    assert licences.least_probability([0.2, 0.8, 0.9, 0.9], [0.3, 0.4, 0.95]) == 0.8
+    assert licences.least_probability([0.7, 0.9], []) == 0.7
+    assert licences.least_probability([], [0.9]) == 0.5
+
+
+def test_no_documents_have_no_licences(spark):
+    docs = spark.createDataFrame([], DOCS)
+    assert licences.scan_licences(docs, licences.learn_licences(docs)).collect() == []
+
+
 def test_mix_keeps_all_documents_and_repeats_small_sources(spark):
     rows = [(i, "word " * 10, "en", "big" if i % 10 else None) for i in range(2000)]
     docs = spark.createDataFrame(rows, DOCS).withColumn("mix_pass", F.lit("own"))
