@@ -61,7 +61,8 @@ def has_cue(text: Column) -> Column:
 
 def _paragraph_list(text: str) -> Column:
     """The lines of a text; a line that goes on in small letters after no sentence end belongs to the one before."""
-    wrapped = r'(?<=[\p{L}\p{N},;)"])[ \t\r]*\n[ \t]*(?=[\p{Ll}(])'
+    # Starts with the line break, so that other characters are passed over at once.
+    wrapped = r'\n(?<=[\p{L}\p{N},;)"][ \t\r]{0,3}\n)[ \t]*(?=[\p{Ll}(])'
     return F.split(F.regexp_replace(text, wrapped, " "), r"\n+")
 
 
@@ -139,12 +140,14 @@ def learn_licences(docs: DataFrame, ordinary: int = 2000) -> LicenceModel:
     left_out = split.select("family", part(F.greatest(F.lit(1), F.floor(F.size("tokens") / 4).cast("int"))).alias("content"))
 
     documents = max(1, docs.count())
-    parts, drawn = _paragraph_list("text"), F.xxhash64("doc_id", "source")
-    plain = (
-        docs.filter(hash_share(drawn) < ordinary / documents)
-        .select(F.lit(ORDINARY).alias("family"), F.get(parts, F.pmod(drawn, F.size(parts)).cast("int")).alias("content"))
-        .filter(~has_cue(F.col("content")))
+    drawn = F.xxhash64("doc_id", "source")
+    # The lists come out of an ``explode``, so each is made once, not for every cue.
+    lists = docs.filter(hash_share(drawn) < ordinary / documents).select(
+        drawn.alias("drawn"), F.explode(F.array(_paragraph_list("text"))).alias("parts")
     )
+    plain = lists.select(
+        F.lit(ORDINARY).alias("family"), F.get("parts", F.pmod("drawn", F.size("parts")).cast("int")).alias("content")
+    ).filter(~has_cue(F.col("content")))
     # One word of a longer notice is no notice, nor is an empty line.
     alone = (
         split.filter(F.size("tokens") > 2)
