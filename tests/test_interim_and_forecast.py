@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -62,6 +63,28 @@ def test_amounts_adding_up_equal_brute_force(total, amounts):
         assert len(set(chosen)) == len(chosen) and sum(amounts[i] for i in chosen) == total
 
 
+@given(st.integers(1, 3000), st.lists(st.integers(1, 200), min_size=30, max_size=90), st.sampled_from([1, 7, 100]))
+def test_many_amounts_adding_up_equal_all_sums(total, amounts, unit):
+    amounts = [amount * unit for amount in amounts]
+    sums = {0}
+    for amount in amounts:
+        sums |= {s + amount for s in sums if s + amount <= total}
+    chosen = adding_up(total, amounts)
+    assert (chosen is not None) == (total in sums)
+    if chosen is not None:
+        assert len(set(chosen)) == len(chosen) and sum(amounts[i] for i in chosen) == total
+
+
+def test_a_busy_day_is_searched_quickly():
+    # Made-up payments of one day, in cents: up to 20,000.00 each.
+    amounts = [1 + i * i * 7919 % 2_000_000 for i in range(1, 1001)]
+    start = time.monotonic()
+    for share in (0.02, 0.3, 0.6, 0.95):
+        total = int(sum(amounts) * share)
+        assert sum(amounts[i] for i in adding_up(total, amounts)) == total
+    assert time.monotonic() - start < 20
+
+
 def test_memo_is_the_rest_of_a_partly_applied_receipt(spark):
     memo = lambda number, amount, open_=True: (
         number, 10, "C", str(number), d("2018-03-01"), d("2018-03-01"), m(amount), m("0.00"), open_, None
