@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashbasis.functions.text import DETAIL_HEADER, counter_text, iso_date
+from cashbasis.operators.adjustments import adjustment_totals
 from cashbasis.operators.calendar import FiscalCalendar, last_periods, year_table
 from cashbasis.operators.detail import ADJUSTMENTS, NOTES_BLOCK, adjustment_summaries, all_detail
 from cashbasis.operators.numbering import prefix_counters
@@ -153,6 +154,22 @@ def check_accounts(lines: DataFrame) -> None:
         raise UnsetAccountError("a cash-basis journal line needs an adjustment account that is not set")
 
 
+def check_needed_accounts(books: Books, settings: Settings, years: DataFrame | FiscalCalendar) -> None:
+    """``check_accounts`` for the lines the journal will have, before their notes are put together.
+
+    The totals alone tell which lines there are.  Nothing is read if every account is set.
+    """
+    accounts = (settings.ar_account, settings.revenue_account, settings.ap_account, settings.expense_account)
+    if all(map(settings.account_is_set, accounts)):
+        return
+    totals = adjustment_totals(books, settings, years).select(
+        "year_id",
+        F.inline(F.array(*[F.struct(F.lit(a).alias("adjustment"), F.col(a).alias("total")) for a in ADJUSTMENTS])),
+        F.lit("").alias("text"),
+    )
+    check_accounts(lines_of_totals(totals, settings, years))
+
+
 def assign_sequences(ledger: DataFrame, years_with_lines: DataFrame) -> DataFrame:
     """One new sequence per year, ``s + rank`` by start date, ``s`` the greatest in the ledger.
 
@@ -216,6 +233,6 @@ def years_with_lines(lines: DataFrame) -> DataFrame:
 
 __all__ = [
     "ADJUSTMENTS", "LINE_PAIRS", "assign_doc_numbers", "assign_sequences",
-    "check_accounts", "check_periods", "journal_lines", "journal_note_pages", "lines_of_totals", "period_actions",
-    "years_with_lines",
+    "check_accounts", "check_needed_accounts", "check_periods", "journal_lines", "journal_note_pages",
+    "lines_of_totals", "period_actions", "years_with_lines",
 ]

@@ -23,7 +23,7 @@ from cashbasis.operators.guard import check_unapplied_cash
 from cashbasis.operators.journal import (
     assign_doc_numbers,
     assign_sequences,
-    check_accounts,
+    check_needed_accounts,
     check_periods,
     journal_lines,
     period_actions,
@@ -74,8 +74,8 @@ def cash_basis_adjustment(
     if years.first_day is None:
         return _empty_journal(books)
     check_unapplied_cash(books.ar_items, books.cash_receipts)
+    check_needed_accounts(books, settings, years)
     lines = materialize(journal_lines(books, settings, years), "journal-lines")
-    check_accounts(lines)
     check_periods(period_actions(books.periods, years_with_lines(lines)))
     return number_journal(books.ledger, lines)
 

@@ -325,10 +325,9 @@ def journal_lines(
 ) -> DataFrame:
     """Offsetting lines of the close years' totals; fails if an account is unset."""
     b = _books(spark, books_dir)
-    lines = journal.journal_lines(b, settings, _close_years(b, settings, years))
-    accounts = (settings.ar_account, settings.revenue_account, settings.ap_account, settings.expense_account)
-    if not all(map(settings.account_is_set, accounts)):
-        journal.check_accounts(lines)
+    chosen = _close_years(b, settings, years)
+    journal.check_needed_accounts(b, settings, chosen)
+    lines = journal.journal_lines(b, settings, chosen)
     return _typed(lines, "year_id bigint, line_no int, account_id bigint, amount decimal(18,2), notes string")
 
 

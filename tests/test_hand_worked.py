@@ -178,6 +178,23 @@ def test_unset_account_fails(spark):
         cash_basis_adjustment(books, dataclasses.replace(SETTINGS, ap_account=-1), [3])
 
 
+def test_unset_account_fails_before_notes_are_made(spark, monkeypatch):
+    def no_notes(*_):
+        raise AssertionError("the notes of a refused journal are not needed")
+
+    books = make_books(spark)
+    monkeypatch.setattr("cashbasis.plans.adjustment.journal_lines", no_notes)
+    for account in ("ar_account", "revenue_account", "ap_account", "expense_account"):
+        with pytest.raises(UnsetAccountError):
+            cash_basis_adjustment(books, dataclasses.replace(SETTINGS, **{account: -1}), [3])
+
+
+def test_account_that_no_line_needs_may_stay_unset(spark):
+    books = make_books(spark, ap_items=[], ap_applications=[])
+    journal = cash_basis_adjustment(books, dataclasses.replace(SETTINGS, ap_account=-1, expense_account=-1), [3])
+    assert {r.account_id for r in journal.collect()} == {1190, 4990}
+
+
 def test_customer_totals_add_up(spark):
     books = make_books(spark)
     per_customer = adj.customer_open_balance(books, SETTINGS).groupBy("year_id").agg(
