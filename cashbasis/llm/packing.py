@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,10 @@ from cashbasis.llm.tokens import encoder
 from cashbasis.sources.checkpoint import materialize
 
 #: Token ids that a task gathers before it hands their pieces on.
-IDS_AT_ONCE = 1 << 20
+IDS_AT_ONCE = 1 << 17
+
+#: Arrow types of a piece's columns after doc_id.
+OTHER_KINDS = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32()))
 
 RUN_SCHEMA = (
     "run_length int, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
@@ -54,26 +57,29 @@ def token_pieces(
     )
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(ranks_file)
         for batch in batches:
+            kinds = [batch.schema.field("doc_id").type, *OTHER_KINDS][: len(schema)]
+            table = lambda: pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), kinds)], schema.names)
             rows, held = [], 0
+            # One text at a time becomes a Python string, not the whole batch.
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 if held > IDS_AT_ONCE:
-                    yield pd.DataFrame(rows, columns=schema.names)
+                    yield table()
                     rows, held = [], 0
-                ids = encode.id_bytes(text) + end
+                ids = encode.id_bytes(text.as_py()) + end
                 total = len(ids) // 4
                 held += total
                 starts = [0, *range(total % capacity or capacity, total, capacity)]
                 for number, (start, stop) in enumerate(zip(starts, [*starts[1:], total])):
                     part = ids[4 * start : 4 * stop]
-                    row = (doc_id, number, start, stop - start, zlib.crc32(part))
+                    row = (doc_id.as_py(), number, start, stop - start, zlib.crc32(part))
                     rows.append((*row, np.frombuffer(part, dtype="<i4")) if keep_ids else row)
             if rows:
-                yield pd.DataFrame(rows, columns=schema.names)
+                yield table()
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, schema)
+    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
 def plan_best_fit(counts: Sequence[int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
