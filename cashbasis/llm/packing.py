@@ -121,30 +121,37 @@ def plan_best_fit(counts: Sequence[int], capacity: int) -> list[tuple[int, int,
 def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a table with a ``length`` column of 1 to ``capacity``.
 
-    Pieces are dealt at random over as many slots as there are shuffle
-    partitions and ranked within (length, slot), so a length that most pieces
-    share is ranked by many tasks.  The dealt table is written once: the ranks
-    are the same however often a task runs again.
+    The pieces are written once, each partition in order of length, and never
+    shuffled, as their ids are most of the data.  A piece's rank among those of
+    its length is its row number in its partition plus a shift, which follows
+    from how many pieces of each length the partitions hold.
     """
     spark = pieces.sparkSession
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = materialize(pieces.withColumn("_slot", F.floor(F.rand(11) * slots).cast("int")), "pieces")
-    per_slot = materialize(dealt.groupBy("length", "_slot").agg(F.count(F.lit(1)).alias("_n")), "piece-counts")
+    numbered = pieces.sortWithinPartitions("length").withColumns(
+        {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    )
+    written = materialize(numbered, "pieces")
+    per_part = materialize(
+        written.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")),
+        "piece-counts",
+    )
     counts = [0] * (capacity + 1)
-    for row in per_slot.groupBy("length").agg(F.sum("_n").alias("n")).collect():
+    for row in per_part.groupBy("length").agg(F.sum("_n").alias("n")).collect():
         counts[row["length"]] = row["n"]
     # At most a few runs per length, whatever the number of pieces.
     runs = spark.createDataFrame(plan_best_fit(counts, capacity), RUN_SCHEMA)
 
-    before = Window.partitionBy("length").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    first = per_slot.select(
-        "length", "_slot", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")
+    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")
+    # One row per partition, with at most ``capacity`` numbers: small enough to go to every task.
+    shifts = (
+        per_part.select("_part", F.struct("length", shift.alias("shift")).alias("entry"))
+        .groupBy("_part")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("_shifts"))
     )
-    order = [c for c in ("doc_id", "piece", "ids_crc32") if c in pieces.columns] or ["length"]
-    narrow = dealt.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("length", "_slot").orderBy(*order)) - 1
+    ranked = written.join(F.broadcast(shifts), "_part").withColumn(
+        "_rank", F.col("_row") + F.col("_shifts")[F.col("length")]
     )
-    ranked = narrow.join(first, ["length", "_slot"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
     place = F.col("_rank") - F.col("first_rank")
     return (
         ranked.join(

@@ -64,6 +64,14 @@ def test_packing_places_every_piece_once(odd_docs):
     assert sum(r.length == 1 and r.doc_id in (2, 3) for r in rows) == 2
 
 
+def test_packing_never_shuffles_token_ids(odd_docs, capsys):
+    docs = odd_docs.repartition(3)
+    packing.pack_documents(docs, RANKS, capacity=64, keep_ids=True).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    assert any("token_ids" in node for node in nodes)
+    assert not [node for node in nodes if ") Exchange" in node and "token_ids" in node]
+
+
 def test_packing_an_empty_table(odd_docs):
     assert packing.pack_documents(odd_docs.limit(0), RANKS).count() == 0
 
